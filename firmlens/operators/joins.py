@@ -140,12 +140,18 @@ def period_offset_join(
     offset: int,
     cols: dict[str, str],
     how: str = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join each row to every row of the same entity whose period is
-    ``period + offset``, bringing ``cols`` (source -> new name) along."""
+    ``period + offset``, bringing ``cols`` (source -> new name) along.
+
+    Neighbour rows come from ``source`` (default ``df`` itself), so several
+    offsets can be joined against the same original table.
+    """
     entity = [entity] if isinstance(entity, str) else list(entity)
-    other = df.select(*entity, (F.col(period) - offset).alias(period),
-                      *[F.col(src).alias(dst) for src, dst in cols.items()])
+    src = df if source is None else source
+    other = src.select(*entity, (F.col(period) - offset).alias(period),
+                       *[F.col(c).alias(dst) for c, dst in cols.items()])
     return df.join(other, on=[*entity, period], how=how)
 
 

@@ -63,16 +63,20 @@ def to_long(df: DataFrame, cols: list[str], ids: list[str] | None = None,
 def summary_moments(df: DataFrame, cols: list[str], variable: str = "variable") -> DataFrame:
     """n, mean, sample sd, min and max per column, one row per variable.
 
-    Null values are excluded per variable; sd is null for fewer than two
-    values.  Dates should be converted to numbers by the caller.
+    One global aggregation (partial per task) computes every figure; the
+    single result row is then stacked into one row per variable, so a
+    variable with no values still reports ``n = 0``.  Null and NaN values
+    are excluded per variable; sd is null for fewer than two values.  Dates
+    should be converted to numbers by the caller.
     """
-    long = to_long(df, cols, variable=variable)
-    out = (long.groupBy(variable)
-           .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
-                F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
-                F.max("value").alias("max")))
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col(variable))
-    return out.orderBy(order)
+    aggs = []
+    for i, c in enumerate(cols):
+        v = null_if_nan(F.col(c).cast("double"))
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}"),
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+    one = df.agg(*aggs)
+    parts = ", ".join(f"'{c}', n{i}, mean{i}, sd{i}, min{i}, max{i}" for i, c in enumerate(cols))
+    return one.selectExpr(f"stack({len(cols)}, {parts}) as ({variable}, n, mean, sd, min, max)")
 
 
 def summary_means(df: DataFrame, cols: list[str], ids: list[str] | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ def accrual_features_selfjoin_full(panel: DataFrame) -> DataFrame:
     year before and after; any non-zero assets divide."""
     base = panel.select("gvkey", "permno", "datadate", "fyear", "ib", "at", "xrd", "oancf")
     with_prev = period_offset_join(base, "gvkey", "fyear", -1, {"ib": "ib_m1", "at": "at_m1"})
-    both = period_offset_join(with_prev, "gvkey", "fyear", 1, {"ib": "ib_p1", "at": "at_p1"})
+    both = period_offset_join(with_prev, "gvkey", "fyear", 1, {"ib": "ib_p1", "at": "at_p1"}, source=base)
     nz = "nonzero"
     return both.select(
         "gvkey", "permno", "datadate", "fyear", "ib", "at", "xrd", "oancf",
