@@ -170,5 +170,5 @@ def table_contents_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def firm_year_return_moments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from firmlens.plans.fundamentals import fundamentals_panel_frame
 
-    return firm_year_return_moments(fundamentals_panel_frame(spark, base_dir),
+    return firm_year_return_moments(fundamentals_panel_frame(spark, base_dir, staged=True),
                                     read_source(spark, base_dir, "daily_returns"))

@@ -120,7 +120,7 @@ def event_counts(panel: DataFrame, enforced: DataFrame, restated: DataFrame) ->
 def event_counts_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from firmlens.plans.fundamentals import fundamentals_panel_frame
 
-    panel = fundamentals_panel_frame(spark, base_dir)
+    panel = fundamentals_panel_frame(spark, base_dir, staged=True)
     fa = read_source(spark, base_dir, "firm_annual")
     enf = enforcement_firm_years(read_source(spark, base_dir, "enforcement_releases"), fa)
     res = restatement_firm_years(fa, restatement_classes(read_source(spark, base_dir, "restatement_events")))

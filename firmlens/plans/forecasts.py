@@ -26,7 +26,7 @@ from firmlens.operators.groups import (
 from firmlens.operators.joins import asof_candidates, validity_join
 from firmlens.operators.panel import guarded_lead
 from firmlens.operators.stats import attrition_report
-from firmlens.sources.catalog import report, save_clustered, save_table
+from firmlens.sources.catalog import report, save_clustered, save_table, stage_table
 from firmlens.sources.tables import read_source
 
 FORECAST_TABLE = "forecast_panel"
@@ -183,9 +183,11 @@ def forecast_stages(spark: SparkSession, base_dir: str) -> list[tuple[str, DataF
             ("in_years", in_years(with_shares)), ("panel", panel)]
 
 
-def forecast_panel_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The analyst panel as a lazy DataFrame (not saved)."""
-    return forecast_stages(spark, base_dir)[-1][1]
+def forecast_panel_frame(spark: SparkSession, base_dir: str, staged: bool = False) -> DataFrame:
+    """The analyst panel; with ``staged`` written once to the shared scratch
+    folder and read back."""
+    panel = forecast_stages(spark, base_dir)[-1][1]
+    return stage_table(panel, "forecast_panel") if staged else panel
 
 
 def build_forecast_panel(spark: SparkSession, base_dir: str, table: str = FORECAST_TABLE,
@@ -228,10 +230,12 @@ def forecast_panel_scored(annual: DataFrame, links: DataFrame, shares: DataFrame
     return in_years(one, first_year, last_year).select(*PANEL_COLUMNS)
 
 
-def forecast_panel_scored_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast_panel_scored(annual_eps(read_source(spark, base_dir, "eps_surprises")),
-                                 one_to_one_links(read_source(spark, base_dir, "ticker_scores")),
-                                 read_source(spark, base_dir, "share_counts"))
+def forecast_panel_scored_frame(spark: SparkSession, base_dir: str, staged: bool = False) -> DataFrame:
+    """The scored panel variant; with ``staged`` written once and read back."""
+    panel = forecast_panel_scored(annual_eps(read_source(spark, base_dir, "eps_surprises")),
+                                  one_to_one_links(read_source(spark, base_dir, "ticker_scores")),
+                                  read_source(spark, base_dir, "share_counts"))
+    return stage_table(panel, "forecast_panel_scored") if staged else panel
 
 
 def forecast_panel_scored_job(spark: SparkSession, base_dir: str, table: str = SCORED_TABLE) -> DataFrame:
@@ -250,4 +254,4 @@ def dollar_forecast_error(panel: DataFrame) -> DataFrame:
 
 
 def dollar_forecast_error_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dollar_forecast_error(forecast_panel_frame(spark, base_dir))
+    return dollar_forecast_error(forecast_panel_frame(spark, base_dir, staged=True))

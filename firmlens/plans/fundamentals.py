@@ -28,7 +28,7 @@ from firmlens.operators.groups import (
 )
 from firmlens.operators.joins import range_lookup_join, validity_join
 from firmlens.operators.stats import attrition_report
-from firmlens.sources.catalog import report, save_table
+from firmlens.sources.catalog import report, save_table, stage_table
 from firmlens.sources.tables import read_source
 
 # Standard annual records: the format, population, consolidation, currency
@@ -199,9 +199,12 @@ def fundamentals_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_fundamentals_panel(spark, base_dir)
 
 
-def fundamentals_panel_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fundamentals panel as a lazy DataFrame (not saved)."""
-    return stages_from_sources(spark, base_dir).panel
+def fundamentals_panel_frame(spark: SparkSession, base_dir: str, staged: bool = False) -> DataFrame:
+    """The fundamentals panel; with ``staged`` it is written once to the
+    shared scratch folder and read back, for plans that use it several
+    times."""
+    panel = stages_from_sources(spark, base_dir).panel
+    return stage_table(panel, "fundamentals_panel") if staged else panel
 
 
 def fundamentals_attrition_job(spark: SparkSession, base_dir: str) -> DataFrame:

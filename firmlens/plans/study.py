@@ -27,7 +27,7 @@ from firmlens.operators.regression import (
     ols_fit,
 )
 from firmlens.operators.stats import count_by, frequency_table, quantile_summary, summary_means
-from firmlens.sources.catalog import report
+from firmlens.sources.catalog import report, stage_table
 
 TRAIN_LAST_YEAR = 2015
 HOLDOUT_YEAR = 2016
@@ -136,7 +136,7 @@ def surprise_features(panel: DataFrame, scored: DataFrame, first_year: int = FIR
 def accrual_features_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     from firmlens.plans.fundamentals import fundamentals_panel_frame
 
-    return accrual_features(fundamentals_panel_frame(spark, base_dir))
+    return accrual_features(fundamentals_panel_frame(spark, base_dir, staged=True))
 
 
 def accrual_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,21 +148,23 @@ def accrual_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def accrual_features_selfjoin_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from firmlens.plans.fundamentals import fundamentals_panel_frame
 
-    return accrual_features_selfjoin(fundamentals_panel_frame(spark, base_dir))
+    return accrual_features_selfjoin(fundamentals_panel_frame(spark, base_dir, staged=True))
 
 
 def analyst_features_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     from firmlens.plans.forecasts import forecast_panel_frame
 
-    return analyst_features(forecast_panel_frame(spark, base_dir), accrual_features_frame(spark, base_dir))
+    return stage_table(analyst_features(forecast_panel_frame(spark, base_dir, staged=True),
+                                        accrual_features_frame(spark, base_dir)), "analyst_features")
 
 
 def surprise_features_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     from firmlens.plans.forecasts import forecast_panel_scored_frame
     from firmlens.plans.fundamentals import fundamentals_panel_frame
 
-    return surprise_features(fundamentals_panel_frame(spark, base_dir),
-                             forecast_panel_scored_frame(spark, base_dir))
+    return stage_table(surprise_features(fundamentals_panel_frame(spark, base_dir, staged=True),
+                                         forecast_panel_scored_frame(spark, base_dir, staged=True)),
+                       "surprise_features")
 
 
 def analyst_features_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,19 +46,23 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
-    when neither is set, as in a local test session, a fresh folder is created
-    and registered on the session.
+    Read from the session's ``spark.checkpoint.dir`` setting (or the
+    context's checkpoint folder).  Only when neither is set, as in a local
+    test session, a fresh folder is created and registered on the context.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            path = None
+    if not path:
+        path = sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="firmlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if not sc_dir:
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 

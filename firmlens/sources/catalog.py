@@ -26,6 +26,24 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return df.sparkSession.table(name)
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate once to the shared scratch folder and return a
+    scan of it.
+
+    Cuts the lineage (a lost executor re-reads the files rather than
+    recomputing the plan) and lets every later branch read the result with
+    column pruning and filter pushdown instead of re-running it.  Each call
+    writes a fresh folder.
+    """
+    import uuid
+
+    from firmlens.session import scratch_path
+
+    path = scratch_path(df.sparkSession, f"stage/{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_clustered(df: DataFrame, name: str, keys: list[str], buckets: int | None = None,
                    mode: str = "overwrite") -> DataFrame:
     """Save a table laid out for lookups and joins on ``keys``.
