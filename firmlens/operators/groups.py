@@ -26,7 +26,9 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 def _rejoin(df: DataFrame, stats: DataFrame, keys: list[str], how: str, null_keys_match: bool) -> DataFrame:
     """Join ``df`` to a keyed aggregate, treating null keys as equal if asked."""
     if not null_keys_match:
-        return df.join(stats, on=keys, how=how)
+        out = df.join(stats, on=keys, how=how)
+        extra = [c for c in out.columns if c not in df.columns]
+        return out.select(*df.columns, *extra)
     s = stats.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
                      *[c for c in stats.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(s[f"__k_{k}"]) for k in keys])
@@ -86,7 +88,7 @@ def drop_ambiguous(df: DataFrame, keys) -> DataFrame:
     keys = _as_list(keys)
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     dups = duplicate_keys(df.where(not_null), keys, "__n").drop("__n")
-    return df.join(dups, on=keys, how="left_anti")
+    return df.join(dups, on=keys, how="left_anti").select(*df.columns)
 
 
 def first_per_key(df: DataFrame, keys, order: list[Column] | None = None) -> DataFrame:
@@ -131,7 +133,7 @@ def unique_at_min(df: DataFrame, keys, col: str) -> DataFrame:
             .agg(F.min(F.struct(F.col(col).alias("v"), F.col("__c").alias("c"))).alias("__b"))
             .where(F.col("__b.c") == 1)
             .select(*keys, F.col("__b.v").alias(col)))
-    return df.join(best, on=[*keys, col], how="left_semi")
+    return df.join(best, on=[*keys, col], how="left_semi").select(*df.columns)
 
 
 def shared_keys(df: DataFrame, key: str, other: str) -> DataFrame:
