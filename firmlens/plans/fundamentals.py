@@ -117,7 +117,7 @@ def add_firm_industry(panel: DataFrame, lookup: DataFrame, default: str = "Other
 class PanelBuild:
     """Stages of a fundamentals panel build."""
 
-    screened: DataFrame
+    screened: DataFrame | None
     latest: DataFrame
     linked: DataFrame
     panel: DataFrame
@@ -127,12 +127,18 @@ def fundamentals_stages(raw: DataFrame, firm_annual: DataFrame, links: DataFrame
                         ranges: DataFrame) -> PanelBuild:
     """All stages of the panel as lazy DataFrames."""
     screened = screen_fundamentals(raw)
-    latest = latest_period_end(screened)
+    st = fundamentals_stages_from_latest(latest_period_end(screened), firm_annual, links, ranges)
+    return PanelBuild(screened, st.latest, st.linked, st.panel)
+
+
+def fundamentals_stages_from_latest(latest: DataFrame, firm_annual: DataFrame, links: DataFrame,
+                                    ranges: DataFrame) -> PanelBuild:
+    """The stages after period-end resolution, from its rows."""
     linked = link_securities(latest, links).select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt")
     unique = drop_ambiguous(linked, ["permno", "fyear"])
     panel = add_firm_industry(unique, firm_industry_lookup(firm_annual, ranges))
     panel = panel.select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt", "ffic12")
-    return PanelBuild(screened, latest, linked, panel)
+    return PanelBuild(None, latest, linked, panel)
 
 
 def _sources(spark: SparkSession, base_dir: str):
@@ -148,23 +154,50 @@ def build_fundamentals_panel(spark: SparkSession, base_dir: str, table: str = PA
                              audit: bool = True) -> DataFrame:
     """Build the panel, overwrite ``table`` and return a scan of it.
 
-    With ``audit`` the duplicate ``(permno, fyear)`` keys before and after the
-    duplicate removal and the row count of each stage are logged.
+    The latest-period-end stage is written once to the shared scratch folder;
+    linking, duplicate removal and the audit all read it, so the raw table is
+    scanned only for the build and one counting pass.  With ``audit`` the
+    duplicate ``(permno, fyear)`` keys before and after the duplicate removal
+    and the row count of each stage are logged.
     """
-    sources = _sources(spark, base_dir)
-    raw = sources[0]
-    st = fundamentals_stages(*sources)
-    saved = save_table(st.panel, table)
+    raw, firm_annual, links, ranges = _sources(spark, base_dir)
+    latest = stage_table(latest_period_end(screen_fundamentals(raw)), "latest_period_end")
+    linked = link_securities(latest, links).select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt")
+    unique = drop_ambiguous(linked, ["permno", "fyear"])
+    panel = add_firm_industry(unique, firm_industry_lookup(firm_annual, ranges))
+    saved = save_table(panel.select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt", "ffic12"), table)
     if audit:
-        report("duplicate (permno, fyear) before", n=duplicate_keys(st.linked, ["permno", "fyear"]).count())
+        report("duplicate (permno, fyear) before", n=duplicate_keys(linked, ["permno", "fyear"]).count())
         report("duplicate (permno, fyear) after",
                n=duplicate_keys(saved.where(F.col("permno").isNotNull()), ["permno", "fyear"]).count())
-        att = attrition_report([("input", raw), ("screened", st.screened), ("latest", st.latest),
-                                ("linked", st.linked), ("panel", saved)])
-        report("fundamentals stages", stages=[tuple(r) for r in att.collect()])
+        report("fundamentals stages", stages=[tuple(r) for r in stage_counts(raw, latest, linked, saved).collect()])
     return saved
 
 
+def screen_condition(raw: DataFrame):
+    """The screening rule as one boolean column (for counting in one pass)."""
+    cond = None
+    for c, v in STANDARD_RECORD.items():
+        term = F.col(c) == F.lit(v)
+        cond = term if cond is None else cond & term
+    return (cond & F.col("fyear").between(1980, 2017) & _positive("at") & _positive("sale")
+            & F.col("ib").isNotNull() & ~F.isnan(F.col("ib")))
+
+
+def stage_counts(raw: DataFrame, latest: DataFrame, linked: DataFrame, panel: DataFrame) -> DataFrame:
+    """Rows kept and lost per stage; input and screened rows are counted in
+    one pass over the raw table."""
+    one = raw.agg(F.count(F.lit(1)).alias("input"),
+                  F.count_if(F.coalesce(screen_condition(raw), F.lit(False))).alias("screened")).collect()[0]
+    counts = [("input", one["input"]), ("screened", one["screened"]), ("latest", latest.count()),
+              ("linked", linked.count()), ("panel", panel.count())]
+    rows, prev = [], None
+    for i, (name, n) in enumerate(counts, start=1):
+        rows.append((i, name, int(n), None if prev is None else int(prev - n)))
+        prev = n
+    return raw.sparkSession.createDataFrame(rows, "stage_no int, stage string, rows bigint, lost bigint")
+
+
 # -- jobs over a source folder ------------------------------------------------
 
 def screen_fundamentals_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,16 +236,20 @@ def fundamentals_panel_frame(spark: SparkSession, base_dir: str, staged: bool =
     """The fundamentals panel; with ``staged`` it is written once to the
     shared scratch folder and read back, for plans that use it several
     times."""
-    panel = stages_from_sources(spark, base_dir).panel
-    return stage_table(panel, "fundamentals_panel") if staged else panel
+    if not staged:
+        return stages_from_sources(spark, base_dir).panel
+    raw, firm_annual, links, ranges = _sources(spark, base_dir)
+    latest = stage_table(latest_period_end(screen_fundamentals(raw)), "latest_period_end")
+    panel = fundamentals_stages_from_latest(latest, firm_annual, links, ranges).panel
+    return stage_table(panel, "fundamentals_panel")
 
 
 def fundamentals_attrition_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows kept and lost at each stage of the panel build."""
-    raw = read_source(spark, base_dir, "firm_annual_raw")
-    st = stages_from_sources(spark, base_dir)
-    return attrition_report([("input", raw), ("screened", st.screened), ("latest", st.latest),
-                             ("linked", st.linked), ("panel", st.panel)])
+    raw, firm_annual, links, ranges = _sources(spark, base_dir)
+    latest = stage_table(latest_period_end(screen_fundamentals(raw)), "latest_period_end")
+    st = fundamentals_stages_from_latest(latest, firm_annual, links, ranges)
+    return stage_counts(raw, latest, st.linked, st.panel)
 
 
 def link_coverage(latest: DataFrame, links: DataFrame, panel: DataFrame) -> DataFrame:
