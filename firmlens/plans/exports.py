@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firmlens.session import scratch_path
 from firmlens.sources.catalog import label_columns, save_table
-from firmlens.sources.statfiles import export_stat_shards, ingest_stat_files
+from firmlens.sources.statfiles import export_stat_shards
 
 # Labels and display formats of the enforcement firm-year table.
 ENFORCEMENT_LABELS = {
@@ -66,16 +66,6 @@ def forecast_panel_export_job(spark: SparkSession, base_dir: str, out_dir: str |
                               _run_dir(spark, "forecast_export", out_dir), "forecast_panel")
 
 
-def ingest_stat_files_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the fundamentals panel as shards, then load every shard back
-    into one table of the panel's schema."""
-    folder = _run_dir(spark, "stat_ingest", out_dir)
-    from firmlens.plans.fundamentals import fundamentals_panel_frame
-
-    export_stat_shards(fundamentals_panel_frame(spark, base_dir), folder, "fundamentals_panel")
-    return ingest_stat_files(spark, folder, PANEL_EXPORT_SCHEMA)
-
-
 def label_columns_job(spark: SparkSession, base_dir: str, table: str = "enforcement_firm_years_labelled") -> DataFrame:
     """Save the enforcement firm-years with column labels and formats and
     return the saved table, whose schema carries them."""

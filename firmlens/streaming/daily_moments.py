@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.functions.util import null_if_nan
-from firmlens.session import scratch_path
+from firmlens.session import is_directory, scratch_path
 from firmlens.sources.tables import SCHEMAS, table_path
 
 MOMENT_COLUMNS = ["permno", "n_rows", "n", "mean_ret", "sd_ret", "min_ret", "max_ret", "first_date", "last_date"]
@@ -72,7 +72,7 @@ def daily_moments_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     source = table_path(base_dir, "daily_returns")
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     root = scratch_path(spark, f"daily_moments-{key}")
-    if os.path.isdir(source):
+    if is_directory(spark, source):
         folder, pattern = source, None
     else:
         folder, pattern = os.path.dirname(source), os.path.basename(source)

@@ -16,18 +16,19 @@ run stopped at any point is resumed by applying the batches again.
 
 from __future__ import annotations
 
-import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.plans.fundamentals import FUNDAMENTAL_COLUMNS, fundamentals_stages
-from firmlens.session import scratch_path
-from firmlens.sources.tables import SCHEMAS, read_source
+from firmlens.session import path_exists
+from firmlens.sources.tables import SCHEMAS
 
 PANEL_COLUMNS = [*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt", "ffic12"]
 RAW_COLUMNS = [c.strip().split(" ")[0] for c in SCHEMAS["firm_annual_raw"].split(",")]
+LOG_SCHEMA = "batch_id string, rows bigint, hash string, fyears array<int>, seq bigint, token string"
 
 
 def fingerprint(df: DataFrame) -> tuple[int, int]:
@@ -50,31 +51,34 @@ class IncrementalPanel:
         self.raw_dir = os.path.join(root, "raw")
         self.panel_dir = os.path.join(root, "panel")
         self.log_dir = os.path.join(root, "applied")
-        os.makedirs(self.log_dir, exist_ok=True)
 
     # -- progress log --------------------------------------------------------------
-    def _log_path(self, batch_id: str) -> str:
-        return os.path.join(self.log_dir, f"{batch_id}.json")
-
+    # The log is a Parquet table appended to once per applied batch; each
+    # append is one committed file, so a crash leaves either the whole entry
+    # or none.  The latest entry of a batch id (highest sequence) counts.
     def applied(self, batch_id: str) -> dict | None:
-        p = self._log_path(batch_id)
-        if not os.path.exists(p):
+        if not path_exists(self.spark, self.log_dir):
             return None
-        with open(p) as fh:
-            return json.load(fh)
+        rows = (self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
+                .where(F.col("batch_id") == batch_id)
+                .agg(F.max_by(F.struct("rows", "hash", "fyears"), "seq").alias("e")).collect())
+        e = rows[0]["e"] if rows else None
+        return None if e is None else {"rows": e["rows"], "hash": e["hash"], "fyears": list(e["fyears"])}
 
     def _record(self, batch_id: str, fp: tuple[int, int], years: list[int]) -> None:
-        tmp = self._log_path(batch_id) + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"rows": fp[0], "hash": str(fp[1]), "fyears": years}, fh)
-        os.replace(tmp, self._log_path(batch_id))
+        seq = 0
+        if path_exists(self.spark, self.log_dir):
+            seq = (self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
+                   .agg(F.max("seq")).collect()[0][0] or 0) + 1
+        entry = [(batch_id, fp[0], str(fp[1]), years, seq, uuid.uuid4().hex)]
+        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
 
     # -- storage ---------------------------------------------------------------------
     def _batch_path(self, batch_id: str) -> str:
         return os.path.join(self.raw_dir, f"batch={batch_id}")
 
     def _stored_raw(self) -> DataFrame | None:
-        if not os.path.isdir(self.raw_dir) or not os.listdir(self.raw_dir):
+        if not path_exists(self.spark, self.raw_dir):
             return None
         return (self.spark.read.schema(SCHEMAS["firm_annual_raw"] + ", batch string")
                 .parquet(self.raw_dir).drop("batch"))
@@ -93,7 +97,7 @@ class IncrementalPanel:
             return False
         years = self._years(rows)
         old = self._batch_path(batch_id)
-        if os.path.isdir(old):
+        if path_exists(self.spark, old):
             years |= self._years(self.spark.read.schema(SCHEMAS["firm_annual_raw"]).parquet(old))
         # The batch's stored rows are replaced; the panel years of both the old
         # and the new content are then rebuilt from all stored rows.
@@ -113,13 +117,13 @@ class IncrementalPanel:
         written = self._years(panel)
         # Years whose panel rows all disappeared get an empty partition.
         for y in years:
-            if y not in written and os.path.isdir(os.path.join(self.panel_dir, f"fyear={y}")):
+            if y not in written and path_exists(self.spark, os.path.join(self.panel_dir, f"fyear={y}")):
                 empty = self.spark.createDataFrame([], panel.select(*PANEL_COLUMNS).drop("fyear").schema)
                 empty.write.mode("overwrite").parquet(os.path.join(self.panel_dir, f"fyear={y}"))
 
     def panel(self) -> DataFrame:
         """The saved panel, in the batch panel's column order."""
-        if not os.path.isdir(self.panel_dir):
+        if not path_exists(self.spark, self.panel_dir):
             schema = fundamentals_stages(self._empty_raw(), self.firm_annual, self.links, self.ranges).panel.schema
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.panel_dir).select(*PANEL_COLUMNS) \
@@ -127,31 +131,3 @@ class IncrementalPanel:
 
     def _empty_raw(self) -> DataFrame:
         return self.spark.createDataFrame([], self.spark.read.schema(SCHEMAS["firm_annual_raw"]).schema)
-
-
-def fiscal_year_batches(raw: DataFrame, width: int = 10, first: int = 1980, last: int = 2019):
-    """Split a raw table into batches of ``width`` fiscal years (plus one
-    batch for rows outside the range or without a year)."""
-    out = []
-    for start in range(first, last + 1, width):
-        end = min(start + width - 1, last)
-        out.append((f"fy{start}_{end}", raw.where(F.col("fyear").between(start, end))))
-    out.append(("fy_other", raw.where(F.col("fyear").isNull() | (F.col("fyear") < first)
-                                      | (F.col("fyear") > last))))
-    return out
-
-
-def fundamentals_panel_incremental_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply a source folder's raw fundamentals as fiscal-decade batches and
-    return the maintained panel.  Re-running resumes: applied batches are
-    skipped."""
-    import hashlib
-
-    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    inc = IncrementalPanel(spark, scratch_path(spark, f"incremental_panel-{key}"),
-                           read_source(spark, base_dir, "firm_annual"),
-                           read_source(spark, base_dir, "permno_links"),
-                           read_source(spark, base_dir, "industry_ranges"))
-    for batch_id, rows in fiscal_year_batches(read_source(spark, base_dir, "firm_annual_raw")):
-        inc.apply_batch(batch_id, rows)
-    return inc.panel()

@@ -12,7 +12,7 @@ from firmlens.plans.daily import security_return_moments
 from firmlens.plans.fundamentals import fundamentals_panel_frame
 from firmlens.sources.tables import read_source
 from firmlens.streaming.daily_moments import run_daily_moments
-from firmlens.streaming.incremental_panel import IncrementalPanel, fiscal_year_batches
+from firmlens.streaming.incremental_panel import IncrementalPanel
 
 
 def same_rows(a, b) -> bool:
@@ -51,12 +51,20 @@ def test_stream_moments_with_restart_and_late_files(spark, sf001):
     assert same_rows(third, second)
 
 
+def year_batches(raw, width: int):
+    """Arriving batches for the test: the raw rows cut into runs of
+    ``width`` fiscal years from 1980, plus the rows outside or without a year."""
+    out = [(f"fy{y}", raw.where(F.col("fyear").between(y, y + width - 1))) for y in range(1980, 2020, width)]
+    out.append(("other", raw.where(F.col("fyear").isNull() | ~F.col("fyear").between(1980, 2019))))
+    return out
+
+
 def test_incremental_panel_equals_rebuild(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     raw = read_source(spark, base, "firm_annual_raw")
     inc = IncrementalPanel(spark, tempfile.mkdtemp(prefix="inc-"), read_source(spark, base, "firm_annual"),
                            read_source(spark, base, "permno_links"), read_source(spark, base, "industry_ranges"))
-    batches = fiscal_year_batches(raw, width=7)
+    batches = year_batches(raw, width=7)
     # Apply half, "stop", then a fresh object resumes with all batches.
     for bid, rows in batches[: len(batches) // 2]:
         assert inc.apply_batch(bid, rows)
