@@ -163,44 +163,74 @@ FIT_STAT_FIELDS = [
 
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows with no null (or NaN) value in ``cols``."""
+    return df.where(_complete(cols))
+
+
+def _complete(cols: list[str]) -> Column:
     cond = None
     for c in cols:
-        v = null_if_nan(F.col(c).cast("double"))
-        term = v.isNotNull()
+        term = null_if_nan(F.col(c).cast("double")).isNotNull()
         cond = term if cond is None else cond & term
-    return df.where(cond)
+    return cond
 
 
-def ols_fit(df: DataFrame, target: str, predictors: list[str], where: Column | None = None) -> OlsModel:
-    """Least squares of ``target`` on ``predictors`` with an intercept.
+def ols_fit_many(df: DataFrame, specs: list[tuple[str, list[str]]],
+                 where: Column | None = None) -> list[OlsModel]:
+    """Least squares of each ``(target, predictors)`` in ``specs`` with an
+    intercept, every model on its own complete rows of ``df`` (optionally
+    restricted by ``where``).
 
-    Uses the complete rows of ``df`` (optionally restricted by ``where``).
-    Two aggregations run on the cluster: means, then centred sums of squares
-    and cross-products.  Persist ``df`` when fitting several models on it.
+    All models share two aggregations over the data: per-model counts and
+    means, then per-model centred sums of squares and cross-products, each
+    masked to the model's complete rows.  So fitting many models on a large
+    sample costs two scans, not two per model, and only the small moment
+    matrices reach the driver.
     """
     data = df if where is None else df.where(where)
-    names = [target, *predictors]
-    data = complete_rows(data, names).select(*[F.col(c).cast("double").alias(f"__{i}")
-                                               for i, c in enumerate(names)])
-    cols = [f"__{i}" for i in range(len(names))]
-    first = data.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).collect()[0]
-    n = int(first["n"])
-    means = np.array([first[c] if first[c] is not None else 0.0 for c in cols], dtype=float)
-    p = len(cols)
-    if n == 0:
-        return OlsModel(target, predictors, 0, {t: None for t in ["intercept", *predictors]},
-                        {t: None for t in ["intercept", *predictors]}, [], 0.0, 0.0, 0.0, float("nan"))
-    centred = [(F.col(c) - F.lit(float(means[i]))) for i, c in enumerate(cols)]
-    prods = []
-    for i in range(p):
-        for j in range(i, p):
-            prods.append(F.sum(centred[i] * centred[j]).alias(f"s_{i}_{j}"))
-    second = data.agg(*prods).collect()[0]
-    S = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            S[i, j] = S[j, i] = second[f"s_{i}_{j}"]
-    return _solve(target, predictors, n, means, S)
+    used = sorted({c for t, xs in specs for c in [t, *xs]})
+    data = data.select(*[null_if_nan(F.col(c).cast("double")).alias(c) for c in used])
+    conds = [_complete([t, *xs]) for t, xs in specs]
+
+    first_exprs = []
+    for m, (t, xs) in enumerate(specs):
+        first_exprs.append(F.count_if(conds[m]).alias(f"n_{m}"))
+        first_exprs += [F.avg(F.when(conds[m], F.col(c))).alias(f"m_{m}_{i}") for i, c in enumerate([t, *xs])]
+    first = data.agg(*first_exprs).collect()[0]
+
+    means, second_exprs = {}, []
+    for m, (t, xs) in enumerate(specs):
+        names = [t, *xs]
+        if not first[f"n_{m}"]:
+            continue
+        means[m] = np.array([first[f"m_{m}_{i}"] for i in range(len(names))], dtype=float)
+        centred = [F.col(c) - F.lit(float(means[m][i])) for i, c in enumerate(names)]
+        for i in range(len(names)):
+            for j in range(i, len(names)):
+                second_exprs.append(F.sum(F.when(conds[m], centred[i] * centred[j])).alias(f"s_{m}_{i}_{j}"))
+    second = data.agg(*second_exprs).collect()[0] if second_exprs else None
+
+    models = []
+    for m, (t, xs) in enumerate(specs):
+        n = int(first[f"n_{m}"])
+        if n == 0:
+            terms = ["intercept", *xs]
+            models.append(OlsModel(t, xs, 0, {x: None for x in terms}, {x: None for x in terms}, [],
+                                   0.0, 0.0, 0.0, float("nan")))
+            continue
+        p = len(xs) + 1
+        S = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                S[i, j] = S[j, i] = second[f"s_{m}_{i}_{j}"]
+        models.append(_solve(t, xs, n, means[m], S))
+    return models
+
+
+def ols_fit(df: DataFrame, target: str, predictors: list[str], where: Column | None = None) -> OlsModel:
+    """Least squares of ``target`` on ``predictors`` with an intercept, on
+    the complete rows of ``df`` (optionally restricted by ``where``): two
+    aggregations, means then centred cross-products."""
+    return ols_fit_many(df, [(target, predictors)], where)[0]
 
 
 def _solve(target: str, predictors: list[str], n: int, means: np.ndarray, S: np.ndarray) -> OlsModel:

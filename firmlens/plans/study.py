@@ -5,8 +5,10 @@ accruals) are joined with analyst data into model samples.  Least-squares
 models predicting next year's return on assets are fitted on training years
 and scored on every row; their errors are compared with the analysts'.
 
-Fits are distributed aggregations; only coefficient tables and summaries
-reach the driver.  Feature tables read by several fits are persisted once.
+Fits are distributed aggregations, several models sharing the same two
+passes; only coefficient tables and summaries reach the driver.  Model
+samples are written once to the shared scratch folder and every later step
+scans them with column pruning.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from firmlens.operators.regression import (
     fit_stats_frame,
     linear_score,
     ols_fit,
+    ols_fit_many,
 )
 from firmlens.operators.stats import count_by, frequency_table, quantile_summary, summary_means
 from firmlens.sources.catalog import report, stage_table
@@ -196,14 +199,16 @@ def fit_forecast_models(sample: DataFrame, train_last_year: int = TRAIN_LAST_YEA
     """The three models of next year's analyst-based return on assets, fitted
     on training years."""
     train = F.col("fyear") <= train_last_year
-    return {k: ols_fit(sample, "roa_ibes_p1", xs, where=train) for k, xs in FORECAST_MODELS.items()}
+    keys = sorted(FORECAST_MODELS)
+    fits = ols_fit_many(sample, [("roa_ibes_p1", FORECAST_MODELS[k]) for k in keys], where=train)
+    return dict(zip(keys, fits))
 
 
 class ForecastStudy:
-    """The forecasting study over one persisted model sample."""
+    """The forecasting study over one model sample (a staged table)."""
 
     def __init__(self, sample: DataFrame, train_last_year: int = TRAIN_LAST_YEAR):
-        self.sample = sample.persist()
+        self.sample = sample
         self.train_last_year = train_last_year
         self.models = fit_forecast_models(self.sample, train_last_year)
 
@@ -321,9 +326,10 @@ def forecast_scatter_bins_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def holdout_regressions(sample: DataFrame, train_last_year: int = TRAIN_LAST_YEAR) -> DataFrame:
     """Regressions of next year's return on assets and next year's surprise
     on surprise, cash flow, accruals and R&D over training years."""
-    sample = sample.persist()
     train = F.col("fyear") <= train_last_year
-    pairs = [({"target": t}, ols_fit(sample, t, HOLDOUT_PREDICTORS, where=train)) for t in ("roa_p1", "afe_p1")]
+    targets = ["roa_p1", "afe_p1"]
+    fits = ols_fit_many(sample, [(t, HOLDOUT_PREDICTORS) for t in targets], where=train)
+    pairs = [({"target": t}, m) for t, m in zip(targets, fits)]
     return coefficients_frame(sample.sparkSession, pairs, [T.StructField("target", T.StringType())],
                               [T.StructField("r2", T.DoubleType()), T.StructField("n", T.LongType())],
                               lambda m: (m.r2, m.n))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firmlens.operators.regression import betainc, f_upper_p, ols_fit, t_two_sided_p
+from firmlens.operators.regression import betainc, f_upper_p, ols_fit, ols_fit_many, t_two_sided_p
 from firmlens.plans import study
 
 
@@ -54,6 +54,33 @@ def test_ols_matches_numpy(spark):
     assert math.isclose(stats[9], math.sqrt(resid @ resid / (n - 4)), rel_tol=1e-9)
 
 
+def test_shared_pass_fits_equal_numpy_per_model(spark):
+    # Models with different predictors see different complete rows: each
+    # must match NumPy on exactly its own rows.
+    rng = np.random.default_rng(23)
+    n = 300
+    X = rng.normal(size=(n, 3))
+    y = 1.0 + X @ np.array([0.4, -1.2, 2.0]) + rng.normal(scale=0.3, size=n)
+    c_missing = rng.random(n) < 0.2
+    rows = [(float(y[i]), float(X[i, 0]), float(X[i, 1]), None if c_missing[i] else float(X[i, 2]))
+            for i in range(n)]
+    rows.append((None, 0.0, 0.0, 0.0))
+    df = spark.createDataFrame(rows, "y double, a double, b double, c double")
+    specs = [("y", ["a", "b"]), ("y", ["a", "b", "c"]), ("y", ["c"]), ("a", ["b"])]
+    fits = ols_fit_many(df, specs)
+    for (target, xs), m in zip(specs, fits):
+        cols = {"y": 0, "a": 1, "b": 2, "c": 3}
+        keep = [r for r in rows if all(r[cols[c]] is not None for c in [target, *xs])]
+        yy = np.array([r[cols[target]] for r in keep], dtype=float)
+        XX = np.array([[r[cols[c]] for c in xs] for r in keep], dtype=float)
+        beta, se, _ = numpy_ols(yy, XX)
+        assert m.n == len(keep)
+        assert np.allclose([m.estimates[t] for t in ["intercept", *xs]], beta, rtol=1e-9, atol=1e-12)
+        assert np.allclose([m.std_errors[t] for t in ["intercept", *xs]], se, rtol=1e-8)
+        single = ols_fit(df, target, xs)
+        assert np.allclose([single.estimates[t] for t in ["intercept", *xs]], beta, rtol=1e-9, atol=1e-12)
+
+
 def test_redundant_term_gets_nulls(spark):
     rng = np.random.default_rng(5)
     a = rng.normal(size=50)
