@@ -278,3 +278,103 @@ def moments_columns(value: Column, prefix: str = "") -> list[Column]:
     return [F.count(value).alias(f"n{prefix}"), F.avg(value).alias(f"mean{prefix}"),
             F.stddev_samp(value).alias(f"sd{prefix}"), F.min(value).alias(f"min{prefix}"),
             F.max(value).alias(f"max{prefix}")]
+
+
+def _bracket_picks(vals: DataFrame, group_cols: list[str], brackets: DataFrame, targets: DataFrame,
+                   broadcast_rows: int) -> DataFrame:
+    """Values at wanted ranks, found inside per-group value brackets.
+
+    ``brackets`` has the group columns and ``__br``, an array of
+    ``struct(k, lo, hi)`` (one per wanted quantile); ``targets`` has the group
+    columns, ``__k`` and ``__r`` (0-based rank).  Each value row is tagged with
+    its group's brackets by one join (broadcast when the bracket table is
+    proven small), counted below each bracket in a partial aggregation, and
+    only the values inside a bracket are ranked.  Returns
+    ``(group..., __k, __r, __v)`` for the ranks that fell inside.
+    """
+    from firmlens.operators.joins import broadcast_if_small
+
+    tagged = vals.join(broadcast_if_small(brackets, broadcast_rows), group_cols)
+    below = (tagged.select(*group_cols, F.explode(F.transform(
+                 "__br", lambda s: F.struct(s["k"].alias("__k"),
+                                            (F.col("__v") < s["lo"]).cast("long").alias("__lt")))).alias("s"))
+             .groupBy(*group_cols, F.col("s.__k").alias("__k")).agg(F.sum("s.__lt").alias("__below")))
+    inside = (tagged.select(*group_cols, "__v", F.explode(F.filter(
+                  "__br", lambda s: (F.col("__v") >= s["lo"]) & (F.col("__v") <= s["hi"]))).alias("s"))
+              .groupBy(*group_cols, F.col("s.k").alias("__k"), "__v").agg(F.count(F.lit(1)).alias("__c")))
+    w = (Window.partitionBy(*group_cols, "__k").orderBy("__v")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = inside.withColumn("__cum", F.sum("__c").over(w)).join(below, [*group_cols, "__k"])
+    first = F.col("__below") + F.col("__cum") - F.col("__c")
+    last = F.col("__below") + F.col("__cum")
+    return (cum.join(targets, [*group_cols, "__k"])
+            .where((F.col("__r") >= first) & (F.col("__r") < last))
+            .select(*group_cols, "__k", "__r", "__v"))
+
+
+def grouped_exact_quantiles(df: DataFrame, group_cols, value: str, probs: list[float], names: list[str],
+                            accuracy: int = APPROX_ACCURACY, broadcast_rows: int = 200_000) -> DataFrame:
+    """Exact quantiles per group, interpolated linearly between the order
+    statistics at position ``p * (n - 1)``, for any number of groups.
+
+    Nothing passes through the driver and no group's values are gathered in
+    one task.  A first pass builds per-group counts, extremes and a mergeable
+    quantile sketch (partially aggregated, so a group holding a third of all
+    rows costs one bounded buffer per task).  The sketch's rank error is at
+    most ``n / accuracy``; its values at ``p -/+ d`` for widths ``d`` of 3, 30
+    and 300 over ``accuracy`` bracket each wanted order statistic, and each
+    group uses the narrowest width that leaves a margin of several ranks (a
+    group too small for any width is bracketed by its extremes).  A second
+    pass counts the values below each bracket and ranks only the values
+    inside it.  Ranks a bracket still misses are searched again between the
+    group's minimum and maximum, so the result is exact.  Null and NaN values are ignored; groups without values
+    are left out.  Result: group columns, ``n`` and one column per name.
+    """
+    from firmlens.sources.catalog import stage_table
+
+    g = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    v = null_if_nan(F.col(value).cast("double"))
+    vals = df.select(*g, v.alias("__v")).where(F.col("__v").isNotNull())
+    eps = 1.0 / accuracy
+    deltas = [d * eps for d in (3, 30, 300) if d * eps < 0.5]
+    edges = [x for p in probs for d in deltas for x in (max(0.0, p - d), min(1.0, p + d))]
+    sketch = stage_table(vals.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("n"), F.min("__v").alias("__min"), F.max("__v").alias("__max"),
+        F.percentile_approx("__v", edges, accuracy).alias("__b")), "quantile_sketch")
+
+    pos = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    targets = sketch.select(*g, F.explode(F.array(*[
+        F.struct(F.lit(k).alias("__k"), F.array_distinct(F.array(F.floor(h), F.ceil(h))).alias("__rs"))
+        for k, h in enumerate(pos)])).alias("t")).select(*g, "t.__k", F.explode("t.__rs").alias("__r"))
+    def edge(k: int, side: int, extreme: str):
+        # The narrowest width whose margin beyond the sketch error is at
+        # least four ranks; the group's extreme when none is.
+        out = F.col(extreme)
+        for i in reversed(range(len(deltas))):
+            ok = (F.lit(deltas[i] - eps) * F.col("n")) >= F.lit(4.0)
+            out = F.when(ok, F.col("__b")[2 * (k * len(deltas) + i) + side]).otherwise(out)
+        return out
+
+    brackets = sketch.select(*g, F.array(*[
+        F.struct(F.lit(k).alias("k"), edge(k, 0, "__min").alias("lo"), edge(k, 1, "__max").alias("hi"))
+        for k in range(len(probs))]).alias("__br"))
+    picks = stage_table(_bracket_picks(vals, g, brackets, targets, broadcast_rows), "quantile_picks")
+
+    missing = targets.join(picks, [*g, "__k", "__r"], "left_anti")
+    if missing.limit(1).count():
+        wide = (missing.select(*g, "__k").distinct().join(sketch.select(*g, "__min", "__max"), g)
+                .groupBy(*g).agg(F.collect_list(F.struct(F.col("__k").alias("k"), F.col("__min").alias("lo"),
+                                                         F.col("__max").alias("hi"))).alias("__br")))
+        more = _bracket_picks(vals, g, wide, missing, broadcast_rows)
+        picks = picks.unionByName(more)
+
+    at = picks.join(sketch.select(*g, "n"), g)
+    cols = []
+    for k, (p, name) in enumerate(zip(probs, names)):
+        h = (F.col("n") - 1) * F.lit(float(p))
+        lo_v = F.max(F.when((F.col("__k") == k) & (F.col("__r") == F.floor(h)), F.col("__v")))
+        hi_v = F.max(F.when((F.col("__k") == k) & (F.col("__r") == F.ceil(h)), F.col("__v")))
+        frac = F.max(F.when(F.col("__k") == k, h - F.floor(h)))
+        cols.append((lo_v + frac * (hi_v - lo_v)).alias(name))
+    out = at.groupBy(*g, "n").agg(*cols)
+    return sketch.select(*g, "n").join(out, [*g, "n"], "left").select(*g, "n", *names)

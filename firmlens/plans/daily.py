@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firmlens.functions.dates import stat_day_number
 from firmlens.functions.util import null_if_nan
-from firmlens.operators.stats import approx_quantiles, summary_moments
+from firmlens.operators.stats import approx_quantiles, grouped_exact_quantiles, summary_moments
 from firmlens.session import scratch_path
 from firmlens.sources.catalog import describe_table, write_clustered_files
 from firmlens.sources.tables import read_source
@@ -99,9 +99,10 @@ def clustered_daily_copy(spark: SparkSession, daily: DataFrame, out_dir: str) ->
     return spark.read.parquet(plain_path), spark.read.parquet(clustered_path)
 
 
-def firm_year_return_moments(panel: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per panel firm-year with a security: count, mean and sd of its daily
-    returns in the twelve months ending at the period end.
+def fiscal_window_moments(panel: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per distinct (permno, period end) of the panel: count, mean and sd of
+    the security's daily returns in the twelve months ending at the period
+    end; keys without returns are absent.
 
     Returns are first reduced to one row per (permno, date) holding count,
     sum and sum of squares, so a security with many rows per day costs one
@@ -122,12 +123,37 @@ def firm_year_return_moments(panel: DataFrame, daily: DataFrame) -> DataFrame:
                                                    F.sum("s2").alias("s2"))
     n = F.col("n")
     var = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1)
-    moments = agg.select("permno", "datadate", "n", (F.col("s1") / n).alias("mean_ret"),
-                         F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("sd_ret"))
-    rows = panel.where(F.col("permno").isNotNull()).select("gvkey", "permno", "datadate", "fyear")
-    out = rows.join(moments, ["permno", "datadate"], "left")
-    return out.select("gvkey", "permno", "datadate", "fyear",
-                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "mean_ret", "sd_ret")
+    return agg.select("permno", "datadate", "n", (F.col("s1") / n).alias("mean_ret"),
+                      F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("sd_ret"))
+
+
+def with_fiscal_window_moments(panel: DataFrame, daily: DataFrame, columns: list[str]) -> DataFrame:
+    """Panel rows with a security (``columns`` of them, repeats kept) plus
+    n, mean_ret and sd_ret of their fiscal window; n = 0 without returns."""
+    rows = panel.where(F.col("permno").isNotNull()).select(*columns)
+    out = rows.join(fiscal_window_moments(panel, daily), ["permno", "datadate"], "left")
+    return out.select(*columns, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                      "mean_ret", "sd_ret")
+
+
+def firm_year_return_moments(panel: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per panel firm-year with a security: count, mean and sd of its daily
+    returns in the twelve months ending at the period end."""
+    return with_fiscal_window_moments(panel, daily, ["gvkey", "permno", "datadate", "fyear"])
+
+
+def firm_year_panel_with_returns(panel: DataFrame, daily: DataFrame) -> DataFrame:
+    """The panel rows with a security, every panel column (fundamentals,
+    link dates, industry) plus the fiscal-year return moments: the input a
+    study relating accounting figures to return behaviour reads."""
+    return with_fiscal_window_moments(panel, daily, panel.columns)
+
+
+def security_return_quartiles_exact(daily: DataFrame) -> DataFrame:
+    """Exact return quartiles per security (linear interpolation between
+    order statistics at ``p * (n - 1)``), without gathering any security's
+    returns in one task; the exact counterpart of the approximate quartiles."""
+    return grouped_exact_quantiles(daily, "permno", "ret", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
 
 
 # -- jobs over a source folder ------------------------------------------------------
@@ -172,3 +198,14 @@ def firm_year_return_moments_job(spark: SparkSession, base_dir: str) -> DataFram
 
     return firm_year_return_moments(fundamentals_panel_frame(spark, base_dir, staged=True),
                                     read_source(spark, base_dir, "daily_returns"))
+
+
+def firm_year_panel_with_returns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from firmlens.plans.fundamentals import fundamentals_panel_frame
+
+    return firm_year_panel_with_returns(fundamentals_panel_frame(spark, base_dir, staged=True),
+                                        read_source(spark, base_dir, "daily_returns"))
+
+
+def security_return_quartiles_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return security_return_quartiles_exact(read_source(spark, base_dir, "daily_returns"))

@@ -32,7 +32,8 @@ FROM daily_returns GROUP BY permno"""
 DISTINCT_SECURITIES_SQL = """SELECT count(*) AS n_rows, count(DISTINCT permno) AS n_permno,
        count(DISTINCT "date") AS n_dates FROM daily_returns"""
 
-FIRM_YEAR_RETURN_MOMENTS_SQL = f"""WITH {PANEL_CTES},
+# Fiscal-window moments per distinct (permno, period end) of the panel.
+WINDOW_MOMENTS_CTES = f"""{PANEL_CTES},
 keys AS (SELECT DISTINCT permno, datadate FROM panel WHERE permno IS NOT NULL),
 m AS (
   SELECT k.permno, k.datadate, count(d.ret) AS n, avg(d.ret) AS mean_ret, stddev_samp(d.ret) AS sd_ret
@@ -40,7 +41,19 @@ m AS (
   LEFT JOIN (SELECT permno, "date", {_RET} AS ret FROM daily_returns) d
     ON d.permno = k.permno AND d."date" > k.datadate - INTERVAL 1 YEAR AND d."date" <= k.datadate
   GROUP BY k.permno, k.datadate
-)
+)"""
+
+FIRM_YEAR_RETURN_MOMENTS_SQL = f"""WITH {WINDOW_MOMENTS_CTES}
 SELECT p.gvkey, p.permno, p.datadate, p.fyear, CAST(m.n AS BIGINT) AS n, m.mean_ret,
        CASE WHEN m.n >= 2 THEN m.sd_ret END AS sd_ret
 FROM panel p JOIN m ON p.permno = m.permno AND p.datadate = m.datadate"""
+
+# Every panel column with the fiscal-window moments.
+FIRM_YEAR_PANEL_WITH_RETURNS_SQL = f"""WITH {WINDOW_MOMENTS_CTES}
+SELECT p.*, CAST(m.n AS BIGINT) AS n, m.mean_ret, CASE WHEN m.n >= 2 THEN m.sd_ret END AS sd_ret
+FROM panel p JOIN m ON p.permno = m.permno AND p.datadate = m.datadate"""
+
+# Exact per-security quartiles, interpolated between neighbouring order statistics.
+SECURITY_RETURN_QUARTILES_EXACT_SQL = f"""SELECT permno, count(r) AS n, quantile_cont(r, 0.25) AS q1,
+       quantile_cont(r, 0.5) AS median, quantile_cont(r, 0.75) AS q3
+FROM (SELECT permno, {_RET} AS r FROM daily_returns) WHERE r IS NOT NULL GROUP BY permno"""

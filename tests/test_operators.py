@@ -24,7 +24,7 @@ from firmlens.operators.groups import (
 )
 from firmlens.operators.joins import asof_candidates, overlap_join, range_lookup_join, validity_join
 from firmlens.operators.panel import guarded_lead, require_adjacent
-from firmlens.operators.stats import frequency_table, quantile_summary, summary_moments
+from firmlens.operators.stats import frequency_table, grouped_exact_quantiles, quantile_summary, summary_moments
 from firmlens.plans.forecasts import one_to_one_links
 
 D = dt.date
@@ -230,3 +230,23 @@ def test_summary_moments_empty_and_frequency(spark):
     assert m["x"]["n"] == 2 and m["x"]["mean"] == 2.0 and abs(m["x"]["sd"] - np.sqrt(2)) < 1e-12
     f = [tuple(r) for r in frequency_table(df, "y").collect()]
     assert f == [(2000, 1, 100 / 3, 1, 100 / 3), (2001, 2, 200 / 3, 3, 100.0)]
+
+
+def test_grouped_exact_quantiles_hot_group_ties_and_nulls(spark):
+    # Group 1 is hot (most rows, many ties); group 2 has one value; group 3
+    # has only missing values and is left out; group 4 mixes NaN and nulls.
+    rng = random.Random(7)
+    rows = [(1, float(rng.randint(-300, 300)) / 100.0) for _ in range(20_000)]
+    rows += [(1, None)] * 50 + [(2, 0.5)] + [(3, None), (3, float("nan"))]
+    rows += [(4, float(x)) for x in (3.0, 1.0, 2.0, 2.0)] + [(4, None), (4, float("nan"))]
+    rows += [(5, rng.gauss(0.0, 1.0)) for _ in range(1_500)]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(6)
+    probs = [0.1, 0.25, 0.5, 0.75, 0.99]
+    names = ["p10", "q1", "median", "q3", "p99"]
+    got = {r["g"]: r for r in grouped_exact_quantiles(df, "g", "v", probs, names, accuracy=50).collect()}
+    assert set(got) == {1, 2, 4, 5}
+    for g, r in got.items():
+        vals = np.array([v for k, v in rows if k == g and v is not None and v == v])
+        assert r["n"] == len(vals)
+        for p, name in zip(probs, names):
+            assert r[name] == pytest.approx(float(np.quantile(vals, p, method="linear")), rel=1e-12, abs=1e-12)

@@ -61,6 +61,10 @@ CASES = [
     ("security_return_moments", daily.security_return_moments_job, daily_sql.SECURITY_RETURN_MOMENTS_SQL),
     ("distinct_securities", daily.distinct_securities_job, daily_sql.DISTINCT_SECURITIES_SQL),
     ("firm_year_return_moments", daily.firm_year_return_moments_job, daily_sql.FIRM_YEAR_RETURN_MOMENTS_SQL),
+    ("firm_year_panel_with_returns", daily.firm_year_panel_with_returns_job,
+     daily_sql.FIRM_YEAR_PANEL_WITH_RETURNS_SQL),
+    ("security_return_quartiles_exact", daily.security_return_quartiles_exact_job,
+     daily_sql.SECURITY_RETURN_QUARTILES_EXACT_SQL),
 ]
 
 
