@@ -22,6 +22,7 @@ from firmlens.operators.groups import (
     shared_keys,
     unique_at_min,
 )
+from firmlens.operators.columns import select_matching
 from firmlens.operators.joins import asof_candidates, overlap_join, range_lookup_join, validity_join
 from firmlens.operators.panel import guarded_lead, require_adjacent
 from firmlens.operators.stats import frequency_table, grouped_exact_quantiles, quantile_summary, summary_moments
@@ -250,3 +251,11 @@ def test_grouped_exact_quantiles_hot_group_ties_and_nulls(spark):
         assert r["n"] == len(vals)
         for p, name in zip(probs, names):
             assert r[name] == pytest.approx(float(np.quantile(vals, p, method="linear")), rel=1e-12, abs=1e-12)
+
+
+def test_select_matching_case_insensitive_and_once(spark):
+    df = spark.createDataFrame([(1, 2.0, 3.0, 4.0, "a")], "fyear int, ROA double, roa_p1 double, cfo double, name string")
+    out = select_matching(df, "roa", extra=["fyear", "roa_p1"])
+    assert out.columns == ["fyear", "roa_p1", "ROA"]
+    with pytest.raises(ValueError):
+        select_matching(df, "roa", extra=["missing"])
