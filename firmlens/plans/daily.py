@@ -99,39 +99,56 @@ def clustered_daily_copy(spark: SparkSession, daily: DataFrame, out_dir: str) ->
     return spark.read.parquet(plain_path), spark.read.parquet(clustered_path)
 
 
-def fiscal_window_moments(panel: DataFrame, daily: DataFrame) -> DataFrame:
+# Most firm-year window keys broadcast to every task of the daily scan.
+WINDOW_KEYS_BROADCAST_ROWS = 2_000_000
+
+
+def fiscal_window_moments(panel: DataFrame, daily: DataFrame,
+                          broadcast_rows: int = WINDOW_KEYS_BROADCAST_ROWS) -> DataFrame:
     """Per distinct (permno, period end) of the panel: count, mean and sd of
     the security's daily returns in the twelve months ending at the period
     end; keys without returns are absent.
 
-    Returns are first reduced to one row per (permno, date) holding count,
-    sum and sum of squares, so a security with many rows per day costs one
-    row per day downstream.  Each firm-year window spans at most two
-    calendar years, so the join is an equi-join on (permno, year) followed by
-    the exact window test; the moments are recombined per firm-year.
+    Each firm-year window spans at most two calendar years, so daily rows
+    meet window keys by an equi-join on (permno, year) followed by the exact
+    window test, and count, sum and sum of squares are added up per
+    firm-year and recombined.  When the key table is proven small (one row
+    per firm-year and year, a firm-level size), it is broadcast: the daily
+    file is then never shuffled, only per-task partial sums per firm-year
+    are.  Otherwise returns are first reduced to one row per (permno, date),
+    so a security with many rows per day costs one row per day in the
+    shuffle join that follows.
     """
     ret = null_if_nan("ret")
-    per_day = (daily.where(ret.isNotNull())
-               .groupBy("permno", "date")
-               .agg(F.count(ret).alias("c"), F.sum(ret).alias("s1"), F.sum(ret * ret).alias("s2"))
-               .withColumn("year", F.year("date")))
     keys = (panel.where(F.col("permno").isNotNull()).select("permno", "datadate").distinct()
             .withColumn("year", F.explode(F.array(F.year("datadate") - 1, F.year("datadate")))))
-    joined = keys.join(per_day, ["permno", "year"], "inner").where(
-        (F.col("date") > F.add_months("datadate", -12)) & (F.col("date") <= F.col("datadate")))
-    agg = joined.groupBy("permno", "datadate").agg(F.sum("c").alias("n"), F.sum("s1").alias("s1"),
-                                                   F.sum("s2").alias("s2"))
+    in_window = (F.col("date") > F.add_months("datadate", -12)) & (F.col("date") <= F.col("datadate"))
+    if keys.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        rows = daily.where(ret.isNotNull()).select("permno", "date", ret.alias("r"),
+                                                   F.year("date").alias("year"))
+        joined = rows.join(F.broadcast(keys), ["permno", "year"], "inner").where(in_window)
+        agg = joined.groupBy("permno", "datadate").agg(
+            F.count("r").alias("n"), F.sum("r").alias("s1"), F.sum(F.col("r") * F.col("r")).alias("s2"))
+    else:
+        per_day = (daily.where(ret.isNotNull())
+                   .groupBy("permno", "date")
+                   .agg(F.count(ret).alias("c"), F.sum(ret).alias("s1"), F.sum(ret * ret).alias("s2"))
+                   .withColumn("year", F.year("date")))
+        joined = keys.join(per_day, ["permno", "year"], "inner").where(in_window)
+        agg = joined.groupBy("permno", "datadate").agg(F.sum("c").alias("n"), F.sum("s1").alias("s1"),
+                                                       F.sum("s2").alias("s2"))
     n = F.col("n")
     var = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1)
     return agg.select("permno", "datadate", "n", (F.col("s1") / n).alias("mean_ret"),
                       F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("sd_ret"))
 
 
-def with_fiscal_window_moments(panel: DataFrame, daily: DataFrame, columns: list[str]) -> DataFrame:
+def with_fiscal_window_moments(panel: DataFrame, daily: DataFrame, columns: list[str],
+                               broadcast_rows: int = WINDOW_KEYS_BROADCAST_ROWS) -> DataFrame:
     """Panel rows with a security (``columns`` of them, repeats kept) plus
     n, mean_ret and sd_ret of their fiscal window; n = 0 without returns."""
     rows = panel.where(F.col("permno").isNotNull()).select(*columns)
-    out = rows.join(fiscal_window_moments(panel, daily), ["permno", "datadate"], "left")
+    out = rows.join(fiscal_window_moments(panel, daily, broadcast_rows), ["permno", "datadate"], "left")
     return out.select(*columns, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                       "mean_ret", "sd_ret")
 

@@ -54,7 +54,7 @@ def save_clustered(df: DataFrame, name: str, keys: list[str], buckets: int | Non
     first key, so joins on it need no shuffle.
     """
     spark = df.sparkSession
-    n_parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = buckets or layout_partitions(df)
     laid = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
     writer = laid.write.mode(mode).format("parquet")
     if buckets:
@@ -63,10 +63,20 @@ def save_clustered(df: DataFrame, name: str, keys: list[str], buckets: int | Non
     return spark.table(name)
 
 
+def layout_partitions(df: DataFrame) -> int:
+    """Output partitions for rewriting ``df``: at least the session's shuffle
+    partitions, and at least as many as the input scan has splits, so each
+    output file stays near one input split (``spark.sql.files.maxPartitionBytes``)
+    however large the table grows.  Counting splits plans the scan but runs
+    no job."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, df.rdd.getNumPartitions())
+
+
 def write_clustered_files(df: DataFrame, path: str, keys: list[str], n_parts: int | None = None) -> None:
-    """Write Parquet files range-partitioned and sorted on ``keys``."""
-    spark = df.sparkSession
-    n_parts = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Write Parquet files range-partitioned and sorted on ``keys``; by
+    default with :func:`layout_partitions` partitions."""
+    n_parts = n_parts or layout_partitions(df)
     (df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
      .write.mode("overwrite").parquet(path))
 
