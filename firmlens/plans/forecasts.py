@@ -196,9 +196,10 @@ def build_forecast_panel(spark: SparkSession, base_dir: str, table: str = FORECA
     datadate), log duplicate keys and the row count, return a scan."""
     saved = save_clustered(forecast_panel_frame(spark, base_dir), table, ["permno", "datadate"])
     if audit:
-        report("forecast panel duplicate (permno, datadate)",
-               n=duplicate_keys(saved, ["permno", "datadate"]).count())
-        report("forecast panel", rows=saved.count())
+        per_key = saved.groupBy("permno", "datadate").agg(F.count(F.lit(1)).alias("__n"))
+        fig = per_key.agg(F.sum("__n").alias("rows"), F.count_if(F.col("__n") > 1).alias("dups")).collect()[0]
+        report("forecast panel duplicate (permno, datadate)", n=int(fig["dups"] or 0))
+        report("forecast panel", rows=int(fig["rows"] or 0))
     return saved
 
 

@@ -27,7 +27,6 @@ from firmlens.operators.groups import (
     last_per_key,
 )
 from firmlens.operators.joins import range_lookup_join, validity_join
-from firmlens.operators.stats import attrition_report
 from firmlens.sources.catalog import report, save_table, stage_table
 from firmlens.sources.tables import read_source
 
@@ -167,13 +166,44 @@ def build_fundamentals_panel(spark: SparkSession, base_dir: str, table: str = PA
     panel = add_firm_industry(unique, firm_industry_lookup(firm_annual, ranges))
     saved = save_table(panel.select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt", "ffic12"), table)
     if audit:
-        report("duplicate (permno, fyear) before", n=duplicate_keys(linked, ["permno", "fyear"]).count())
-        report("duplicate (permno, fyear) after",
-               n=duplicate_keys(saved.where(F.col("permno").isNotNull()), ["permno", "fyear"]).count())
-        report("fundamentals stages", stages=[tuple(r) for r in stage_counts(raw, latest, linked, saved).collect()])
+        # Four passes in all: raw and screened rows together, the staged
+        # latest rows, and rows plus duplicate keys of the linked rows and of
+        # the saved panel, each from one grouped aggregation.
+        one = _raw_counts(raw)
+        linked_rows, dup_before = _rows_and_duplicate_keys(linked, ["permno", "fyear"])
+        saved_rows, dup_after = _rows_and_duplicate_keys(saved, ["permno", "fyear"], non_null="permno")
+        report("duplicate (permno, fyear) before", n=dup_before)
+        report("duplicate (permno, fyear) after", n=dup_after)
+        counts = [("input", one["input"]), ("screened", one["screened"]), ("latest", latest.count()),
+                  ("linked", linked_rows), ("panel", saved_rows)]
+        report("fundamentals stages", stages=_stage_rows(counts))
     return saved
 
 
+def _raw_counts(raw: DataFrame):
+    return raw.agg(F.count(F.lit(1)).alias("input"),
+                   F.count_if(F.coalesce(screen_condition(raw), F.lit(False))).alias("screened")).collect()[0]
+
+
+def _rows_and_duplicate_keys(df: DataFrame, keys: list[str], non_null: str | None = None) -> tuple[int, int]:
+    """Row count and number of keys occurring more than once (only keys
+    whose ``non_null`` column is set, when given), in one aggregation."""
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    dup = F.col("__n") > 1
+    if non_null:
+        dup = dup & F.col(non_null).isNotNull()
+    row = per_key.agg(F.sum("__n").alias("rows"), F.count_if(dup).alias("dups")).collect()[0]
+    return int(row["rows"] or 0), int(row["dups"] or 0)
+
+
+def _stage_rows(counts: list[tuple[str, int]]) -> list[tuple]:
+    rows, prev = [], None
+    for i, (name, n) in enumerate(counts, start=1):
+        rows.append((i, name, int(n), None if prev is None else int(prev - n)))
+        prev = n
+    return rows
+
+
 def screen_condition(raw: DataFrame):
     """The screening rule as one boolean column (for counting in one pass)."""
     cond = None
@@ -187,15 +217,11 @@ def screen_condition(raw: DataFrame):
 def stage_counts(raw: DataFrame, latest: DataFrame, linked: DataFrame, panel: DataFrame) -> DataFrame:
     """Rows kept and lost per stage; input and screened rows are counted in
     one pass over the raw table."""
-    one = raw.agg(F.count(F.lit(1)).alias("input"),
-                  F.count_if(F.coalesce(screen_condition(raw), F.lit(False))).alias("screened")).collect()[0]
+    one = _raw_counts(raw)
     counts = [("input", one["input"]), ("screened", one["screened"]), ("latest", latest.count()),
               ("linked", linked.count()), ("panel", panel.count())]
-    rows, prev = [], None
-    for i, (name, n) in enumerate(counts, start=1):
-        rows.append((i, name, int(n), None if prev is None else int(prev - n)))
-        prev = n
-    return raw.sparkSession.createDataFrame(rows, "stage_no int, stage string, rows bigint, lost bigint")
+    return raw.sparkSession.createDataFrame(_stage_rows(counts),
+                                            "stage_no int, stage string, rows bigint, lost bigint")
 
 
 # -- jobs over a source folder ------------------------------------------------
