@@ -66,17 +66,19 @@ def export_stat_shards(df: DataFrame, out_dir: str, name: str = "part") -> DataF
     named temporary files and renames them into place, so a retried task
     replaces its own output and memory per task stays bounded.  Strings are
     written with empty text for missing values (the format has no missing
-    string).  The manifest is a DataFrame of ``(path, rows)``.
+    string).  The manifest, one row ``(path, rows)`` per shard, is itself
+    written by the executors as Parquet under ``out_dir/_manifest`` (that
+    write runs the export, exactly once) and returned as a scan, so the
+    driver never holds it, however many shards there are.
     """
     schema = df.schema
     dates = [f.name for f in schema.fields if isinstance(f.dataType, T.DateType)]
     bools = [f.name for f in schema.fields if isinstance(f.dataType, T.BooleanType)]
     strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     write = _writer(out_dir, name, uuid.uuid4().hex[:8], dates, bools, strings)
-    manifest = df.mapInPandas(write, MANIFEST_SCHEMA)
-    # The manifest is materialised once so the files are written exactly once.
-    rows = manifest.collect()
-    return df.sparkSession.createDataFrame(rows, MANIFEST_SCHEMA)
+    manifest_path = f"{out_dir.rstrip('/')}/_manifest"
+    df.mapInPandas(write, MANIFEST_SCHEMA).write.mode("errorifexists").parquet(manifest_path)
+    return df.sparkSession.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
 
 
 def _reader(fields: list[tuple[str, str]], chunk_rows: int):
