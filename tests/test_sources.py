@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlens.plans.daily import DAILY_COLUMNS, clustered_daily_copy, security_date_slice, security_date_summary
-from firmlens.sources.catalog import column_labels, describe_table, label_columns, save_table
+from firmlens.sources.catalog import column_labels, describe_table, label_columns, layout_partitions, save_table
 from firmlens.sources.jdbc import jdbc_read_options
 from firmlens.sources.statfiles import export_stat_shards, ingest_stat_files
 from firmlens.sources.tables import SCHEMAS, open_library, read_source
@@ -95,3 +95,19 @@ def test_jdbc_options_partitioned_query():
         jdbc_read_options("jdbc:x", table="t", query="q")
     with pytest.raises(ValueError):
         jdbc_read_options("jdbc:x", table="t", partition_column="id")
+
+
+def test_layout_partitions_follow_input_splits(spark):
+    # Many small files read with a small split size give more input splits
+    # than shuffle partitions; a rewrite must keep at least that many.
+    out = os.path.join(tempfile.mkdtemp(prefix="layout-"), "t")
+    spark.range(0, 40_000).repartition(24).write.parquet(out)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = spark.read.parquet(out)
+        splits = df.rdd.getNumPartitions()
+        assert splits > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert layout_partitions(df) == splits
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
