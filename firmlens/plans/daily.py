@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from firmlens.functions.dates import stat_day_number
 from firmlens.functions.util import null_if_nan
 from firmlens.operators.stats import approx_quantiles, grouped_exact_quantiles, summary_moments
-from firmlens.session import scratch_path
-from firmlens.sources.catalog import describe_table, write_clustered_files
+from firmlens.sources.catalog import describe_table, save_clustered, save_table, write_clustered_files
 from firmlens.sources.tables import read_source
 
 DAILY_COLUMNS = ["cusip", "permno", "permco", "issuno", "hexcd", "hsiccd", "date", "bidlo", "askhi", "prc",
@@ -195,14 +194,20 @@ def daily_return_quartiles_approx_job(spark: SparkSession, base_dir: str) -> Dat
     return daily_return_quartiles_approx(read_source(spark, base_dir, "daily_returns"))
 
 
-def clustered_daily_copy_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Copy the daily file twice under the shared scratch folder (plain and
-    clustered), answer the standard lookup from each, and return the
-    clustered copy read back."""
-    out_dir = scratch_path(spark, "daily_returns_copy")
-    plain, clustered = clustered_daily_copy(spark, read_source(spark, base_dir, "daily_returns"), out_dir)
-    for copy in (plain, clustered):
-        security_date_slice(copy).collect()
+PLAIN_COPY_TABLE = "daily_returns_copy"
+CLUSTERED_COPY_TABLE = "daily_returns_clustered"
+
+
+def clustered_daily_copy_job(spark: SparkSession, base_dir: str, plain_table: str = PLAIN_COPY_TABLE,
+                             clustered_table: str = CLUSTERED_COPY_TABLE) -> DataFrame:
+    """Save the daily file with the return recomputed twice as catalog
+    tables, as read and range-clustered by (permno, date), answer the
+    standard lookup from each, and return the clustered table."""
+    copy = recompute_returns(read_source(spark, base_dir, "daily_returns"))
+    plain = save_table(copy, plain_table)
+    clustered = save_clustered(copy, clustered_table, ["permno", "date"])
+    for table in (plain, clustered):
+        security_date_slice(table).collect()
     return clustered.select(*DAILY_COLUMNS)
 
 

@@ -254,5 +254,20 @@ def dollar_forecast_error(panel: DataFrame) -> DataFrame:
     return out.select("permno", "datadate", "datadate_p1", "anndats", "fe", "fe_p1", "check_p1")
 
 
-def dollar_forecast_error_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dollar_forecast_error(forecast_panel_frame(spark, base_dir, staged=True))
+def dollar_forecast_error_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dollar forecast errors, computed once into the shared scratch folder,
+    written as Stata shards with a manifest for a statistics package (under
+    ``out_dir``, by default a fresh folder under the session's checkpoint
+    folder), and returned as a scan of the computed table."""
+    import os
+    import uuid
+
+    from firmlens.session import scratch_path
+    from firmlens.sources.statfiles import export_stat_shards
+
+    errors = stage_table(dollar_forecast_error(forecast_panel_frame(spark, base_dir, staged=True)),
+                         "dollar_forecast_error")
+    folder = os.path.join(out_dir or scratch_path(spark, "dollar_forecast_error_export"),
+                          f"run-{uuid.uuid4().hex[:12]}")
+    export_stat_shards(errors, folder, "dollar_forecast_error")
+    return errors

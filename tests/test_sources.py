@@ -111,3 +111,29 @@ def test_layout_partitions_follow_input_splits(spark):
         assert layout_partitions(df) == splits
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_clustered_copy_job_saves_both_tables(spark, sf001):
+    from firmlens.plans.daily import clustered_daily_copy_job
+
+    clustered = clustered_daily_copy_job(spark, sf001, "copy_plain_t", "copy_clustered_t")
+    daily = read_source(spark, sf001, "daily_returns")
+    assert clustered.count() == daily.count()
+    expect = security_date_slice(daily).collect()
+    for name in ("copy_plain_t", "copy_clustered_t"):
+        assert sorted(security_date_slice(spark.table(name)).collect()) == sorted(expect)
+
+
+def test_dollar_forecast_error_is_exported(spark, sf001):
+    from firmlens.plans.forecasts import dollar_forecast_error_job
+
+    out = tempfile.mkdtemp(prefix="fe-export-")
+    errors = dollar_forecast_error_job(spark, sf001, out_dir=out)
+    runs = os.listdir(out)
+    assert len(runs) == 1
+    manifest = spark.read.parquet(os.path.join(out, runs[0], "_manifest"))
+    assert manifest.agg(F.sum("rows")).collect()[0][0] == errors.count()
+    back = ingest_stat_files(spark, os.path.join(out, runs[0]),
+                             "permno bigint, datadate date, datadate_p1 date, anndats date, fe double, "
+                             "fe_p1 double")
+    assert back.count() == errors.count()
