@@ -1,17 +1,16 @@
 """Summaries: counts, frequency tables, moments and quantiles.
 
 Moments come from one distributed aggregation.  Exact quantiles are found
-without gathering a group's values in one place: an approximate quantile
-sketch (mergeable, so partially aggregated per task) brackets each wanted
-order statistic, one counting pass finds how many values fall below each
-bracket, and only the distinct values inside the brackets are ranked.  Each
-bracket holds a small, accuracy-bounded share of the rows.
+without gathering a group's values in one place or on the driver: an
+approximate quantile sketch (mergeable, so partially aggregated per task)
+brackets each wanted order statistic, one counting pass finds how many
+values fall below each bracket, and only the distinct values inside the
+brackets are ranked.  Each bracket holds a small, accuracy-bounded share of
+the rows.
 """
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,154 +85,6 @@ def summary_means(df: DataFrame, cols: list[str], ids: list[str] | None = None)
     return long.groupBy(*ids, "measure").agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
 
 
-def _wanted_ranks(n: int, p: float, rule: str) -> list[int]:
-    """0-based order statistics a quantile rule needs."""
-    if rule == "linear":
-        h = (n - 1) * p
-        return sorted({math.floor(h), math.ceil(h)})
-    if rule == "averaged_empirical":
-        np_ = Fraction(n) * Fraction(p).limit_denominator(10**9)
-        if np_.denominator == 1:
-            j = int(np_)
-            return sorted({max(j - 1, 0), min(j, n - 1)})
-        return [math.floor(np_)]
-    raise ValueError(f"unknown quantile rule {rule!r}")
-
-
-def _combine(n: int, p: float, rule: str, stats: dict[int, float]) -> float:
-    if rule == "linear":
-        h = (n - 1) * p
-        lo, hi = math.floor(h), math.ceil(h)
-        return stats[lo] + (h - lo) * (stats[hi] - stats[lo])
-    np_ = Fraction(n) * Fraction(p).limit_denominator(10**9)
-    if np_.denominator == 1:
-        j = int(np_)
-        a, b = stats[max(j - 1, 0)], stats[min(j, n - 1)]
-        return (a + b) / 2.0
-    return stats[math.floor(np_)]
-
-
-def order_statistics(
-    vals: DataFrame,
-    group_cols: list[str],
-    targets: list[tuple[tuple, float, float, list[int]]],
-) -> dict[int, dict[int, float]]:
-    """Exact order statistics (0-based ranks) inside value brackets.
-
-    ``targets`` lists ``(group, lo, hi, ranks)``; ``vals`` has the group
-    columns and ``__v``.  Returns ``{target index: {rank: value}}`` for the
-    ranks that fell inside their bracket; a missing rank means the bracket
-    was too narrow.  Values are tagged with their group's brackets by a
-    broadcast equi-join on the group columns (the bracket table has one row
-    per target, a size fixed by the caller's request, not by the data).
-    """
-    spark = vals.sparkSession
-    rows = []
-    for ti, (g, lo, hi, ranks) in enumerate(targets):
-        for r in ranks:
-            rows.append((*g, ti, float(lo), float(hi), int(r)))
-    if not rows:
-        return {}
-    gtypes = [vals.schema[c].dataType for c in group_cols]
-    schema = T.StructType(
-        [T.StructField(c, t) for c, t in zip(group_cols, gtypes)]
-        + [T.StructField("__tid", T.IntegerType()), T.StructField("__lo", T.DoubleType()),
-           T.StructField("__hi", T.DoubleType()), T.StructField("__r", T.LongType())])
-    table = spark.createDataFrame(rows, schema)
-    bounds = F.broadcast(table.select(*group_cols, "__tid", "__lo", "__hi").distinct())
-    tagged = vals.join(bounds, on=group_cols, how="inner")
-    below = tagged.groupBy("__tid").agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"))
-    inside = (tagged.where(F.col("__v").between(F.col("__lo"), F.col("__hi")))
-              .groupBy("__tid", "__v").agg(F.count(F.lit(1)).alias("__c")))
-    w = Window.partitionBy("__tid").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = inside.withColumn("__cum", F.sum("__c").over(w)).join(below, "__tid")
-    first = F.col("__below") + F.col("__cum") - F.col("__c")
-    last = F.col("__below") + F.col("__cum")
-    picks = (cum.join(F.broadcast(table.select("__tid", "__r")), "__tid")
-             .where((F.col("__r") >= first) & (F.col("__r") < last))
-             .select("__tid", "__r", "__v").collect())
-    found: dict[int, dict[int, float]] = {}
-    for row in picks:
-        found.setdefault(int(row["__tid"]), {})[int(row["__r"])] = row["__v"]
-    return found
-
-
-def quantile_summary(
-    df: DataFrame,
-    cols: list[str],
-    probs: list[float],
-    names: list[str],
-    rule: str = "linear",
-    accuracy: int = APPROX_ACCURACY,
-    group_cols: list[str] | None = None,
-    with_min_max: bool = True,
-) -> DataFrame:
-    """Per variable (and group): n, mean, sd, min, max and exact quantiles.
-
-    ``rule="linear"`` interpolates between order statistics at position
-    ``p * (n - 1)``; ``rule="averaged_empirical"`` averages the two order
-    statistics around ``n * p`` when it is whole, else takes the next one.
-    Meant for a modest number of (group, variable) cells; each cell's values
-    stay distributed.  Brackets come from an approximate sketch at
-    ``p -/+ 3 / accuracy``; a bracket that misses its rank is widened and the
-    search repeated, ending with the full value range, so the result is exact.
-    """
-    group_cols = list(group_cols or [])
-    long = to_long(df, cols, ids=group_cols)
-    keys = [*group_cols, "variable"]
-    vals = long.where(F.col("value").isNotNull()).select(*keys, F.col("value").alias("__v"))
-    delta = 3.0 / accuracy
-    bracket_probs = []
-    for p in probs:
-        bracket_probs += [max(0.0, p - delta), min(1.0, p + delta)]
-    stats = (vals.groupBy(*keys)
-             .agg(F.count("__v").alias("n"), F.avg("__v").alias("mean"),
-                  F.stddev_samp("__v").alias("sd"), F.min("__v").alias("min"),
-                  F.max("__v").alias("max"),
-                  F.percentile_approx("__v", bracket_probs, accuracy).alias("__b"))
-             .collect())
-    info = {tuple(r[k] for k in keys): r for r in stats}
-    results: dict[tuple, dict[int, float]] = {g: {} for g in info}
-    # Pending work: (group, prob index) -> ranks still unknown.
-    pending = {(g, pi): _wanted_ranks(r["n"], p, rule)
-               for g, r in info.items() for pi, p in enumerate(probs)}
-    attempt = 0
-    while pending:
-        targets = []
-        for (g, pi), need in pending.items():
-            r = info[g]
-            if attempt >= 4 or r["n"] <= 4 * accuracy:
-                lo, hi = r["min"], r["max"]
-            else:
-                lo, hi = r["__b"][2 * pi], r["__b"][2 * pi + 1]
-                span = (hi - lo) * (4 ** attempt - 1)
-                lo, hi = lo - span, hi + span
-            targets.append((g, lo, hi, need))
-        found = order_statistics(vals, keys, targets)
-        still = {}
-        for ti, ((g, pi), need) in enumerate(pending.items()):
-            results[g].update(found.get(ti, {}))
-            missing = [k for k in need if k not in results[g]]
-            if missing:
-                still[(g, pi)] = missing
-        pending = still
-        attempt += 1
-    out_rows = []
-    for g, r in info.items():
-        qs = [_combine(r["n"], p, rule, results[g]) for p in probs]
-        extra = [r["min"], r["max"]] if with_min_max else []
-        out_rows.append((*g, int(r["n"]), r["mean"], r["sd"], *extra, *qs))
-    schema = T.StructType(
-        [T.StructField(k, long.schema[k].dataType) for k in keys]
-        + [T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType()),
-           T.StructField("sd", T.DoubleType())]
-        + ([T.StructField("min", T.DoubleType()), T.StructField("max", T.DoubleType())] if with_min_max else [])
-        + [T.StructField(nm, T.DoubleType()) for nm in names])
-    result = df.sparkSession.createDataFrame(out_rows, schema)
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("variable"))
-    return result.orderBy(*group_cols, order)
-
-
 def approx_quantiles(df: DataFrame, group_cols, value: str, probs: list[float],
                      names: list[str], accuracy: int = 1000) -> DataFrame:
     """Approximate quantiles per group for very large inputs.
@@ -312,10 +163,32 @@ def _bracket_picks(vals: DataFrame, group_cols: list[str], brackets: DataFrame,
             .select(*group_cols, "__k", "__r", "__v"))
 
 
+def _rank_plan(n: Column, p: float, rule: str) -> tuple[Column, Column, Column]:
+    """0-based lower and upper order statistics a quantile rule combines, and
+    the weight of the upper one.
+
+    ``linear`` interpolates at position ``p * (n - 1)``.
+    ``averaged_empirical`` averages the order statistics around ``n * p``
+    when it is whole, else takes the next one up.
+    """
+    if rule == "linear":
+        h = (n - 1) * F.lit(float(p))
+        return F.floor(h), F.ceil(h), h - F.floor(h)
+    if rule == "averaged_empirical":
+        np_ = n * F.lit(float(p))
+        whole = np_ == F.floor(np_)
+        lo = F.when(whole, F.greatest(np_ - 1, F.lit(0.0))).otherwise(F.floor(np_))
+        hi = F.when(whole, F.least(np_, n - 1)).otherwise(F.floor(np_))
+        return lo.cast("long"), hi.cast("long"), F.when(whole & (lo != hi), F.lit(0.5)).otherwise(F.lit(0.0))
+    raise ValueError(f"unknown quantile rule {rule!r}")
+
+
 def grouped_exact_quantiles(df: DataFrame, group_cols, value: str, probs: list[float], names: list[str],
-                            accuracy: int = APPROX_ACCURACY, broadcast_rows: int = 200_000) -> DataFrame:
-    """Exact quantiles per group, interpolated linearly between the order
-    statistics at position ``p * (n - 1)``, for any number of groups.
+                            accuracy: int = APPROX_ACCURACY, broadcast_rows: int = 200_000,
+                            rule: str = "linear") -> DataFrame:
+    """Exact quantiles per group, for any number of groups.  ``rule`` is
+    ``linear`` (interpolation between the order statistics at position
+    ``p * (n - 1)``) or ``averaged_empirical`` (see :func:`_rank_plan`).
 
     Nothing passes through the driver and no group's values are gathered in
     one task.  A first pass builds per-group counts, extremes and a mergeable
@@ -342,10 +215,10 @@ def grouped_exact_quantiles(df: DataFrame, group_cols, value: str, probs: list[f
         F.count(F.lit(1)).alias("n"), F.min("__v").alias("__min"), F.max("__v").alias("__max"),
         F.percentile_approx("__v", edges, accuracy).alias("__b")), "quantile_sketch")
 
-    pos = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    plans = [_rank_plan(F.col("n"), p, rule) for p in probs]
     targets = sketch.select(*g, F.explode(F.array(*[
-        F.struct(F.lit(k).alias("__k"), F.array_distinct(F.array(F.floor(h), F.ceil(h))).alias("__rs"))
-        for k, h in enumerate(pos)])).alias("t")).select(*g, "t.__k", F.explode("t.__rs").alias("__r"))
+        F.struct(F.lit(k).alias("__k"), F.array_distinct(F.array(lo.cast("long"), hi.cast("long"))).alias("__rs"))
+        for k, (lo, hi, _) in enumerate(plans)])).alias("t")).select(*g, "t.__k", F.explode("t.__rs").alias("__r"))
     def edge(k: int, side: int, extreme: str):
         # The narrowest width whose margin beyond the sketch error is at
         # least four ranks; the group's extreme when none is.
@@ -370,11 +243,43 @@ def grouped_exact_quantiles(df: DataFrame, group_cols, value: str, probs: list[f
 
     at = picks.join(sketch.select(*g, "n"), g)
     cols = []
-    for k, (p, name) in enumerate(zip(probs, names)):
-        h = (F.col("n") - 1) * F.lit(float(p))
-        lo_v = F.max(F.when((F.col("__k") == k) & (F.col("__r") == F.floor(h)), F.col("__v")))
-        hi_v = F.max(F.when((F.col("__k") == k) & (F.col("__r") == F.ceil(h)), F.col("__v")))
-        frac = F.max(F.when(F.col("__k") == k, h - F.floor(h)))
-        cols.append((lo_v + frac * (hi_v - lo_v)).alias(name))
+    for k, ((lo, hi, w), name) in enumerate(zip(plans, names)):
+        lo_v = F.max(F.when((F.col("__k") == k) & (F.col("__r") == lo), F.col("__v")))
+        hi_v = F.max(F.when((F.col("__k") == k) & (F.col("__r") == hi), F.col("__v")))
+        frac = F.max(F.when(F.col("__k") == k, w))
+        cols.append(F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name))
     out = at.groupBy(*g, "n").agg(*cols)
     return sketch.select(*g, "n").join(out, [*g, "n"], "left").select(*g, "n", *names)
+
+
+def quantile_summary(
+    df: DataFrame,
+    cols: list[str],
+    probs: list[float],
+    names: list[str],
+    rule: str = "linear",
+    accuracy: int = APPROX_ACCURACY,
+    group_cols: list[str] | None = None,
+    with_min_max: bool = True,
+) -> DataFrame:
+    """Per variable (and group): n, mean, sd, min, max and exact quantiles.
+
+    The variables are turned into ``(variable, value)`` rows and the
+    quantiles come from :func:`grouped_exact_quantiles` grouped by the group
+    columns and the variable, so nothing is gathered on the driver however
+    many variables or groups there are.  Moments come from one aggregation.
+    Null and NaN values are ignored; a variable without values gives no row.
+    Rows are ordered by group, then by the order of ``cols``.
+    """
+    group_cols = list(group_cols or [])
+    long = to_long(df, cols, ids=group_cols)
+    keys = [*group_cols, "variable"]
+    vals = long.where(F.col("value").isNotNull())
+    moments = vals.groupBy(*keys).agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    qs = grouped_exact_quantiles(vals, keys, "value", probs, names, accuracy=accuracy, rule=rule)
+    out = moments.join(qs.drop("n"), keys, "left")
+    extra = ["min", "max"] if with_min_max else []
+    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("variable"))
+    return out.select(*keys, "n", "mean", "sd", *extra, *names).orderBy(*group_cols, order)
