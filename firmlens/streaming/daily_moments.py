@@ -33,8 +33,14 @@ def moments_of(stream: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
+# Files per micro-batch: each batch rewrites the complete per-security
+# result, so batches should be large (about a hundred GB of daily files
+# at the usual file size) rather than one file each.
+FILES_PER_BATCH = 1000
+
+
 def run_daily_moments(spark: SparkSession, source: str, result_path: str, checkpoint: str,
-                      files_per_batch: int = 1, schema: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH, schema: str | None = None,
                       file_pattern: str | None = None) -> DataFrame:
     """Process every daily file now available under ``source`` and return
     the current result read back from ``result_path``.

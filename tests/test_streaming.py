@@ -31,7 +31,8 @@ def test_stream_moments_with_restart_and_late_files(spark, sf001):
     late = daily.where(F.col("date") < "1985-01-01")
     for i, part in enumerate(slices[:2]):
         part.coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
-    first = run_daily_moments(spark, src + "/*", res, ck)
+    # One file per micro-batch here, so state carries across batches.
+    first = run_daily_moments(spark, src + "/*", res, ck, files_per_batch=1)
     assert same_rows(first, security_return_moments(slices[0].unionByName(slices[1])))
     # A restart after more files arrived counts only the new ones.
     slices[2].coalesce(1).write.parquet(os.path.join(src, "part2"))
