@@ -163,6 +163,23 @@ def _bracket_picks(vals: DataFrame, group_cols: list[str], brackets: DataFrame,
             .select(*group_cols, "__k", "__r", "__v"))
 
 
+def _fill_missed_ranks(vals: DataFrame, group_cols: list[str], extremes: DataFrame, targets: DataFrame,
+                       picks: DataFrame, broadcast_rows: int) -> DataFrame:
+    """``picks`` completed with every target rank it lacks, each searched
+    again between its group's minimum and maximum (``extremes`` has the
+    group columns, ``__min`` and ``__max``).  One small check runs when
+    nothing is missing; otherwise a second bracket pass covers only the
+    groups and quantiles that missed."""
+    g = group_cols
+    missing = targets.join(picks, [*g, "__k", "__r"], "left_anti")
+    if not missing.limit(1).count():
+        return picks
+    wide = (missing.select(*g, "__k").distinct().join(extremes, g)
+            .groupBy(*g).agg(F.collect_list(F.struct(F.col("__k").alias("k"), F.col("__min").alias("lo"),
+                                                     F.col("__max").alias("hi"))).alias("__br")))
+    return picks.unionByName(_bracket_picks(vals, g, wide, missing, broadcast_rows))
+
+
 def _rank_plan(n: Column, p: float, rule: str) -> tuple[Column, Column, Column]:
     """0-based lower and upper order statistics a quantile rule combines, and
     the weight of the upper one.
@@ -233,13 +250,7 @@ def grouped_exact_quantiles(df: DataFrame, group_cols, value: str, probs: list[f
         for k in range(len(probs))]).alias("__br"))
     picks = stage_table(_bracket_picks(vals, g, brackets, targets, broadcast_rows), "quantile_picks")
 
-    missing = targets.join(picks, [*g, "__k", "__r"], "left_anti")
-    if missing.limit(1).count():
-        wide = (missing.select(*g, "__k").distinct().join(sketch.select(*g, "__min", "__max"), g)
-                .groupBy(*g).agg(F.collect_list(F.struct(F.col("__k").alias("k"), F.col("__min").alias("lo"),
-                                                         F.col("__max").alias("hi"))).alias("__br")))
-        more = _bracket_picks(vals, g, wide, missing, broadcast_rows)
-        picks = picks.unionByName(more)
+    picks = _fill_missed_ranks(vals, g, sketch.select(*g, "__min", "__max"), targets, picks, broadcast_rows)
 
     at = picks.join(sketch.select(*g, "n"), g)
     cols = []

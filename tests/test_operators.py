@@ -259,3 +259,24 @@ def test_select_matching_case_insensitive_and_once(spark):
     assert out.columns == ["fyear", "roa_p1", "ROA"]
     with pytest.raises(ValueError):
         select_matching(df, "roa", extra=["missing"])
+
+
+def test_missed_ranks_are_searched_between_extremes(spark):
+    # Brackets deliberately too narrow for some ranks: the second pass must
+    # find exactly the ranks the first one missed.
+    from firmlens.operators.stats import _bracket_picks, _fill_missed_ranks
+
+    rows = [(1, float(v)) for v in [5, 1, 3, 3, 9, 7, 2]] + [(2, float(v)) for v in [10, 20, 30]]
+    vals = spark.createDataFrame(rows, "g int, __v double")
+    targets = spark.createDataFrame([(1, 0, 0), (1, 0, 3), (1, 1, 6), (2, 0, 1)], "g int, __k int, __r long")
+    brackets = spark.createDataFrame(
+        [(1, [(0, 3.0, 3.0), (1, 0.0, 1.0)]), (2, [(0, 20.0, 20.0)])],
+        "g int, __br array<struct<k:int, lo:double, hi:double>>")
+    first = _bracket_picks(vals, ["g"], brackets, targets, 100)
+    assert sorted(tuple(r) for r in first.collect()) == [(1, 0, 3, 3.0), (2, 0, 1, 20.0)]
+    extremes = vals.groupBy("g").agg(F.min("__v").alias("__min"), F.max("__v").alias("__max"))
+    picks = _fill_missed_ranks(vals, ["g"], extremes, targets, first, 100)
+    got = sorted(tuple(r) for r in picks.collect())
+    ordered = {g: sorted(v for k, v in rows if k == g) for g in (1, 2)}
+    expect = sorted((g, k, r, ordered[g][r]) for g, k, r in [(1, 0, 0), (1, 0, 3), (1, 1, 6), (2, 0, 1)])
+    assert got == expect
