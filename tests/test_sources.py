@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlens.plans.daily import DAILY_COLUMNS, clustered_daily_copy, security_date_slice, security_date_summary
-from firmlens.sources.catalog import column_labels, describe_table, label_columns, layout_partitions, save_table
+from firmlens.sources.catalog import (
+    column_labels,
+    describe_table,
+    label_columns,
+    layout_partitions,
+    save_clustered,
+    save_table,
+)
 from firmlens.sources.jdbc import jdbc_read_options
 from firmlens.sources.statfiles import export_stat_shards, ingest_stat_files
 from firmlens.sources.tables import SCHEMAS, open_library, read_source
@@ -137,3 +144,36 @@ def test_dollar_forecast_error_is_exported(spark, sf001):
                              "permno bigint, datadate date, datadate_p1 date, anndats date, fe double, "
                              "fe_p1 double")
     assert back.count() == errors.count()
+
+
+def test_bucketed_tables_join_without_shuffle(spark):
+    left = spark.range(0, 2_000).select((F.col("id") % 97).alias("permno"), F.col("id").alias("a"))
+    right = spark.range(0, 500).select((F.col("id") % 97).alias("permno"), F.col("id").alias("b"))
+    lt = save_clustered(left, "bucketed_left_t", ["permno"], buckets=4)
+    rt = save_clustered(right, "bucketed_right_t", ["permno"], buckets=4)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lt.join(rt, "permno")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == left.join(right, "permno").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_forecast_export_round_trip(spark, sf001):
+    from firmlens.plans.exports import forecast_errors_frame, forecast_panel_export_job
+
+    out = tempfile.mkdtemp(prefix="fc-export-")
+    manifest = forecast_panel_export_job(spark, sf001, out_dir=out)
+    frame = forecast_errors_frame(spark, sf001)
+    assert manifest.agg(F.sum("rows")).collect()[0][0] == frame.count()
+    runs = os.listdir(out)
+    back = ingest_stat_files(spark, os.path.join(out, runs[0]),
+                             "permno bigint, datadate date, anndats date, actual double, consensus double, "
+                             "ibesshrout double, fe double, datadate_p1 date, fe_p1 double, check_p1 double")
+    # Booleans travel as numbers (1/0), missing stays missing.
+    expect = frame.withColumn("check_p1", F.col("check_p1").cast("double"))
+    assert back.count() == expect.count()
+    assert back.exceptAll(expect).count() == 0 and expect.exceptAll(back).count() == 0
