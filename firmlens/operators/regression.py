@@ -303,3 +303,55 @@ def linear_score(coefficients: dict[str, float], intercept: float) -> Column:
     for name, c in coefficients.items():
         expr = expr + F.lit(float(c)) * F.col(name)
     return expr
+
+
+def grouped_ols(df: DataFrame, group_cols, target: str, predictors: list[str],
+                broadcast_rows: int = 200_000) -> DataFrame:
+    """Least squares of ``target`` on ``predictors`` with an intercept, fitted
+    separately within each group, for any number of groups.
+
+    Uses each group's complete rows.  Per-group counts and means come from
+    one aggregation (partial per task, so a group holding a third of the
+    rows costs nothing extra); the means are joined back (broadcast when
+    proven small) and a second aggregation sums the centred cross-products.
+    Each group's small moment row is then solved on the executors with
+    NumPy (``applyInPandas``), so nothing per group passes through the
+    driver.  One row per group and term, in term order: estimate,
+    std_error, t_value, p_value (classical, Student t) and n; a redundant
+    term gets nulls.
+    """
+    from firmlens.operators.joins import broadcast_if_small
+
+    g = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    names = [target, *predictors]
+    p = len(names)
+    data = complete_rows(df, names).select(*g, *[F.col(c).cast("double").alias(f"__x{i}")
+                                                 for i, c in enumerate(names)])
+    means = data.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"),
+                                 *[F.avg(f"__x{i}").alias(f"__m{i}") for i in range(p)])
+    centred = data.join(broadcast_if_small(means, broadcast_rows), g)
+    sums = centred.groupBy(*g).agg(*[
+        F.sum((F.col(f"__x{i}") - F.col(f"__m{i}")) * (F.col(f"__x{j}") - F.col(f"__m{j}"))).alias(f"__s{i}_{j}")
+        for i in range(p) for j in range(i, p)])
+    moments = means.join(sums, g)
+
+    group_fields = [moments.schema[c] for c in g]
+    out_schema = T.StructType([*group_fields, *COEFFICIENT_SCHEMA.fields, T.StructField("n", T.LongType())])
+
+    def solve(pdf):
+        import pandas as pd
+
+        rows = []
+        for _, r in pdf.iterrows():
+            n = int(r["__n"])
+            means_ = np.array([r[f"__m{i}"] for i in range(p)], dtype=float)
+            S = np.zeros((p, p))
+            for i in range(p):
+                for j in range(i, p):
+                    S[i, j] = S[j, i] = r[f"__s{i}_{j}"]
+            model = _solve(target, predictors, n, means_, S)
+            for term in model.coefficient_rows():
+                rows.append([*[r[c] for c in g], *term, n])
+        return pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
+
+    return moments.groupBy(*g).applyInPandas(solve, out_schema)

@@ -25,6 +25,7 @@ from firmlens.operators.regression import (
     coefficients_frame,
     complete_rows,
     fit_stats_frame,
+    grouped_ols,
     linear_score,
     ols_fit,
     ols_fit_many,
@@ -54,15 +55,17 @@ SURPRISE_SUMMARY_VARIABLES = ["roa_p1", "afe_p1", "afe", "cfo", "accruals", "rd"
 
 # -- features ----------------------------------------------------------------------
 
-def accrual_features(panel: DataFrame) -> DataFrame:
+def accrual_features(panel: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Three-year return on assets, cash flow and accruals for firm-years
     whose neighbouring rows are exactly one fiscal year either side.
-    Ratios need positive assets."""
-    base = panel.select("gvkey", "permno", "datadate", "fyear", "ib", "at", "xrd", "oancf")
+    Ratios need positive assets.  ``carry`` names further panel columns to
+    keep (after the standard ones)."""
+    carry = list(carry or [])
+    base = panel.select("gvkey", "permno", "datadate", "fyear", "ib", "at", "xrd", "oancf", *carry)
     adj = require_adjacent(base, "gvkey", "fyear", ["ib", "at"],
                            tiebreak=[F.col("datadate"), F.col("permno")])
     return adj.select(
-        "gvkey", "permno", "datadate", "fyear", "ib", "at", "xrd", "oancf",
+        "gvkey", "permno", "datadate", "fyear", "ib", "at", "xrd", "oancf", *carry,
         safe_ratio("ib_m1", "at_m1").alias("roa_m1"),
         safe_ratio("ib", "at").alias("roa"),
         safe_ratio("ib_p1", "at_p1").alias("roa_p1"),
@@ -195,6 +198,19 @@ def accrual_persistence_ols_job(spark: SparkSession, base_dir: str) -> DataFrame
     return accrual_persistence(accrual_features_frame(spark, base_dir))
 
 
+def accrual_persistence_by_industry(accruals: DataFrame, industry: str = "ffic12") -> DataFrame:
+    """Persistence of cash flows and accruals into next year's return on
+    assets, fitted separately within each industry."""
+    return grouped_ols(accruals, [industry], "roa_p1", ["cfo", "accruals"]).orderBy(industry)
+
+
+def accrual_persistence_by_industry_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from firmlens.plans.fundamentals import fundamentals_panel_frame
+
+    panel = fundamentals_panel_frame(spark, base_dir, staged=True)
+    return accrual_persistence_by_industry(accrual_features(panel, carry=["ffic12"]))
+
+
 def fit_forecast_models(sample: DataFrame, train_last_year: int = TRAIN_LAST_YEAR) -> dict[int, OlsModel]:
     """The three models of next year's analyst-based return on assets, fitted
     on training years."""

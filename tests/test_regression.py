@@ -143,3 +143,21 @@ def test_holdout_score_uses_fixed_constants(spark, sf001):
     if len(hold):
         assert math.isclose(got["abfe"]["mean"], (hold["roa_p1"] - pred).abs().mean(), rel_tol=1e-9)
         assert math.isclose(got["msfe_anal"]["mean"], (hold["afe_p1"] ** 2).mean(), rel_tol=1e-9)
+
+
+def test_persistence_by_industry_matches_numpy_per_group(spark, sf001):
+    from firmlens.plans.fundamentals import fundamentals_panel_frame
+
+    feats = study.accrual_features(fundamentals_panel_frame(spark, sf001), carry=["ffic12"])
+    got = {(r["ffic12"], r["term"]): r for r in study.accrual_persistence_by_industry(feats).collect()}
+    pdf = feats.select("ffic12", "roa_p1", "cfo", "accruals").toPandas().dropna()
+    assert {k[0] for k in got} == set(pdf["ffic12"])
+    for industry, part in pdf.groupby("ffic12"):
+        n = len(part)
+        assert got[(industry, "intercept")]["n"] == n
+        if n <= 3:
+            continue
+        beta, se, _ = numpy_ols(part["roa_p1"].to_numpy(), part[["cfo", "accruals"]].to_numpy())
+        for t, b, s in zip(["intercept", "cfo", "accruals"], beta, se):
+            assert got[(industry, t)]["estimate"] == pytest.approx(b, rel=1e-7, abs=1e-10)
+            assert got[(industry, t)]["std_error"] == pytest.approx(s, rel=1e-6)
