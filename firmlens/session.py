@@ -48,8 +48,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
     Read from the session's ``spark.checkpoint.dir`` setting (or the
-    context's checkpoint folder).  Only when neither is set, as in a local
-    test session, a fresh folder is created and registered on the context.
+    context's checkpoint folder).  Only when neither is set and the session
+    runs in local mode, as in tests, a fresh folder is created and registered
+    on the context; on a cluster a missing setting is an error, since a
+    machine-local folder is not visible to the other executors.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
@@ -61,6 +63,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         path = sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="firmlens-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)

@@ -177,3 +177,22 @@ def test_forecast_export_round_trip(spark, sf001):
     expect = frame.withColumn("check_p1", F.col("check_p1").cast("double"))
     assert back.count() == expect.count()
     assert back.exceptAll(expect).count() == 0 and expect.exceptAll(back).count() == 0
+
+
+def test_checkpoint_dir_reads_the_session_setting(spark):
+    from firmlens.session import checkpoint_dir
+
+    assert checkpoint_dir(spark) == spark.sparkContext.getConf().get("spark.checkpoint.dir")
+
+
+def test_checkpoint_dir_on_a_cluster_needs_the_setting():
+    from types import SimpleNamespace
+
+    from firmlens.session import checkpoint_dir
+
+    # A stand-in session whose master is a cluster and which names no checkpoint folder.
+    conf = SimpleNamespace(get=lambda key, default=None: default)
+    sc = SimpleNamespace(master="spark://cluster:7077", getConf=lambda: conf, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=sc, conf=conf)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(session)
