@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe_tables, sequence_packing, simhash_dedup, token_files, topk_search
-from firmlens.llm.storage import new_folder
+from firmlens.llm import bpe_tables, license_scan, quality_outliers, sequence_packing, simhash_dedup, token_files, topk_search, url_filter
+from firmlens.llm.storage import new_folder, staged
 from firmlens.llm.tokenization import TOKENIZER_FILE, tokenizer_path
 
+# (host, path, verdict): top-level domains and language sections decided by hand.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -54,3 +57,20 @@ def packed_sequences_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by 3-word SimHash, at most 2 bits apart."""
     return simhash_dedup.simhash_groups(read_table(spark, source_dir, "documents"), words=3, max_distance=2)
+
+
+def quality_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "lang", "source", "text")
+    stats = staged(quality_outliers.with_statistics(docs).drop("text"), "text-statistics")
+    return quality_outliers.judge(stats).drop("lang", "source")
+
+
+def license_notices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices and terms inside documents."""
+    return license_scan.license_notices(read_table(spark, source_dir, "documents"))
+
+
+def url_verdicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL."""
+    return url_filter.filter_urls(read_table(spark, source_dir, "pages"), URL_RULES)
