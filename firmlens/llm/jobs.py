@@ -7,10 +7,10 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe_tables, license_scan, quality_outliers, sequence_packing, simhash_dedup, token_files, topk_search, url_filter
+from firmlens.llm import bpe_tables, language_id, license_scan, quality_outliers, sequence_packing, simhash_dedup, token_files, topk_search, toxicity, url_filter
 from firmlens.llm.storage import new_folder, staged
 from firmlens.llm.tokenization import TOKENIZER_FILE, tokenizer_path
 
@@ -22,6 +22,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def fold(doc_id: str, folds: int) -> Column:
+    """Fold of a document, by the CRC-32 of its id as text."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def learned_toxicity(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the source folder's labels; fold 0 of 5 is held out."""
+    labels = read_table(spark, source_dir, "labels").where(fold("doc_id", 5) != 0)
+    return toxicity.fit_toxicity(read_table(spark, source_dir, "documents"), labels)
+
+
 def nearest_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five embeddings of highest integer inner product for every
     embedding whose id is divisible by 50."""
@@ -74,3 +85,18 @@ def license_notices_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def url_verdicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     return url_filter.filter_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def toxicity_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document; those of fold 0 of 5 are not learned from."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = toxicity.with_toxicity(docs, learned_toxicity(spark, source_dir))
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document; those of fold 2 of 4 are not learned from."""
+    docs = read_table(spark, source_dir, "documents")
+    model = language_id.fit_languages(docs.where(fold("doc_id", 4) != 2))
+    found = language_id.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
