@@ -279,7 +279,8 @@ def quantile_summary(
     quantiles come from :func:`grouped_exact_quantiles` grouped by the group
     columns and the variable, so nothing is gathered on the driver however
     many variables or groups there are.  Moments come from one aggregation.
-    Null and NaN values are ignored; a variable without values gives no row.
+    Null and NaN values are ignored; without groups, a variable without values
+    has n = 0.
     Rows are ordered by group, then by the order of ``cols``.
     """
     group_cols = list(group_cols or [])
@@ -291,6 +292,9 @@ def quantile_summary(
         F.min("value").alias("min"), F.max("value").alias("max"))
     qs = grouped_exact_quantiles(vals, keys, "value", probs, names, accuracy=accuracy, rule=rule)
     out = moments.join(qs.drop("n"), keys, "left")
+    if not group_cols:
+        variables = df.sparkSession.createDataFrame([(c,) for c in cols], "variable string")
+        out = variables.join(out, "variable", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
     extra = ["min", "max"] if with_min_max else []
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("variable"))
     return out.select(*keys, "n", "mean", "sd", *extra, *names).orderBy(*group_cols, order)

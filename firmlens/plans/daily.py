@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from firmlens.functions.dates import stat_day_number
 from firmlens.functions.util import null_if_nan
+from firmlens.operators.joins import broadcast_if_small
 from firmlens.operators.stats import approx_quantiles, grouped_exact_quantiles, summary_moments
 from firmlens.sources.catalog import describe_table, save_clustered, save_table, write_clustered_files
 from firmlens.sources.tables import read_source
@@ -110,36 +111,19 @@ def fiscal_window_moments(panel: DataFrame, daily: DataFrame,
 
     Each firm-year window spans at most two calendar years, so daily rows
     meet window keys by an equi-join on (permno, year) followed by the exact
-    window test, and count, sum and sum of squares are added up per
-    firm-year and recombined.  When the key table is proven small (one row
-    per firm-year and year, a firm-level size), it is broadcast: the daily
-    file is then never shuffled, only per-task partial sums per firm-year
-    are.  Otherwise returns are first reduced to one row per (permno, date),
-    so a security with many rows per day costs one row per day in the
-    shuffle join that follows.
+    window test, and moments are merged per firm-year.  When the key table is
+    proven small (one row per firm-year and year, a firm-level size), it is
+    broadcast: the daily file is then never shuffled, only per-task partial
+    moments are.  Otherwise both sides are shuffled by security and year.
     """
     ret = null_if_nan("ret")
     keys = (panel.where(F.col("permno").isNotNull()).select("permno", "datadate").distinct()
             .withColumn("year", F.explode(F.array(F.year("datadate") - 1, F.year("datadate")))))
     in_window = (F.col("date") > F.add_months("datadate", -12)) & (F.col("date") <= F.col("datadate"))
-    if keys.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        rows = daily.where(ret.isNotNull()).select("permno", "date", ret.alias("r"),
-                                                   F.year("date").alias("year"))
-        joined = rows.join(F.broadcast(keys), ["permno", "year"], "inner").where(in_window)
-        agg = joined.groupBy("permno", "datadate").agg(
-            F.count("r").alias("n"), F.sum("r").alias("s1"), F.sum(F.col("r") * F.col("r")).alias("s2"))
-    else:
-        per_day = (daily.where(ret.isNotNull())
-                   .groupBy("permno", "date")
-                   .agg(F.count(ret).alias("c"), F.sum(ret).alias("s1"), F.sum(ret * ret).alias("s2"))
-                   .withColumn("year", F.year("date")))
-        joined = keys.join(per_day, ["permno", "year"], "inner").where(in_window)
-        agg = joined.groupBy("permno", "datadate").agg(F.sum("c").alias("n"), F.sum("s1").alias("s1"),
-                                                       F.sum("s2").alias("s2"))
-    n = F.col("n")
-    var = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1)
-    return agg.select("permno", "datadate", "n", (F.col("s1") / n).alias("mean_ret"),
-                      F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("sd_ret"))
+    rows = daily.where(ret.isNotNull()).select("permno", "date", ret.alias("r"), F.year("date").alias("year"))
+    joined = rows.join(broadcast_if_small(keys, broadcast_rows), ["permno", "year"], "inner").where(in_window)
+    return joined.groupBy("permno", "datadate").agg(
+        F.count("r").alias("n"), F.avg("r").alias("mean_ret"), F.stddev_samp("r").alias("sd_ret"))
 
 
 def with_fiscal_window_moments(panel: DataFrame, daily: DataFrame, columns: list[str],

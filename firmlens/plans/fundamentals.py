@@ -313,11 +313,13 @@ def industry12_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- typed-link variant ---------------------------------------------------------
 
-def first_per_security_year(raw: DataFrame, links: DataFrame) -> DataFrame:
+def first_per_security_year(raw: DataFrame, links: DataFrame, one_security: bool = False) -> DataFrame:
     """One row per (permno, fyear) from screened, typed-linked records.
 
     One row per (gvkey, datadate), then the latest per (gvkey, fyear); after
-    linking, the smallest gvkey of a security-year wins.
+    linking, the smallest gvkey of a security-year wins.  With
+    ``one_security`` a firm linked to several securities first keeps only the
+    smallest permno of each fiscal year.
     """
     screened = screen_fundamentals(raw)
     one = first_per_key(screened, ["gvkey", "datadate"])
@@ -328,6 +330,8 @@ def first_per_security_year(raw: DataFrame, links: DataFrame) -> DataFrame:
             & ((latest["datadate"] <= valid["linkenddt"])
                | (valid["linkenddt"].isNull() & (valid["linkenddt_tag"] == "E"))))
     linked = latest.join(valid, cond, "inner").select(latest["*"], valid["permno"])
+    if one_security:
+        linked = first_per_key(linked, ["gvkey", "fyear"], order=[F.col("permno")])
     first = first_per_key(linked, ["permno", "fyear"], order=[F.col("gvkey")])
     return first.select("gvkey", "permno", "fyear", "datadate", "at", "sale", "ib", "csho")
 
@@ -362,16 +366,16 @@ def enriched_industry12_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fundamentals_panel_enriched(raw: DataFrame, firm_annual: DataFrame, links: DataFrame) -> DataFrame:
-    """Panel variant: one row per security-year and security-date, enriched
+    """Panel variant: one row per firm-year, security-year and security-date, enriched
     with price, split factor, shares outstanding and name from the standard
-    file, labelled with the twelve-industry class of the firm's highest code
+    file's dollar records, labelled with the twelve-industry class of the firm's highest code
     in the sample."""
-    first = first_per_security_year(raw, links).drop("csho")
-    rec = _enrichment_records(firm_annual).select(
+    first = first_per_security_year(raw, links, one_security=True).drop("csho")
+    rec = _enrichment_records(firm_annual).where(F.col("curcd") == "USD").select(
         "gvkey", "datadate", "fyear", "prcc_f", "adjex_f", "csho", F.rtrim("conm").alias("conm"), "sich")
     enriched = first.join(rec, ["gvkey", "datadate", "fyear"], "inner")
     one = first_per_key(enriched, ["permno", "datadate"], order=[F.col("gvkey")])
-    sic = one.groupBy("gvkey").agg(F.max("sich").alias("sic"))
+    sic = enriched.groupBy("gvkey").agg(F.max("sich").alias("sic"))
     out = one.drop("sich").join(sic, "gvkey", "left")
     return out.select("gvkey", "permno", "fyear", "datadate", "at", "sale", "ib", "prcc_f", "adjex_f",
                       "csho", "conm", "sic", industry12("sic").alias("ffic12"))

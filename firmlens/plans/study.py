@@ -316,8 +316,8 @@ def feature_summary_interpolated_job(spark: SparkSession, base_dir: str) -> Data
 def forecast_scatter_bins(predictions: DataFrame, lo: float = -0.5, hi: float = 0.5, bins: int = 20) -> DataFrame:
     """Counts of (prediction bin, target bin) per series for plotting.
 
-    Bins are equal-width over ``[lo, hi)`` numbered from 1; values outside
-    or missing are dropped.
+    Bins are equal-width over ``[lo, hi]`` numbered from 1, the last one with
+    its upper end; values outside or missing are dropped.
     """
     series = ["predicted1", "predicted2", "predicted3", "analyst_p1"]
     long = predictions.select(
@@ -325,7 +325,8 @@ def forecast_scatter_bins(predictions: DataFrame, lo: float = -0.5, hi: float =
         F.explode(F.array(*[F.struct(F.lit(s).alias("series"), F.col(s).alias("x")) for s in series])).alias("p"))
 
     def bucket(c):
-        return (F.floor((c - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)) + 1).cast("int")
+        inner = (F.floor((c - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)) + 1).cast("int")
+        return F.when(c == hi, bins).otherwise(inner)
 
     b = long.select(F.col("p.series").alias("series"), bucket(F.col("p.x")).alias("x_bin"),
                     bucket(F.col("y")).alias("y_bin"))
