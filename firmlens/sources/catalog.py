@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import deque
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +66,23 @@ def save_clustered(df: DataFrame, name: str, keys: list[str], buckets: int | Non
 
 def layout_partitions(df: DataFrame) -> int:
     """Output partitions for rewriting ``df``: at least the session's shuffle
-    partitions, and at least as many as the input scan has splits, so each
-    output file stays near one input split (``spark.sql.files.maxPartitionBytes``)
-    however large the table grows.  Counting splits plans the scan but runs
-    no job."""
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, df.rdd.getNumPartitions())
+    partitions, and at least as many as its input has splits
+    (``spark.sql.files.maxPartitionBytes``), so output files stay near that
+    size however large the table grows.
+
+    No job runs: the splits of a plain scan are planned, and for a frame with
+    exchanges they are estimated from the sizes of the files behind it.
+    """
+    spark, execution = df.sparkSession, df._jdf.queryExecution()
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not execution.executedPlan().toString().startswith("AdaptiveSparkPlan"):
+        return max(least, df.rdd.getNumPartitions())
+    leaves = execution.optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    known = sum(s for s in sizes if s < 1 << 60)  # larger: Spark doesn't know
+    split = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return max(least, -(-known // split))
 
 
 def write_clustered_files(df: DataFrame, path: str, keys: list[str], n_parts: int | None = None) -> None:
@@ -144,9 +156,21 @@ def table_size_bytes(df: DataFrame) -> int:
     return int(sizes or 0)
 
 
+# What job steps have reported, newest last.
+_REPORTS: deque[tuple[str, dict]] = deque(maxlen=1000)
+
+
 def report(label: str, df: DataFrame | None = None, **figures) -> None:
-    """Log a figure about a job step (row counts, duplicate keys, columns)."""
+    """Keep and log a figure about a job step (row counts, duplicate keys,
+    columns); :func:`recent_reports` returns them."""
     payload = dict(figures)
     if df is not None:
         payload.setdefault("columns", df.columns)
+    _REPORTS.append((label, payload))
     log.info("%s %s", label, json.dumps(payload, default=str))
+
+
+def recent_reports(label: str | None = None) -> list[tuple[str, dict]]:
+    """(label, figures) of the last thousand reports of this process, newest
+    last; only those of one ``label`` if given."""
+    return [r for r in _REPORTS if label is None or r[0] == label]

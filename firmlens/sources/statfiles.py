@@ -6,8 +6,9 @@ ever pulled into one process.  Ingest distributes the file paths and has each
 task read its files in chunks with pandas, so file count and size only change
 how many tasks run.
 
-Paths must be on storage every executor sees (the shared folder a cluster
-names in ``spark.checkpoint.dir`` is a good default for scratch output).
+Files are written and read through the file system that their path names
+(local or mounted disks, HDFS, and the object stores PyArrow knows); a path on
+any other is refused before a task starts.
 """
 
 from __future__ import annotations
@@ -22,21 +23,40 @@ from pyspark.sql import types as T
 MANIFEST_SCHEMA = "path string, rows bigint"
 
 
-def _writer(out_dir: str, name: str, run: str, dates: list[str], bools: list[str], strings: list[str]):
+# File systems that tasks can open, by the scheme Spark knows them under.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI for the tasks' file system; an error for a
+    scheme that they can't open."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    scheme = hpath.toUri().getScheme()
+    if scheme is None:
+        hpath = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath)
+        scheme = hpath.toUri().getScheme()
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"statistics-package files can't be kept on {scheme}: {path}")
+    rest = hpath.toString()[len(scheme) + 1:]
+    return f"{ARROW_SCHEMES[scheme]}:{rest if rest.startswith('//') else '//' + rest}"
+
+
+def _writer(out_dir: str, prefix: str, name: str, run: str, dates: list[str], bools: list[str], strings: list[str]):
     """The per-partition export function.  It is self-contained (imports and
     helpers inside) so executors need nothing but pandas to run it."""
 
     def write(batches):
-        import os as _os
+        import io as _io
         import uuid as _uuid
 
         import pandas as _pd
+        from pyarrow.fs import FileSystem as _FileSystem
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
-        folder = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
-        _os.makedirs(folder, exist_ok=True)
+        store, folder = _FileSystem.from_uri(out_dir)
+        store.create_dir(folder, recursive=True)
         for i, pdf in enumerate(batches):
             if pdf.empty:
                 continue
@@ -49,11 +69,14 @@ def _writer(out_dir: str, name: str, run: str, dates: list[str], bools: list[str
                 frame[c] = frame[c].astype("float64")
             for c in strings:
                 frame[c] = frame[c].astype(object).where(frame[c].notna(), "")
-            final = _os.path.join(folder, f"{name}-{run}-{pid:05d}-{i:04d}.dta")
-            tmp = f"{final}.tmp-{_uuid.uuid4().hex[:6]}"
-            frame.to_stata(tmp, write_index=False, convert_dates=convert, version=118)
-            _os.replace(tmp, final)
-            yield _pd.DataFrame({"path": [final], "rows": [len(pdf)]})
+            file = f"{name}-{run}-{pid:05d}-{i:04d}.dta"
+            tmp = f"{folder}/{file}.tmp-{_uuid.uuid4().hex[:6]}"
+            content = _io.BytesIO()
+            frame.to_stata(content, write_index=False, convert_dates=convert, version=118)
+            with store.open_output_stream(tmp) as out:
+                out.write(content.getbuffer())
+            store.move(tmp, f"{folder}/{file}")
+            yield _pd.DataFrame({"path": [prefix + file], "rows": [len(pdf)]})
 
     return write
 
@@ -75,7 +98,7 @@ def export_stat_shards(df: DataFrame, out_dir: str, name: str = "part") -> DataF
     dates = [f.name for f in schema.fields if isinstance(f.dataType, T.DateType)]
     bools = [f.name for f in schema.fields if isinstance(f.dataType, T.BooleanType)]
     strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    write = _writer(out_dir, name, uuid.uuid4().hex[:8], dates, bools, strings)
+    write = _writer(shared_uri(df.sparkSession, out_dir), f"{out_dir.removeprefix('file:').rstrip('/')}/", name, uuid.uuid4().hex[:8], dates, bools, strings)
     manifest_path = f"{out_dir.rstrip('/')}/_manifest"
     df.mapInPandas(write, MANIFEST_SCHEMA).write.mode("errorifexists").parquet(manifest_path)
     return df.sparkSession.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
@@ -87,36 +110,35 @@ def _reader(fields: list[tuple[str, str]], chunk_rows: int):
     double, string or other."""
 
     def read(batches):
-        import datetime as _dt
-
+        import numpy as _np
         import pandas as _pd
+        from pyarrow.fs import FileSystem as _FileSystem
 
         def coerce(pdf):
             out = {}
             for name, kind in fields:
                 col = pdf[name] if name in pdf.columns else _pd.Series([None] * len(pdf))
                 if kind == "date":
-                    ts = _pd.to_datetime(col, errors="coerce")
-                    out[name] = [None if _pd.isna(v) else _dt.date(v.year, v.month, v.day) for v in ts]
+                    days = _pd.to_datetime(col, errors="coerce")
+                    out[name] = days.dt.date.astype(object).where(days.notna(), None)
                 elif kind in ("int", "long"):
-                    num = _pd.to_numeric(col, errors="coerce")
-                    out[name] = _pd.array([None if _pd.isna(v) else int(v) for v in num],
-                                          dtype="Int64" if kind == "long" else "Int32")
+                    number = _pd.Series(_np.trunc(_pd.to_numeric(col, errors="coerce").astype("float64")))
+                    out[name] = number.astype("Int64" if kind == "long" else "Int32")
                 elif kind == "double":
                     out[name] = _pd.to_numeric(col, errors="coerce").astype("float64")
                 elif kind == "string":
-                    out[name] = [None if (v is None or (isinstance(v, float) and _pd.isna(v)) or v == "")
-                                 else str(v) for v in col]
+                    text = col.astype(object)
+                    out[name] = text.where(text.notna() & (text != ""), None)
                 else:
                     out[name] = col
             return _pd.DataFrame(out)
 
         for pdf in batches:
             for uri in pdf["path"]:
-                path = uri[len("file:"):] if uri.startswith("file:") else uri
-                with _pd.read_stata(path, chunksize=chunk_rows, convert_categoricals=False) as rdr:
-                    for chunk in rdr:
-                        yield coerce(chunk)
+                store, path = _FileSystem.from_uri(uri)
+                with store.open_input_file(path) as file, \
+                        _pd.read_stata(file, chunksize=chunk_rows, convert_categoricals=False) as chunks:
+                    yield from map(coerce, chunks)
 
     return read
 
@@ -144,8 +166,13 @@ def ingest_stat_files(spark: SparkSession, path: str, schema: str | T.StructType
     a time.  Empty text is read as missing, the inverse of the export.
     """
     struct = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    own = shared_uri(spark, path).split(":")[0]
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path).select("path"))
+    # Spark lists full paths; tasks open them under their file system's own scheme.
+    rest = F.expr("substr(path, instr(path, ':') + 1)")
+    rest = F.when(F.startswith(rest, F.lit("//")), rest).otherwise(F.concat(F.lit("//"), rest))
+    files = files.select(F.concat(F.lit(own + ":"), rest).alias("path"))
     n_files = max(1, files.count())
     files = files.repartition(n_files, "path")
     read = _reader([(f.name, _kind(f.dataType)) for f in struct.fields], chunk_rows)
