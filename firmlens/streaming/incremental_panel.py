@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from firmlens.plans.fundamentals import FUNDAMENTAL_COLUMNS, fundamentals_stages
 from firmlens.session import path_exists
+from firmlens.sources.catalog import stage_table
 from firmlens.sources.tables import SCHEMAS
 
 PANEL_COLUMNS = [*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt", "ffic12"]
@@ -99,6 +100,11 @@ class IncrementalPanel:
         old = self._batch_path(batch_id)
         if path_exists(self.spark, old):
             years |= self._years(self.spark.read.schema(SCHEMAS["firm_annual_raw"]).parquet(old))
+        if done:
+            years |= set(done["fyears"])
+        # The years are noted before anything is replaced: should this stop
+        # half-way, applying the batch again rebuilds them all.
+        self._record(batch_id, (-1, 0), sorted(years))
         # The batch's stored rows are replaced; the panel years of both the old
         # and the new content are then rebuilt from all stored rows.
         rows.write.mode("overwrite").parquet(old)
@@ -111,7 +117,7 @@ class IncrementalPanel:
             return
         raw = self._stored_raw()
         part = raw.where(F.col("fyear").isin(years))
-        panel = fundamentals_stages(part, self.firm_annual, self.links, self.ranges).panel
+        panel = stage_table(fundamentals_stages(part, self.firm_annual, self.links, self.ranges).panel, "panel_years")
         (panel.select(*PANEL_COLUMNS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("fyear").parquet(self.panel_dir))
         written = self._years(panel)

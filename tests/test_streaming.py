@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from firmlens.plans.daily import security_return_moments
@@ -85,3 +86,19 @@ def test_incremental_panel_equals_rebuild(spark):
     assert same_rows(inc2.panel(), expect_small)
     inc2.apply_batch(bid, rows)
     assert same_rows(inc2.panel(), full)
+
+
+def test_interrupted_replacement_leaves_no_stale_year(spark, sf0001, monkeypatch):
+    raw = read_source(spark, sf0001, "firm_annual_raw").where(F.col("fyear").between(1999, 2002))
+    args = [read_source(spark, sf0001, n) for n in ("firm_annual", "permno_links", "industry_ranges")]
+    inc = IncrementalPanel(spark, tempfile.mkdtemp(prefix="inc-"), *args)
+    inc.apply_batch("a", raw)
+    fewer = raw.where("fyear < 2001")
+    with monkeypatch.context() as m:
+        m.setattr(IncrementalPanel, "_rebuild_years", lambda self, years: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            inc.apply_batch("a", fewer)
+    again = IncrementalPanel(spark, inc.root, *args)
+    assert again.apply_batch("a", fewer)
+    from firmlens.plans.fundamentals import fundamentals_stages
+    assert same_rows(again.panel(), fundamentals_stages(fewer, *args).panel)
