@@ -15,9 +15,20 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
 
-def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_grams(words: list[str], part: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
     """Embedding rows of each word, one after the other, and where each
-    word's begin: byte n-grams of 3 to 5 with the word's ends, and the word."""
+    word's begin: byte n-grams of 3 to 5 with the word's ends, and the word.
+    ``part`` words at a time bound the memory this takes."""
+    found, starts, size = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+    for i in range(0, len(words), part):
+        grams, begins = _part_grams(words[i : i + part])
+        found.append(grams.astype(np.int32))
+        starts.append(begins + size)
+        size += len(grams)
+    return np.concatenate(found), np.concatenate(starts)
+
+
+def _part_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     raw = [b"\x02" + w.strip().encode() + b"\x03" for w in words]
     lengths = np.fromiter(map(len, raw), np.int64, len(raw))
     data = _LOWER[np.frombuffer(b"".join(raw), np.uint8)]
@@ -68,8 +79,12 @@ class AttentionGru:
             self.p |= {f"W{d}": draw(size, 3 * hidden, s=size**-0.5), f"B{d}": np.zeros(3 * hidden, np.float32), f"U{d}": draw(hidden, 3 * hidden, s=hidden**-0.5)}
         self.moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in self.p.items()}
 
-    def word_vectors(self, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(self.p["E"][grams], starts) if len(starts) else np.zeros((0, self.p["E"].shape[1]), np.float32)
+    def word_vectors(self, grams: np.ndarray, starts: np.ndarray, part: int = 20_000) -> np.ndarray:
+        found = [np.zeros((0, self.p["E"].shape[1]), self.p["E"].dtype)]
+        for i in range(0, len(starts), part):
+            begin, end = starts[i], starts[i + part] if i + part < len(starts) else len(grams)
+            found.append(np.add.reduceat(self.p["E"][grams[begin:end]], starts[i : i + part] - begin))
+        return np.concatenate(found)
 
     def gates(self, vectors: np.ndarray, d: str) -> np.ndarray:
         """What each word adds to the gates; the row for ``PAD``, the last,
