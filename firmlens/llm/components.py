@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node that each linked node can reach.
 
     ``links`` has columns a and b (orderable, no nulls), in any direction,
-    repeats allowed.  Returns node and component for every node with a link to
-    another one.  Alternating star contractions move each node's larger, then
+    repeats allowed.  Returns node and component for every linked node but the
+    smallest of each component, which stands for itself.  Alternating star contractions move each node's larger, then
     its smaller neighbours to its smallest neighbour; every round is written
     to the shared folder, and rounds grow with the logarithm of the largest
     component.

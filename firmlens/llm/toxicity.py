@@ -78,6 +78,8 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, rounds: int = 8, steps: int
     network, r = AttentionGru(seed=seed), np.random.default_rng(seed)
     grams, starts = word_grams(words)
     ends = np.append(starts[1:], len(grams))
+    if not len(owner):
+        network.p["b"][:] = -30  # nothing learned: nothing is toxic
     batch = min(256, max(32, len(texts) // 8))
     rounds = max(rounds, -(-steps * batch // max(1, 2 * len(texts)))) if len(owner) else 0
     for i in range(rounds):
@@ -110,7 +112,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     The sample is bounded: up to ``max_documents`` toxic and as many clean
     ones, picked by a hash of their id, of which those of over ``max_chars``
     characters are left out.  Null labels don't count; a document with
-    several is toxic if one says so.  Without labels every score is 0.
+    several is toxic if one says so.  Without labels every score is next to 0.
     """
     marks = labels.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{toxic}`").cast("int").alias("toxic")).where("id IS NOT NULL AND toxic IS NOT NULL")
     marks = marks.groupBy("id").agg(F.max("toxic").alias("toxic"))
