@@ -23,7 +23,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def _rejoin(df: DataFrame, stats: DataFrame, keys: list[str], how: str, null_keys_match: bool) -> DataFrame:
+def rejoin(df: DataFrame, stats: DataFrame, keys: list[str], how: str, null_keys_match: bool) -> DataFrame:
     """Join ``df`` to a keyed aggregate, treating null keys as equal if asked."""
     if not null_keys_match:
         out = df.join(stats, on=keys, how=how)
@@ -43,7 +43,7 @@ def keep_group_max(df: DataFrame, keys, col: str, null_keys_match: bool = True)
     """
     keys = _as_list(keys)
     m = df.groupBy(*keys).agg(F.max(col).alias("__extreme"))
-    out = _rejoin(df, m, keys, "inner", null_keys_match)
+    out = rejoin(df, m, keys, "inner", null_keys_match)
     return out.where(F.col(col) == F.col("__extreme")).drop("__extreme")
 
 
@@ -51,15 +51,14 @@ def keep_group_min(df: DataFrame, keys, col: str, null_keys_match: bool = True)
     """Rows whose ``col`` equals the minimum of their group, ties kept."""
     keys = _as_list(keys)
     m = df.groupBy(*keys).agg(F.min(col).alias("__extreme"))
-    out = _rejoin(df, m, keys, "inner", null_keys_match)
+    out = rejoin(df, m, keys, "inner", null_keys_match)
     return out.where(F.col(col) == F.col("__extreme")).drop("__extreme")
 
 
 def attach_group_stat(df: DataFrame, keys, stat: Column, name: str, null_keys_match: bool = True) -> DataFrame:
     """Put a group aggregate (for example ``F.max("sich")``) on every row."""
     keys = _as_list(keys)
-    s = df.groupBy(*keys).agg(stat.alias(name))
-    return _rejoin(df, s, keys, "left", null_keys_match)
+    return rejoin(df, df.groupBy(*keys).agg(stat.alias(name)), keys, "left", null_keys_match)
 
 
 def group_counts(df: DataFrame, keys, name: str = "n") -> DataFrame:
@@ -76,7 +75,7 @@ def keep_singletons(df: DataFrame, keys, null_keys_match: bool = True) -> DataFr
     """Rows whose key occurs exactly once (a null key is one group)."""
     keys = _as_list(keys)
     single = group_counts(df, keys, "__n").where(F.col("__n") == 1).drop("__n")
-    return _rejoin(df, single, keys, "left_semi", null_keys_match)
+    return rejoin(df, single, keys, "left_semi", null_keys_match)
 
 
 def drop_ambiguous(df: DataFrame, keys) -> DataFrame:
@@ -141,7 +140,7 @@ def shared_keys(df: DataFrame, key: str, other: str) -> DataFrame:
     partners; a null ``key`` forms its own group."""
     pairs = df.select(other, key).distinct()
     multi = group_counts(pairs, [key], "__n").where(F.col("__n") > 1).drop("__n")
-    return _rejoin(pairs, multi, [key], "left_semi", True)
+    return rejoin(pairs, multi, [key], "left_semi", True)
 
 
 def key_cardinality(df: DataFrame, keys) -> DataFrame:

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlens.operators.groups import rejoin
+
 
 def _as_list(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -112,28 +114,30 @@ def guarded_lead(
     return out.withColumnsRenamed(renames)
 
 
-def panel_lag(df: DataFrame, entity, period: str, cols: list[str],
-              tiebreak: list[Column] | None = None) -> DataFrame:
-    """Previous period's values (``{c}_m1``) on every row; null for the first
-    period.  Rows of a repeated period see a same-period row as previous."""
-    entity = _as_list(entity)
-    nb = period_neighbours(df, entity, period, cols, tiebreak)
-    same = F.col("__n") > 1
-    info = nb.select(*entity, period,
-                     F.when(same, F.col(period)).otherwise(F.col(f"{period}_m1")).alias(f"__{period}_m1"),
-                     *[F.when(~same, F.col(f"{c}_m1")).alias(f"__{c}_m1") for c in cols])
-    out = df.join(info, on=[*entity, period], how="left")
-    return out.withColumnsRenamed({f"__{c}_m1": f"{c}_m1" for c in [period, *cols]})
-
+def panel_neighbours(df: DataFrame, entity, period: str, cols: list[str],
+                     order: list[str] | None = None) -> DataFrame:
+    """Values of the row directly before and after each row of an entity,
+    whatever the gap between them: ``{c}_m1`` and ``{c}_p1`` for ``period``
+    and ``cols``, null at the entity's ends.
 
-def panel_lead(df: DataFrame, entity, period: str, cols: list[str],
-               tiebreak: list[Column] | None = None) -> DataFrame:
-    """Next period's values (``{c}_p1``) on every row; null for the last."""
+    Rows are ordered by ``period``, ``order`` and ``cols``, nulls first, so
+    rows of a repeated period are neighbours like any others.  Neighbours are
+    sought inside a period first, then among the first and last rows of the
+    periods, so no window holds all rows of an entity.  ``df`` is read twice.
+    """
     entity = _as_list(entity)
-    nb = period_neighbours(df, entity, period, cols, tiebreak)
-    same = F.col("__n") > 1
-    info = nb.select(*entity, period,
-                     F.when(same, F.col(period)).otherwise(F.col(f"{period}_p1")).alias(f"__{period}_p1"),
-                     *[F.when(~same, F.col(f"{c}_p1")).alias(f"__{c}_p1") for c in cols])
-    out = df.join(info, on=[*entity, period], how="left")
-    return out.withColumnsRenamed({f"__{c}_p1": f"{c}_p1" for c in [period, *cols]})
+    kept = list(dict.fromkeys([period, *cols]))
+    row = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order or [])], *[F.col(c) for c in kept])
+    values = F.struct(*[F.col(c) for c in kept])
+    ends = df.groupBy(*entity, period).agg(F.min(row).alias("__first"), F.max(row).alias("__last"))
+    periods = Window.partitionBy(*entity).orderBy(period)
+    ends = ends.select(*entity, period, F.lag("__last").over(periods).alias("__before"),
+                       F.lead("__first").over(periods).alias("__after"))
+    inside = Window.partitionBy(*entity, period).orderBy(row)
+    rows = df.withColumns({"__m1": F.lag(values).over(inside), "__p1": F.lead(values).over(inside)})
+    rows = rejoin(rows, ends, [*entity, period], "left", True)
+    near = {}
+    for side, far, suffix in (("__m1", "__before", "_m1"), ("__p1", "__after", "_p1")):
+        for c in kept:
+            near[c + suffix] = F.when(F.col(side).isNotNull(), F.col(f"{side}.{c}")).otherwise(F.col(f"{far}.{c}"))
+    return rows.withColumns(near).drop("__m1", "__p1", "__before", "__after")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from firmlens.functions.dates import stat_day_number
 from firmlens.functions.util import null_if_nan
+from firmlens.operators.columns import select_matching
 from firmlens.operators.joins import broadcast_if_small
 from firmlens.operators.stats import approx_quantiles, grouped_exact_quantiles, summary_moments
 from firmlens.sources.catalog import describe_table, save_clustered, save_table, write_clustered_files
@@ -156,6 +157,28 @@ def security_return_quartiles_exact(daily: DataFrame) -> DataFrame:
     return grouped_exact_quantiles(daily, "permno", "ret", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
 
 
+PROFILE_PATTERN, PROFILE_EXTRA = "^(bid|ask|ret)", ("ret", "prc", "vol")
+
+
+def column_profile(df: DataFrame, pattern: str = PROFILE_PATTERN, extra: tuple[str, ...] = PROFILE_EXTRA) -> DataFrame:
+    """Missing and distinct values, mean and range of the numeric columns in
+    whose name ``pattern`` is found (case ignored), then of ``extra`` ones.
+
+    NaN counts as missing.  Values are counted once for all columns, so the
+    table is read and shuffled once.
+    """
+    names = list(dict.fromkeys([*select_matching(df, pattern).columns, *extra]))
+    pairs = F.array(*[F.struct(F.lit(i).alias("position"), null_if_nan(F.col(c).cast("double")).alias("v")) for i, c in enumerate(names, 1)])
+    values = df.select(F.explode(pairs).alias("p")).groupBy("p.position", "p.v").agg(F.count("*").alias("k"))
+    figures = values.groupBy("position").agg(
+        F.sum(F.when(F.col("v").isNotNull(), F.col("k"))).alias("n"), F.sum(F.when(F.col("v").isNull(), F.col("k"))).alias("n_missing"),
+        F.count("v").alias("n_distinct"), F.sum(F.col("v") * F.col("k")).alias("total"), F.min("v").alias("min"), F.max("v").alias("max"))
+    chosen = df.sparkSession.createDataFrame(list(enumerate(names, 1)), "position int, column_name string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n", "n_missing", "n_distinct")]
+    return chosen.join(figures, "position", "left").select(
+        "position", "column_name", *counts, (F.col("total") / F.col("n")).alias("mean"), "min", "max")
+
+
 # -- jobs over a source folder ------------------------------------------------------
 
 def security_date_slice_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,3 +238,8 @@ def firm_year_panel_with_returns_job(spark: SparkSession, base_dir: str) -> Data
 
 def security_return_quartiles_exact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return security_return_quartiles_exact(read_source(spark, base_dir, "daily_returns"))
+
+
+def daily_column_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of the daily file's bid, ask, return, price and volume columns."""
+    return column_profile(read_source(spark, base_dir, "daily_returns"))

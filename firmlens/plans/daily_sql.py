@@ -57,3 +57,9 @@ FROM panel p JOIN m ON p.permno = m.permno AND p.datadate = m.datadate"""
 SECURITY_RETURN_QUARTILES_EXACT_SQL = f"""SELECT permno, count(r) AS n, quantile_cont(r, 0.25) AS q1,
        quantile_cont(r, 0.5) AS median, quantile_cont(r, 0.75) AS q3
 FROM (SELECT permno, {_RET} AS r FROM daily_returns) WHERE r IS NOT NULL GROUP BY permno"""
+
+DAILY_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {i} AS position, '{c}' AS column_name, count(v) AS n, count(*) - count(v) AS n_missing,
+       count(DISTINCT v) AS n_distinct, avg(v) AS mean, min(v) AS min, max(v) AS max
+FROM (SELECT CASE WHEN NOT isnan({c}) THEN {c} END AS v FROM daily_returns)"""
+    for i, c in enumerate(["bidlo", "askhi", "ret", "bid", "ask", "retx", "prc", "vol"], 1))

@@ -8,13 +8,13 @@ window (the twelve month-starts ending at the period-end month).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.functions.dates import month_start
 from firmlens.functions.keys import digit_key, zero_pad
 from firmlens.operators.joins import overlap_join
-from firmlens.sources.catalog import report, save_table
+from firmlens.sources.catalog import report, save_table, stage_table
 from firmlens.sources.tables import read_source
 
 ENFORCEMENT_TABLE = "enforcement_firm_years"
@@ -125,3 +125,85 @@ def event_counts_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     enf = enforcement_firm_years(read_source(spark, base_dir, "enforcement_releases"), fa)
     res = restatement_firm_years(fa, restatement_classes(read_source(spark, base_dir, "restatement_events")))
     return event_counts(panel, enf, res)
+
+
+# -- firms behind releases, risk of restatement ------------------------------------
+
+def _plain_name(name: str) -> Column:
+    """Company name in lower case, its white space as single blanks; null if empty."""
+    plain = F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
+    return F.when(plain != "", plain)
+
+
+def enforcement_release_firms(releases: DataFrame, firm_annual: DataFrame) -> DataFrame:
+    """The firm that each enforcement release means: by regulator id, or by
+    company name if no firm has the id.
+
+    ``gvkey`` is null unless there is exactly one candidate.  Firms are
+    reduced to one row per id and per name before they meet the releases.
+    """
+    found = [F.count_distinct("gvkey").alias("n"), F.min("gvkey").alias("g")]
+    by_id = firm_annual.where("cik IS NOT NULL").groupBy(F.col("cik").alias("id")).agg(F.struct(*found).alias("by_id"))
+    named = firm_annual.select("gvkey", _plain_name("conm").alias("name")).distinct()
+    by_name = named.where("name IS NOT NULL").groupBy("name").agg(F.struct(*found).alias("by_name"))
+    rows = releases.select("p_aaer", "cik", "coname", "yeara").distinct()
+    rows = rows.withColumns({"id": zero_pad("cik", 10), "name": _plain_name("coname")})
+    rows = rows.join(by_id, "id", "left").join(by_name, "name", "left")
+    firm = F.coalesce("by_id", "by_name")
+    return rows.select("p_aaer", "cik", "coname", "yeara",
+                       F.when(F.col("by_id").isNotNull(), "id").when(F.col("by_name").isNotNull(), "name").alias("matched_by"),
+                       F.coalesce(firm["n"], F.lit(0).cast("bigint")).alias("n_candidates"),
+                       F.when(firm["n"] == 1, firm["g"]).alias("gvkey"))
+
+
+def enforcement_release_firms_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enforcement_release_firms(read_source(spark, base_dir, "enforcement_releases"),
+                                     read_source(spark, base_dir, "firm_annual"))
+
+
+RISK_PREDICTORS = ["cfo", "accruals", "rd"]
+
+
+def restatement_risk_scores(panel: DataFrame, restated: DataFrame, first_year: int = 1999,
+                            last_fit_year: int = 2011, holdout_year: int = 2012) -> DataFrame:
+    """Chance that a firm-year is restated, by a logistic regression on cash
+    flow, accruals and R&D over assets, fitted up to ``last_fit_year``.
+
+    Null where the fitted years hold no rows or one class only.  How well the
+    scores order the holdout year is reported as the area under the ROC curve.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import VectorAssembler
+
+    flagged = restated.select("gvkey", "datadate", F.lit(1).alias("restated")).distinct()
+    rows = panel.where(F.col("fyear").between(first_year, holdout_year) & F.col("oancf").isNotNull()).select(
+        "gvkey", "permno", "datadate", "fyear", F.when(F.col("fyear") <= last_fit_year, "in").otherwise("out").alias("sample"),
+        (F.col("oancf") / F.col("at")).alias("cfo"), ((F.col("ib") - F.col("oancf")) / F.col("at")).alias("accruals"),
+        F.coalesce(F.col("xrd") / F.col("at"), F.lit(0.0)).alias("rd"))
+    rows = rows.join(flagged, ["gvkey", "datadate"], "left").withColumn("restated", F.coalesce("restated", F.lit(0)))
+    rows = stage_table(rows, "restatement-risk")
+    classes = {r["sample"]: r["n"] for r in rows.groupBy("sample").agg(F.count_distinct("restated").alias("n")).collect()}
+    chance = F.lit(None).cast("double")
+    if classes.get("in") == 2:
+        sample = VectorAssembler(inputCols=RISK_PREDICTORS, outputCol="features").transform(rows.where("sample = 'in'"))
+        fitted = LogisticRegression(labelCol="restated", regParam=0.0, tol=1e-13, maxIter=1000).fit(sample.select("features", "restated"))
+        score = F.lit(float(fitted.intercept))
+        for name, weight in zip(RISK_PREDICTORS, fitted.coefficients):
+            score = score + F.col(name) * float(weight)
+        chance = 1 / (1 + F.exp(-score))
+    scored = rows.select("gvkey", "permno", "datadate", "fyear", "sample", "restated", chance.alias("probability"))
+    auc = None  # undefined for one class
+    if classes.get("in") == 2 and classes.get("out") == 2:
+        measure = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="restated")
+        auc = measure.evaluate(scored.where("sample = 'out'"))
+    report("restatement risk, holdout year", auc=auc)
+    return scored
+
+
+def restatement_risk_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from firmlens.plans.fundamentals import fundamentals_panel_frame
+
+    restated = restatement_firm_years(read_source(spark, base_dir, "firm_annual"),
+                                      restatement_classes(read_source(spark, base_dir, "restatement_events")))
+    return restatement_risk_scores(fundamentals_panel_frame(spark, base_dir), restated)

@@ -78,3 +78,22 @@ FROM panel p
 LEFT JOIN e ON p.gvkey = e.gvkey AND p.datadate = e.datadate
 LEFT JOIN r ON p.gvkey = r.gvkey AND p.datadate = r.datadate
 GROUP BY p.fyear"""
+
+ENFORCEMENT_RELEASE_FIRMS_SQL = r"""WITH firms AS (
+  SELECT DISTINCT gvkey, cik, nullif(trim(regexp_replace(lower(conm), '\s+', ' ', 'g')), '') AS name FROM firm_annual
+),
+releases AS (
+  SELECT DISTINCT p_aaer, cik, coname, yeara, lpad(CAST(cik AS VARCHAR), 10, '0') AS id,
+         nullif(trim(regexp_replace(lower(coname), '\s+', ' ', 'g')), '') AS name
+  FROM enforcement_releases
+),
+candidates AS (
+  SELECT r.p_aaer, r.cik, r.coname, r.yeara,
+         (SELECT list(DISTINCT f.gvkey) FROM firms f WHERE f.cik = r.id) AS by_id,
+         (SELECT list(DISTINCT f.gvkey) FROM firms f WHERE f.name = r.name) AS by_name
+  FROM releases r
+)
+SELECT p_aaer, cik, coname, yeara, CASE WHEN len(by_id) > 0 THEN 'id' WHEN len(by_name) > 0 THEN 'name' END AS matched_by,
+       coalesce(len(coalesce(by_id, by_name)), 0) AS n_candidates,
+       CASE WHEN len(coalesce(by_id, by_name)) = 1 THEN coalesce(by_id, by_name)[1] END AS gvkey
+FROM candidates"""

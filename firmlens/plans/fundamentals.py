@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.industry import industry12
 from firmlens.functions.util import null_if_nan
 from firmlens.operators.groups import (
+    attach_group_stat,
     drop_ambiguous,
     duplicate_keys,
     first_per_key,
@@ -27,6 +28,7 @@ from firmlens.operators.groups import (
     last_per_key,
 )
 from firmlens.operators.joins import range_lookup_join, validity_join
+from firmlens.operators.panel import panel_neighbours
 from firmlens.sources.catalog import report, save_table, stage_table
 from firmlens.sources.tables import read_source
 
@@ -374,9 +376,8 @@ def fundamentals_panel_enriched(raw: DataFrame, firm_annual: DataFrame, links: D
     rec = _enrichment_records(firm_annual).where(F.col("curcd") == "USD").select(
         "gvkey", "datadate", "fyear", "prcc_f", "adjex_f", "csho", F.rtrim("conm").alias("conm"), "sich")
     enriched = first.join(rec, ["gvkey", "datadate", "fyear"], "inner")
-    one = first_per_key(enriched, ["permno", "datadate"], order=[F.col("gvkey")])
-    sic = enriched.groupBy("gvkey").agg(F.max("sich").alias("sic"))
-    out = one.drop("sich").join(sic, "gvkey", "left")
+    coded = attach_group_stat(enriched, "gvkey", F.max("sich"), "sic").drop("sich")
+    out = first_per_key(coded, ["permno", "datadate"], order=[F.col("gvkey")])
     return out.select("gvkey", "permno", "fyear", "datadate", "at", "sale", "ib", "prcc_f", "adjex_f",
                       "csho", "conm", "sic", industry12("sic").alias("ffic12"))
 
@@ -385,3 +386,69 @@ def fundamentals_panel_enriched_job(spark: SparkSession, base_dir: str) -> DataF
     return fundamentals_panel_enriched(read_source(spark, base_dir, "firm_annual_raw"),
                                        read_source(spark, base_dir, "firm_annual"),
                                        read_source(spark, base_dir, "permno_links"))
+
+
+# -- neighbours, comparison of the two panels, continuous links -------------------
+
+def firm_year_neighbours(panel: DataFrame) -> DataFrame:
+    """Each panel row with income and assets of the firm's previous and next
+    row, and whether these are of the adjacent fiscal years."""
+    out = panel_neighbours(panel.select("gvkey", "permno", "datadate", "fyear", "ib", "at"), "gvkey", "fyear",
+                           ["ib", "at"], order=["datadate", "permno"])
+    return out.select("gvkey", "permno", "datadate", "fyear", "ib", "at",
+                      *[f"{c}{side}" for side in ("_m1", "_p1") for c in ("fyear", "ib", "at")],
+                      (F.col("fyear") == F.col("fyear_m1") + 1).alias("check_m1"),
+                      (F.col("fyear") == F.col("fyear_p1") - 1).alias("check_p1"))
+
+
+def firm_year_neighbours_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return firm_year_neighbours(fundamentals_panel_frame(spark, base_dir, staged=True))
+
+
+def reconcile_panels(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Every security-year of two panels: in which it is (``only_a``,
+    ``only_b``), and if in both, whether firm and period end agree (``same``)
+    or not (``differs``).  (permno, fyear) is unique in each; rows without a
+    security are left out."""
+    sides = [p.where(F.col("permno").isNotNull()).select(
+        "permno", "fyear", F.col("gvkey").alias(f"gvkey_{s}"), F.col("datadate").alias(f"datadate_{s}"),
+        F.lit(True).alias(f"in_{s}")) for p, s in ((a, "a"), (b, "b"))]
+    same = F.col("gvkey_a").eqNullSafe(F.col("gvkey_b")) & F.col("datadate_a").eqNullSafe(F.col("datadate_b"))
+    status = (F.when(F.col("in_b").isNull(), "only_a").when(F.col("in_a").isNull(), "only_b")
+              .when(same, "same").otherwise("differs"))
+    return sides[0].join(sides[1], ["permno", "fyear"], "full").select(
+        "permno", "fyear", status.alias("status"), "gvkey_a", "datadate_a", "gvkey_b", "datadate_b")
+
+
+def fundamentals_panel_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fundamentals panel against the one of first rows per security-year."""
+    return reconcile_panels(fundamentals_panel_frame(spark, base_dir),
+                            enriched_first_per_security_year_job(spark, base_dir))
+
+
+def merged_link_periods(links: DataFrame) -> DataFrame:
+    """Continuous periods in which a firm is linked to a security, from its
+    used primary links; null bounds are open.
+
+    Links that begin on the same day are reduced to the longest first, so a
+    window holds at most one row per calendar day of a pair.
+    """
+    earliest, latest = -(10**8), 10**8  # days that stand for open bounds
+    rows = links.where((F.col("usedflag") == 1) & F.col("linkprim").isin(PRIMARY_LINKS) & F.col("lpermno").isNotNull())
+    rows = rows.select("gvkey", F.col("lpermno").alias("permno"),
+                       F.coalesce(F.unix_date("linkdt"), F.lit(earliest)).alias("first"),
+                       F.coalesce(F.unix_date("linkenddt"), F.lit(latest)).alias("last")).where("first <= last")
+    rows = rows.groupBy("gvkey", "permno", "first").agg(F.max("last").alias("last"), F.count("*").alias("n"))
+    pair = Window.partitionBy("gvkey", "permno").orderBy("first")
+    reached = F.max("last").over(pair.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("first") <= reached + 1, 0).otherwise(1)
+    rows = rows.withColumn("begins", begins).withColumn("period", F.sum("begins").over(pair))
+    found = rows.groupBy("gvkey", "permno", "period").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n_links"))
+    return found.select("gvkey", "permno",
+                        F.when(F.col("first") != earliest, F.date_from_unix_date("first")).alias("first_day"),
+                        F.when(F.col("last") != latest, F.date_from_unix_date("last")).alias("last_day"), "n_links")
+
+
+def merged_link_periods_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merged_link_periods(read_source(spark, base_dir, "permno_links"))

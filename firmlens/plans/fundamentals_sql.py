@@ -154,3 +154,41 @@ sic AS (
   GROUP BY f.gvkey
 )
 SELECT gvkey, sic, {industry12_case('sic')} AS ffic12 FROM sic"""
+
+FIRM_YEAR_NEIGHBOURS_SQL = f"""WITH {PANEL_CTES}
+SELECT *, fyear = fyear_m1 + 1 AS check_m1, fyear = fyear_p1 - 1 AS check_p1
+FROM (SELECT gvkey, permno, datadate, fyear, ib, "at",
+             lag(fyear) OVER w AS fyear_m1, lag(ib) OVER w AS ib_m1, lag("at") OVER w AS at_m1,
+             lead(fyear) OVER w AS fyear_p1, lead(ib) OVER w AS ib_p1, lead("at") OVER w AS at_p1
+      FROM panel WINDOW w AS (PARTITION BY gvkey ORDER BY fyear, datadate, permno NULLS FIRST, ib, "at"))"""
+
+FUNDAMENTALS_PANEL_RECONCILIATION_SQL = f"""WITH a AS (
+  SELECT permno, fyear, gvkey, datadate FROM (WITH {PANEL_CTES} SELECT * FROM panel) WHERE permno IS NOT NULL
+),
+b AS (
+  SELECT permno, fyear, gvkey, datadate FROM ({ENRICHED_FIRST_PER_SECURITY_YEAR_SQL}) WHERE permno IS NOT NULL
+)
+SELECT coalesce(a.permno, b.permno) AS permno, coalesce(a.fyear, b.fyear) AS fyear,
+       CASE WHEN b.permno IS NULL THEN 'only_a' WHEN a.permno IS NULL THEN 'only_b'
+            WHEN a.gvkey = b.gvkey AND a.datadate = b.datadate THEN 'same' ELSE 'differs' END AS status,
+       a.gvkey AS gvkey_a, a.datadate AS datadate_a, b.gvkey AS gvkey_b, b.datadate AS datadate_b
+FROM a FULL JOIN b ON a.permno = b.permno AND a.fyear = b.fyear"""
+
+# A period begins at a link whose eve no other link of the pair covers.
+MERGED_LINK_PERIODS_SQL = """WITH k AS (
+  SELECT gvkey, lpermno AS permno, coalesce(linkdt, DATE '0001-01-01') AS a, coalesce(linkenddt, DATE '9999-12-30') AS b
+  FROM permno_links WHERE usedflag = 1 AND linkprim IN ('P', 'C') AND lpermno IS NOT NULL
+),
+kept AS (SELECT * FROM k WHERE a <= b),
+begun AS (
+  SELECT DISTINCT gvkey, permno, a AS first_day FROM kept x WHERE NOT EXISTS (
+    SELECT 1 FROM kept y WHERE y.gvkey = x.gvkey AND y.permno = x.permno AND y.a < x.a AND y.b >= x.a - 1)
+),
+placed AS (
+  SELECT x.gvkey, x.permno, max(s.first_day) AS first_day, x.b
+  FROM (SELECT *, row_number() OVER () AS i FROM kept) x
+  JOIN begun s ON s.gvkey = x.gvkey AND s.permno = x.permno AND s.first_day <= x.a GROUP BY x.i, x.gvkey, x.permno, x.b
+)
+SELECT gvkey, permno, nullif(first_day, DATE '0001-01-01') AS first_day, nullif(max(b), DATE '9999-12-30') AS last_day,
+       count(*) AS n_links
+FROM placed GROUP BY gvkey, permno, placed.first_day"""

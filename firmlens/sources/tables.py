@@ -21,6 +21,7 @@ SOURCE_TABLES = (
     "ticker_scores",
     "eps_surprises",
     "share_counts",
+    "analyst_estimates",
     "enforcement_releases",
     "restatement_events",
     "daily_returns",
@@ -51,6 +52,8 @@ SCHEMAS = {
         "ticker string, measure string, fiscalp string, pyear int, pmon int, usfirm int, "
         "anndats date, actual double, surpmean double, surpstdev double, suescore double"),
     "share_counts": "ticker string, prdays date, shout double, statpers date",
+    "analyst_estimates": (
+        "ticker string, analyst_id bigint, measure string, fiscalp string, fpedats date, estdats date, value double"),
     "enforcement_releases": "p_aaer bigint, cik bigint, yeara int, coname string, understatement int",
     "restatement_events": (
         "res_notif_key bigint, company_fkey string, res_begin_date date, res_end_date date, "

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from firmlens.plans import daily, daily_sql, events, events_sql, forecasts, forecasts_sql
+from firmlens.plans import disagreement, disagreement_sql, returns, returns_sql
 from firmlens.plans import fundamentals, fundamentals_sql, study, study_sql
 from tests.compare import compare, duckdb_over
 from tests.conftest import source_dirs
@@ -65,6 +66,16 @@ CASES = [
      daily_sql.FIRM_YEAR_PANEL_WITH_RETURNS_SQL),
     ("security_return_quartiles_exact", daily.security_return_quartiles_exact_job,
      daily_sql.SECURITY_RETURN_QUARTILES_EXACT_SQL),
+    ("daily_column_profile", daily.daily_column_profile_job, daily_sql.DAILY_COLUMN_PROFILE_SQL),
+    ("accrual_portfolio_returns", returns.accrual_portfolio_returns_job, returns_sql.ACCRUAL_PORTFOLIO_RETURNS_SQL),
+    ("announcement_return_study", returns.announcement_return_study_job, returns_sql.ANNOUNCEMENT_RETURN_STUDY_SQL),
+    ("analyst_disagreement_panel", disagreement.disagreement_panel_job, disagreement_sql.ANALYST_DISAGREEMENT_PANEL_SQL),
+    ("analyst_disagreement_study", disagreement.disagreement_study_job, disagreement_sql.ANALYST_DISAGREEMENT_STUDY_SQL),
+    ("enforcement_release_firms", events.enforcement_release_firms_job, events_sql.ENFORCEMENT_RELEASE_FIRMS_SQL),
+    ("firm_year_neighbours", fundamentals.firm_year_neighbours_job, fundamentals_sql.FIRM_YEAR_NEIGHBOURS_SQL),
+    ("fundamentals_panel_reconciliation", fundamentals.fundamentals_panel_reconciliation_job,
+     fundamentals_sql.FUNDAMENTALS_PANEL_RECONCILIATION_SQL),
+    ("merged_link_periods", fundamentals.merged_link_periods_job, fundamentals_sql.MERGED_LINK_PERIODS_SQL),
 ]
 
 
