@@ -91,3 +91,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """Full path of a file or folder; for a file also its size and time of
+    change, so a rewritten file has another version."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    full = status.getPath().toString()
+    return full if status.isDirectory() else f"{full} {status.getLen()} {status.getModificationTime()}"

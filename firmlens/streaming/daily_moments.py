@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.functions.util import null_if_nan
-from firmlens.session import is_directory, scratch_path
+from firmlens.session import file_version, is_directory, scratch_path
 from firmlens.sources.tables import SCHEMAS, table_path
 
 MOMENT_COLUMNS = ["permno", "n_rows", "n", "mean_ret", "sd_ret", "min_ret", "max_ret", "first_date", "last_date"]
@@ -72,11 +72,13 @@ def daily_moments_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A table stored as a folder of files streams file by file; a table
     stored as one file is picked out of its folder by name.  State and result
-    live under the session's shared scratch folder, keyed by the source path,
-    so repeated runs on the same source resume rather than recount.
+    live under the session's shared scratch folder, keyed by the source, so
+    repeated runs on the same source resume rather than recount.  A table of
+    one file is counted anew when the file has been rewritten; files of a
+    folder must not change once they have arrived.
     """
     source = table_path(base_dir, "daily_returns")
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    key = hashlib.sha1(file_version(spark, source).encode()).hexdigest()[:12]
     root = scratch_path(spark, f"daily_moments-{key}")
     if is_directory(spark, source):
         folder, pattern = source, None

@@ -6,13 +6,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from firmlens.plans.daily import security_return_moments
 from firmlens.plans.fundamentals import fundamentals_panel_frame
 from firmlens.sources.tables import read_source
-from firmlens.streaming.daily_moments import run_daily_moments
+from firmlens.streaming.daily_moments import daily_moments_stream_job, run_daily_moments
 from firmlens.streaming.incremental_panel import IncrementalPanel
 
 
@@ -102,3 +103,12 @@ def test_interrupted_replacement_leaves_no_stale_year(spark, sf0001, monkeypatch
     assert again.apply_batch("a", fewer)
     from firmlens.plans.fundamentals import fundamentals_stages
     assert same_rows(again.panel(), fundamentals_stages(fewer, *args).panel)
+
+
+def test_rewritten_daily_file_is_counted_anew(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="rewritten-")
+    path = os.path.join(folder, "daily_returns.parquet")
+    table = pq.read_table(os.path.join(sf0001, "daily_returns.parquet"))
+    for rows in (table.slice(0, 500), table.slice(0, 900)):
+        pq.write_table(rows, path)
+        assert daily_moments_stream_job(spark, folder).agg(F.sum("n_rows")).first()[0] == len(rows)
