@@ -83,8 +83,10 @@ def license_notices_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def url_verdicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Host, path and verdict of every page's URL."""
-    return url_filter.filter_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+    """Host, path and verdict of every page's URL; where no rule fits, URLs
+    are judged by what the texts of pages with similar URLs are like."""
+    pages = read_table(spark, source_dir, "pages")
+    return url_filter.filter_urls(pages, URL_RULES, url_filter.page_verdicts(pages))
 
 
 def toxicity_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlens.llm.quality_outliers import with_statistics
 from firmlens.llm.storage import staged
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -85,11 +86,27 @@ def suffix(host: Column) -> Column:
     return F.substring_index(host, ".", -1)
 
 
+def page_verdicts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """Label each URL by the text of its page: url and verdict.
+
+    Blocked are pages with fewer than 10 words, with over a fifth of their
+    words in repeated five-word windows, or with more than one symbol to ten
+    words.  Markup, scripts, styles, comments and navigation don't count.
+    Pages without html have no label.
+    """
+    hidden = r"(?is)<!--.*?-->|<(script|style|nav|footer|head)\b.*?</\1\s*>|<[^>]*>"
+    text = F.regexp_replace(F.regexp_replace(F.col(f"`{html}`"), hidden, " "), "&(amp|lt|gt);", "&")
+    rows = pages.where(F.col(f"`{html}`").isNotNull()).select(F.col(f"`{url}`").alias("url"), text.alias("text"))
+    poor = (F.col("n_words") < 10) | (5 * F.col("n_repeat_words") > F.col("n_words")) | (10 * F.col("n_symbols") > F.col("n_words"))
+    return with_statistics(rows).select("url", F.when(poor, "block").otherwise("allow").alias("verdict"))
+
+
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: DataFrame | None = None, page_id: str = "page_id", url: str = "url", max_labelled: int = 20_000, trees: int = 15) -> DataFrame:
     """Judge every URL by the longest rule that fits, else by boosted trees.
 
     ``labelled`` has columns url and verdict (allow or block); without it, the
-    trees learn from the URLs that the rules decide.  They are fitted on at
+    trees learn from the URLs that the rules decide, and so repeat the rules
+    where these judge whole suffixes.  They are fitted on at
     most ``max_labelled`` of them, those with the smallest hash.  With labels
     of one kind only, that verdict holds for all; with none, URLs are allowed.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe_tables, gru, language_id, license_scan, quality_outliers, sequence_packing
+from firmlens.llm import bpe_tables, gru, jobs, language_id, license_scan, quality_outliers, sequence_packing
 from firmlens.llm import simhash_dedup, simple8b, token_files, topk_search, toxicity, url_filter
 from firmlens.llm.storage import new_folder
 from firmlens.llm.tokenization import TOKENIZER_FILE, tokenizer_path
@@ -156,6 +156,16 @@ def test_url_rules_and_learned_verdicts(spark):
     assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "allow"}
 
 
+def test_urls_are_judged_by_their_pages_not_their_suffix(spark, tmp_path):
+    # Made-up pages: long numbers in a URL go with junk text, under either suffix.
+    prose, junk = " ".join(f"word{i}" for i in range(40)), "<script>var a = 1</script>" + "win $$$ now " * 20
+    pages = [(i, f"http://s{i}.example.{'com' if i % 4 < 2 else 'org'}/it/" + ("1234567890" * 3 if i % 2 else "page"), f"<p>{junk if i % 2 else prose}</p>") for i in range(160)]
+    pages += [(1000 + i, f"http://s{i}.example.{'com/de' if i % 2 else 'org/fr'}/page", f"<p>{prose}</p>") for i in range(20)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = jobs.url_verdicts_job(spark, str(tmp_path)).where("rule IS NULL").collect()
+    assert len(got) == 160 and all(r["verdict"] == ("block" if r["page_id"] % 2 else "allow") for r in got)
+
+
 def test_network_gradients():
     network = gru.AttentionGru(size=4, hidden=3, seed=2)
     network.p = {k: 3 * v.astype(np.float64) for k, v in network.p.items()}
