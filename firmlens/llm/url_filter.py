@@ -107,7 +107,8 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: D
     ``labelled`` has columns url and verdict (allow or block); without it, the
     trees learn from the URLs that the rules decide, and so repeat the rules
     where these judge whole suffixes.  They are fitted on at
-    most ``max_labelled`` of them, those with the smallest hash.  With labels
+    most ``max_labelled`` of them, those with the smallest hash; how often a
+    suffix is blocked is counted over all.  With labels
     of one kind only, that verdict holds for all; with none, URLs are allowed.
 
     Returns page_id, host, path, rule, verdict, and ``block_score``, the
@@ -116,12 +117,13 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: D
     rows = pages.select(F.col(f"`{page_id}`").alias("page_id"), F.col(f"`{url}`").alias("url"))
     rows = with_rule(with_host_and_path(rows), rules)
     known = rows.select("url", F.col("rule_verdict").alias("verdict")) if labelled is None else labelled.select("url", "verdict")
-    known = known.where("url IS NOT NULL AND verdict IN ('allow', 'block')").distinct().orderBy(F.xxhash64("url"), "url", "verdict").limit(max_labelled)
+    known = known.where("url IS NOT NULL AND verdict IN ('allow', 'block')").distinct()
     known = staged(with_host_and_path(known).withColumn("label", (F.col("verdict") == "block").cast("double")), "labelled-urls")
     suffixes = known.groupBy(suffix(F.col("host")).alias("s_name")).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("s_rate"), F.log1p(F.count("*")).alias("s_count"))
     kinds = [r["verdict"] for r in known.select("verdict").distinct().collect()]
     if len(kinds) == 2:
-        sample = staged_features(known, suffixes)
+        sample = staged(known.orderBy(F.xxhash64("url"), "url", "verdict").limit(max_labelled), "sampled-urls")
+        sample = staged_features(sample, suffixes)
         model = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=1, featuresCol="features", labelCol="label").fit(sample)
         judged = model.transform(with_features(rows, suffixes))
         judged = judged.withColumn("block_score", F.when(F.col("rule").isNull(), vector_to_array("probability")[1]))

@@ -166,6 +166,13 @@ def test_urls_are_judged_by_their_pages_not_their_suffix(spark, tmp_path):
     assert len(got) == 160 and all(r["verdict"] == ("block" if r["page_id"] % 2 else "allow") for r in got)
 
 
+def test_suffixes_count_beyond_the_fitted_sample(spark):
+    labelled = [(f"http://a.t{i}/{j}", "block" if i % 2 else "allow") for i in range(100, 300) for j in range(5)]
+    new = spark.createDataFrame([(i, f"http://a.t{i}/9") for i in range(100, 300)], "page_id long, url string")
+    found = url_filter.filter_urls(new, [], spark.createDataFrame(labelled, "url string, verdict string"), max_labelled=100, trees=3)
+    assert all(r["verdict"] == ("block" if r["page_id"] % 2 else "allow") for r in found.collect())
+
+
 def test_network_gradients():
     network = gru.AttentionGru(size=4, hidden=3, seed=2)
     network.p = {k: 3 * v.astype(np.float64) for k, v in network.p.items()}
