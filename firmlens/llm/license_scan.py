@@ -1,7 +1,10 @@
 """Find licence texts inside documents.
 
-Documents are cut into lines, paragraphs and the whole; a passage is compared
-with a licence template by the Dice coefficient of their sets of word bigrams.
+Short notices ("under the MIT License") are found by the names of licences,
+wherever they stand.  For longer texts, documents are cut into lines,
+paragraphs, the whole, and windows of a template's length around its rarest
+bigrams; a passage is compared with a licence template by the Dice coefficient
+of their sets of word bigrams.
 A passage whose number of words rules out the threshold is never compared, and
 a document is only cut up if it has one of the bigrams that any passage above
 the threshold must share with its template.
@@ -24,11 +27,73 @@ LICENSE_TEXTS = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "GPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-2.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+    "LGPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "LGPL-2.1 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version.",
+    "AGPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "ISC terms": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Unlicense terms": "This is free and unencumbered software released into the public domain.",
     "MIT": "Released under the MIT License.",
     "MIT terms": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
 }
 
+# Words too common to tell a licence from other texts.
+COMMON = set("a above all and any are as at be by can copy following for free in is it may modify not of or or that the this to under use with without you".split())
+
+
+def _license_names() -> dict[str, str]:
+    """Patterns of licence names in normalised text, the more exact ones first."""
+    v = lambda n: rf" ?(?:version |v ?)?{n}"
+    gnu = {"AGPL": ("affero general", "agpl"), "LGPL": ("(?:lesser|library) general", "lgpl"), "GPL": ("general", "gpl")}
+    found = {}
+    for name, (words, short) in gnu.items():
+        full = rf"(?:gnu )?(?:{words} public licen[sc]e(?: {short})?|{short})"
+        for n in ("3.0", "2.1", "2.0", "1.0"):
+            number = n.removesuffix(".0") + ("(?: 0)?" if n.endswith(".0") else "")
+            number = number.replace(".", " ")
+            found[f"{name}-{n}"] = rf"(?:{full}{v(number)}|version {number} (?:or later )?of the {full})"
+        found[name] = full
+    parts = {"NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": "(?:nd|no ?deriv(?:ative|ative work)?s?)"}
+    for kind in ("NC-SA", "NC-ND", "NC", "SA", "ND", ""):
+        words = " ".join(["(?:cc|creative ?commons(?: org licenses)?) (?:by|attribution)", *[parts[k] for k in kind.split("-") if k]])
+        for n in ("4.0", "3.0", "2.5", "2.0", "1.0", ""):
+            found["-".join(x for x in ("CC-BY", kind, n) if x)] = words + (rf"(?: international| unported)?(?: licen[sc]e)?{v(n.replace('.', ' '))}" if n else "")
+    return found | {
+        "CC0-1.0": "(?:cc0|creative ?commons (?:zero|cc0))(?: 1 0)?",
+        "Apache-2.0": rf"apache(?: software)?(?: licen[sc]e)?{v('2(?: 0)?')}",
+        "MPL-2.0": rf"(?:mozilla public licen[sc]e(?: mpl)?|mpl){v('2(?: 0)?')}",
+        "MPL-1.1": rf"(?:mozilla public licen[sc]e(?: mpl)?|mpl){v('1 1')}",
+        "EPL-2.0": rf"(?:eclipse public licen[sc]e(?: epl)?|epl){v('2(?: 0)?')}",
+        "EPL-1.0": rf"(?:eclipse public licen[sc]e(?: epl)?|epl){v('1(?: 0)?')}",
+        "BSD-3-Clause": "(?:(?:3|three) clause bsd|bsd (?:3|three) clause|(?:new|modified|revised) bsd licen[sc]e)",
+        "BSD-2-Clause": "(?:(?:2|two) clause bsd|bsd (?:2|two) clause|(?:simplified|freebsd) (?:bsd )?licen[sc]e)",
+        "BSD": "bsd(?: style)? licen[sc]e",
+        "MIT": "(?:mit|expat|mit expat|mit x11)(?: style)? licen[sc]e",
+        "ISC": "isc licen[sc]e",
+        "Zlib": "zlib(?: libpng)? licen[sc]e",
+        "BSL-1.0": "boost software licen[sc]e",
+        "Artistic-2.0": rf"artistic licen[sc]e{v('2(?: 0)?')}",
+        "Unlicense": "unlicense",
+    }
+
+
+# Names follow one of these words; "mit" and "isc" alone only a licence identifier.
+NAMES = _license_names()
+LEAD = r"(?:(?:under|subject to) (?:(?:the|an?) )?(?:terms (?:and conditions )?of (?:the |an? )?)?|licen[sc]e (?:identifier )?|https? (?:www )?)"
+IDENTIFIER = r"(?:spdx license identifier|opensource org licenses?) (?:mit|isc)"
+NOTICE = rf"(?<![\p{{L}}\p{{N}}])(?:{LEAD}(?:{'|'.join(NAMES.values())})|{IDENTIFIER})(?![\p{{L}}\p{{N}}])".replace(" ", r"\s")
+
+
+def _named(notice: Column) -> Column:
+    """The licence that a short notice names."""
+    known = [F.when(notice.rlike(rf"^{LEAD}(?:{p})$"), name) for name, p in NAMES.items()]
+    return F.coalesce(*known, F.upper(F.substring_index(notice, " ", -1)))
+
 
 def _plain(text: Column) -> Column:
     """Lower case, with a space for every run of other characters than
@@ -53,36 +118,63 @@ def _bigrams(passage: Column) -> Column:
     return let(F.split(passage, " "), lambda w: F.array_distinct(_pairs(w, lambda a, b: F.concat_ws(" ", a, b))))
 
 
+def _windows(plain: Column, places: Column) -> Column:
+    """Windows of words around telling bigrams; ``places`` holds the hash of
+    each, its place in a template and the template's number of words."""
+
+    def around(words: Column) -> Column:
+        hashed = _pairs(words, lambda a, b: F.xxhash64(a, b))
+        met = F.filter(F.transform(hashed, lambda h, i: F.struct(h.alias("h"), i.alias("i"))), lambda x: F.array_contains(places["h"], x["h"]))
+        cut = lambda x, p: F.array_join(F.slice(words, F.greatest(x["i"] - p["at"] + 1, F.lit(1)), p["size"]), " ")
+        return F.flatten(F.transform(met, lambda x: F.transform(F.filter(places, lambda p: p["h"] == x["h"]), lambda p: cut(x, p))))
+
+    return let(F.split(F.trim(plain), "[ \n]+"), around)
+
+
 def license_notices(docs: DataFrame, templates: dict[str, str] = LICENSE_TEXTS, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Licences that documents hold: doc_id, license, ``dice`` of the passage
     most like its template, and that ``passage``, normalised.
 
     One row for each document row and licence with a coefficient of at least
-    ``threshold``; of equally good passages the first in alphabetical order is
-    named.  Null and empty texts hold none.  ``templates`` maps names to texts
+    ``threshold``; a passage counts for the template most like it, and of
+    equally good passages the first in alphabetical order is named.  A short
+    notice is its own template, with a coefficient of 1.  Null and empty texts hold none.  ``templates`` maps names to texts
     of at least two words.
     """
     spark = docs.sparkSession
     low, high = threshold / (2 - threshold), (2 - threshold) / threshold
     known = spark.createDataFrame(list(templates.items()), "license string, template string")
-    known = known.select("license", _bigrams(F.trim(F.regexp_replace(_plain(F.col("template")), "\n+", " "))).alias("pairs")).collect()
+    flat = F.trim(F.regexp_replace(_plain(F.col("template")), "\n+", " "))
+    known = known.select("license", _bigrams(flat).alias("pairs"), F.split(flat, " ").alias("words")).collect()
     # A passage above the threshold shares at least low * n of a template's n
-    # bigrams, so it has one of any n - low * n + 1; the longest are the rarest.
-    telling = {p for r in known for p in sorted(r["pairs"], key=len, reverse=True)[: len(r["pairs"]) - math.ceil(low * len(r["pairs"])) + 1]}
-    words = [F.xxhash64(*[F.lit(w) for w in p.split(" ")]) for p in sorted(telling)]
-
-    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), _plain(F.col(f"`{text}`")).alias("plain"))
+    # bigrams, so it has one of any n - low * n + 1; the rarest are taken.
+    rarest = lambda pair: (sum(w in COMMON for w in pair.split(" ")), -len(pair), pair)
+    places = []
+    for r in known:
+        for p in sorted(r["pairs"], key=rarest)[: len(r["pairs"]) - math.ceil(low * len(r["pairs"])) + 1]:
+            a, b = p.split(" ")
+            at = [i for i, pair in enumerate(zip(r["words"], r["words"][1:])) if pair == (a, b)]
+            places += [F.struct(F.xxhash64(F.lit(a), F.lit(b)).alias("h"), F.lit(i).alias("at"), F.lit(len(r["words"])).alias("size")) for i in at]
+    telling = F.array(*places)
+
+    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.monotonically_increasing_id().alias("row"), _plain(F.col(f"`{text}`")).alias("plain"))
     hashed = let(F.split("plain", "[ \n]+"), lambda w: _pairs(w, lambda a, b: F.xxhash64(a, b)))
-    rows = rows.where(F.arrays_overlap(hashed, F.array(*words)))
-    parts = rows.select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(_passages(F.col("plain"))).alias("passage"))
+    rows = rows.withColumns({"close": F.arrays_overlap(hashed, telling["h"]), "notices": F.array_distinct(F.regexp_extract_all("plain", F.lit(NOTICE), F.lit(0)))})
+    rows = rows.where(F.col("close") | (F.size("notices") > 0))
+    passages = F.when(F.col("close"), F.array_distinct(F.concat(_passages(F.col("plain")), _windows(F.col("plain"), telling)))).otherwise(F.array().cast("array<string>"))
+    marked = lambda texts, notice: F.transform(texts, lambda x: F.struct(F.translate(x, "\n", " ").alias("passage"), F.lit(notice).alias("notice")))
+    rows = rows.select("doc_id", "row", F.explode(F.concat(marked(passages, False), marked(F.col("notices"), True))).alias("p"))
+    parts = rows.select("doc_id", "row", "p.*")
     n = F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit("")))
-    parts = parts.withColumn("n", n).where(F.col("n") >= low * min(len(r["pairs"]) for r in known))
-    parts = parts.where(F.col("n") <= high * max(len(r["pairs"]) for r in known)).withColumn("pairs", _bigrams(F.col("passage")))
+    parts = parts.withColumn("n", n).where(F.col("notice") | F.col("n").between(low * min(len(r["pairs"]) for r in known), high * max(len(r["pairs"]) for r in known)))
+    parts = parts.withColumn("pairs", _bigrams(F.col("passage")))
 
     def score(name: str, pairs: list[str]) -> Column:
         dice = 2 * F.size(F.array_intersect("pairs", F.lit(pairs))) / (F.size("pairs") + len(pairs))
-        return F.when(F.col("n").between(low * len(pairs), high * len(pairs)), F.struct(F.lit(name).alias("license"), dice.alias("dice")))
+        return F.when(F.col("n").between(low * len(pairs), high * len(pairs)), F.struct(dice.alias("dice"), F.lit(name).alias("license")))
 
-    found = parts.select("doc_id", "row", "passage", F.explode(F.filter(F.array(*[score(*r) for r in known]), lambda s: s["dice"] >= threshold)).alias("s"))
+    likest = F.array_max(F.array(*[score(r["license"], r["pairs"]) for r in known]))
+    named = F.struct(F.lit(1.0).alias("dice"), _named(F.col("passage")).alias("license"))
+    found = parts.select("doc_id", "row", "passage", F.when(F.col("notice"), named).otherwise(likest).alias("s")).where(F.col("s.dice") >= threshold)
     best = found.groupBy("row", "doc_id", "s.license").agg(F.min(F.struct((-F.col("s.dice")).alias("d"), "passage")).alias("b"))
     return best.select("doc_id", "license", (-F.col("b.d")).alias("dice"), F.col("b.passage").alias("passage"))

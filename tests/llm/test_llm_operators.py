@@ -144,6 +144,24 @@ def test_licence_inside_a_document(spark):
     assert [(r["doc_id"], r["license"], r["dice"]) for r in got] == [(1, "MIT", 1.0)]
 
 
+def test_usual_licence_wordings_inside_prose(spark):
+    mpl = license_scan.LICENSE_TEXTS["MPL-2.0 header"]
+    texts = {
+        "Licensed under the MIT License.": {"MIT"},
+        "Licensed under CC BY 4.0.": {"CC-BY-4.0"},
+        "Copyright 2020 Foo. Released under the MIT License. All rights reserved.": {"MIT"},
+        "The text is under the Creative Commons Attribution-ShareAlike 3.0 licence, the code under the GNU\nLGPL v2.1 or later.": {"CC-BY-SA-3.0", "LGPL-2.1"},
+        "Use it under the terms of the GNU General Public License, version 2.": {"GPL-2.0"},
+        "SPDX-License-Identifier: MIT": {"MIT"},
+        f"{'We wrote this long ago. ' * 9}{mpl.replace('Form', 'File')} {'More prose follows here. ' * 9}": {"MPL-2.0", "MPL-2.0 header"},
+        license_scan.LICENSE_TEXTS["LGPL-3.0 header"]: {"LGPL-3.0 header", "LGPL"},
+        "He works under the MIT roof and has a driving license mit Foto.": set(),
+    }
+    got = license_scan.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = [{r["license"] for r in got if r["doc_id"] == i} for i in range(len(texts))]
+    assert found == list(texts.values())
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow")]
     urls = [(1, "http://X.A.net/en/1?q"), (2, "http://b.net/z#t"), (3, "http://b.net"), (4, None), (5, "b.net/"), (6, "http://xnet/")]
