@@ -165,12 +165,11 @@ def license_notices(docs: DataFrame, templates: dict[str, str] = LICENSE_TEXTS,
     marked = lambda texts, notice: F.transform(texts, lambda x: F.struct(F.translate(x, "\n", " ").alias("passage"), F.lit(notice).alias("notice")))
     rows = rows.select("doc_id", "row", F.explode(F.concat(marked(passages, False), marked(F.col("notices"), True))).alias("p"))
     parts = rows.select("doc_id", "row", "p.*")
-    n = F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit("")))
-    parts = parts.withColumn("n", n).where(F.col("notice") | F.col("n").between(low * min(len(r["pairs"]) for r in known), high * max(len(r["pairs"]) for r in known)))
-    parts = parts.withColumn("pairs", _bigrams(F.col("passage")))
+    parts = parts.withColumn("pairs", _bigrams(F.col("passage"))).withColumn("n", F.size("pairs"))
+    parts = parts.where(F.col("notice") | F.col("n").between(low * min(len(r["pairs"]) for r in known), high * max(len(r["pairs"]) for r in known)))
 
     def score(name: str, pairs: list[str]) -> Column:
-        dice = 2 * F.size(F.array_intersect("pairs", F.lit(pairs))) / (F.size("pairs") + len(pairs))
+        dice = 2 * F.size(F.array_intersect("pairs", F.lit(pairs))) / (F.col("n") + len(pairs))
         return F.when(F.col("n").between(low * len(pairs), high * len(pairs)), F.struct(dice.alias("dice"), F.lit(name).alias("license")))
 
     likest = F.array_max(F.array(*[score(r["license"], r["pairs"]) for r in known]))

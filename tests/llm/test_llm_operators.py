@@ -162,6 +162,12 @@ def test_usual_licence_wordings_inside_prose(spark):
     assert found == list(texts.values())
 
 
+def test_repeated_words_do_not_rule_out_a_licence(spark):
+    df = spark.createDataFrame([(1, "one two three four one two three four four five six")], "doc_id long, text string")
+    got = license_scan.license_notices(df, {"counted": "one two three four five six"}).collect()
+    assert [r["dice"] for r in got] == [pytest.approx(10 / 12)]
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow")]
     urls = [(1, "http://X.A.net/en/1?q"), (2, "http://b.net/z#t"), (3, "http://b.net"), (4, None), (5, "b.net/"), (6, "http://xnet/")]
