@@ -17,18 +17,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmlens.llm.chunks import distinct_chunks, text_slices
+from firmlens.llm.chunks import distinct_chunks, ragged_take, text_slices
 from firmlens.llm.gru import PAD, AttentionGru, word_grams
 
 WINDOW = 48
 STRIDE = 40
+LONGEST = 30  # characters of a word; longer runs are cut into overlapping pieces
+PIECE = 8
+
+
+def _words(chunk: str) -> list[str]:
+    """Words of a chunk: runs without Unicode white space, and pieces of runs
+    too long for a word, as in scripts that are written without spaces.  Half
+    of each piece is in the next one, too."""
+    runs = chunk.split()
+    if len(runs) < 2 and len(chunk) <= LONGEST:
+        return [chunk]
+    step = PIECE // 2
+    return [w for r in runs for w in ([r] if len(r) <= LONGEST else [r[i : i + PIECE] for i in range(0, len(r) - step, step)])]
+
+
+def _distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words, the word at each place, and where each text's begin."""
+    chunks, places, bounds = distinct_chunks(texts)
+    words = [_words(c) for c in chunks]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    if (sizes == 1).all():
+        return [w[0] for w in words], places, bounds
+    numbers: dict[str, int] = {}
+    flat = np.fromiter((numbers.setdefault(w, len(numbers)) for some in words for w in some), np.int64, int(sizes.sum()))
+    starts = np.cumsum(sizes) - sizes
+    return list(numbers), ragged_take(flat, starts[places], sizes[places]), np.append(0, np.cumsum(sizes[places]))[bounds]
 
 
 def word_windows(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words of the texts, windows of their numbers, and the text of
     each window.  Windows overlap by a sixth and cover every word; a text's
     last one ends with it.  A text without letters has none."""
-    chunks, places, bounds = distinct_chunks(texts)
+    chunks, places, bounds = _distinct_words(texts)
     spelled = np.fromiter((c.strip().isalpha() or any(map(str.isalpha, c)) for c in chunks), bool, len(chunks))
     numbers = np.cumsum(spelled) - 1
     word = spelled[places]

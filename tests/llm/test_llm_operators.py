@@ -213,6 +213,16 @@ def test_network_gradients():
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(g[at], rel=1e-2, abs=1e-4)
 
 
+def test_windows_of_texts_without_plain_spaces():
+    words = [f"word{chr(97 + i % 26)}" for i in range(200)]
+    texts = [s.join(words) for s in (" ", "\t", "\u00a0", "\u3000", "\n\t")] + ["".join(chr(0x4E00 + i) for i in range(1000))]
+    found, windows, owner = toxicity.word_windows(pa.array(texts))
+    assert np.bincount(owner).tolist() == [5] * 5 + [7]
+    spelled = [[found[i].strip() for i in w if i >= 0] for w in windows]
+    assert all(spelled[5 * k : 5 * k + 5] == spelled[:5] for k in range(1, 5))
+    assert all(any(texts[5][i : i + 4] in w for s in spelled[25:] for w in s) for i in range(0, 996, 7))
+
+
 def test_toxicity_and_language_on_held_out_texts(spark):
     r = np.random.default_rng(7)
     words = {"aa": ["lorem", "ipsum", "dolor", "amet", "elit"], "bb": ["zkruh", "vchod", "mrzne", "strom", "hrad"]}
