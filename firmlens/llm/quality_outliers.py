@@ -172,8 +172,9 @@ def judge(stats: DataFrame, lang: str = "lang", source: str = "source", probabil
     squared distance exceeds the chi-square quantile of ``probability``.  A
     null language or source is a value like any other.  Sources with fewer
     than ``least`` judged documents in a language are estimated together, and
-    languages for which even that leaves fewer, too.  An outlier is rejected
-    only if a rate is above its centre: texts that are cleaner than usual stay.
+    languages for which even that leaves fewer, too.  Outliers stay only if they
+    are cleaner than usual: words of usual length, and no rate of symbols or
+    repeats above its centre.
     """
     others = [c for c in stats.columns if c not in ("base_failed", "distance", "kept", "grp", *FEATURES)]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
@@ -191,9 +192,10 @@ def judge(stats: DataFrame, lang: str = "lang", source: str = "source", probabil
     found = robust_estimates(staged(judged, "quality-features"), names)
     where = groups.join(found, "grp").drop("grp")
     limit = _chi2_quantile(probability, len(names) // 2)
-    above = F.lit(False)
+    worse = F.lit(False)
     for i, name in enumerate(names):
-        above = above | (F.col(name) > F.col(f"m_{i}") + 3 * FEATURES[name])
+        off = F.col(name) - F.col(f"m_{i}")
+        worse = worse | ((F.abs(off) if name == "x0" else off) > 3 * FEATURES[name])
     rows = rows.join(where, "own", "left").withColumn("distance", F.when(~F.col("base_failed"), _squared_distance(names)))
-    kept = ~F.col("base_failed") & ~(F.coalesce(F.col("distance") > limit, F.lit(False)) & F.coalesce(above, F.lit(False)))
+    kept = ~F.col("base_failed") & ~(F.coalesce(F.col("distance") > limit, F.lit(False)) & F.coalesce(worse, F.lit(False)))
     return rows.select(*[F.col(f"`{c}`") for c in others], "base_failed", "distance", kept.alias("kept"))

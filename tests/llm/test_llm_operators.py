@@ -136,6 +136,8 @@ def test_quality_statistics_and_outliers(spark, docs):
     stats = spark.createDataFrame(rows, "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
     assert [r["doc_id"] for r in quality_outliers.judge(stats).where("NOT kept").collect()] == [0]
     assert quality_outliers.judge(stats.where("false")).count() == 0
+    letters = spark.createDataFrame([(1000, "en", None, 1000, 1000, 0, 0, 0)], stats.schema)  # single letters, as of badly scanned pages
+    assert {r["doc_id"] for r in quality_outliers.judge(stats.union(letters)).where("NOT kept").collect()} == {0, 1000}
 
 
 def test_licence_inside_a_document(spark):
