@@ -30,10 +30,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document of the smallest id in each group of near-duplicates."""
-    groups = simhash_dedup.simhash_groups(docs, words=3, max_distance=2)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select(docs.columns)
+    """One row of each group of near-duplicates, that of the smallest id; rows
+    are told apart by a key of their own, as ids may be repeated or null."""
+    keyed = staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash_dedup.simhash_groups(keyed, doc_id="row_key", words=3, max_distance=2).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

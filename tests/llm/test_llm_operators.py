@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from firmlens.llm import bpe_tables, gru, jobs, language_id, license_scan, quality_outliers, sequence_packing
 from firmlens.llm import simhash_dedup, simple8b, token_files, topk_search, toxicity, url_filter
 from firmlens.llm.storage import new_folder
@@ -124,6 +125,13 @@ def test_near_duplicate_groups_of_odd_rows(docs):
     assert simhash_dedup.simhash_groups(docs.where("false")).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    rows = [(7, a), (3, a), (3, a), (None, b), (None, b), (None, c), (5, c)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(a, 3), (b, None), (c, 5)]
+
+
 def test_quality_statistics_and_outliers(spark, docs):
     for r in quality_outliers.with_statistics(docs).collect():
         text = r["text"] or ""
