@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe_tables, language_id, license_scan, quality_outliers, sequence_packing, simhash_dedup, token_files, topk_search, toxicity, url_filter
+from firmlens.llm import bpe_tables, language_id, lexical_search, license_scan, ngram_model, quality_outliers, sequence_packing
+from firmlens.llm import simhash_dedup, token_files, topk_search, toxicity, url_filter, whitening
 from firmlens.llm.storage import new_folder, staged
 from firmlens.llm.tokenization import TOKENIZER_FILE, tokenizer_path
 
@@ -102,3 +103,38 @@ def document_languages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(fold("doc_id", 4) != 2))
     found = language_id.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def text_probabilities_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document by an n-gram model and by single
+    tokens; those of fold 2 of 7 are not learned from."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    model = ngram_model.fit_ngrams(docs.where(~held_out))
+    scored = ngram_model.with_log_probability(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def whitened_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the 16 main directions in which embeddings vary,
+    each scaled to variance 1."""
+    whole = F.transform(topk_search.quantized(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", whole.alias("embedding"))
+    model = whitening.fit_whitening(vectors, components=16)
+    rows = whitening.with_whitened(vectors, model)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    rows = rows.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("place", "c"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("c.whitened").alias("whitened"),
+        F.col("c.explained").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def ranked_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), k=50)
