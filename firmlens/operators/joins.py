@@ -2,8 +2,8 @@
 
 Spark has no native validity, overlap or as-of join, and a join whose only
 condition is a range runs as a nested loop.  Each operator here keeps an
-equality key (the entity, plus a month or year cell where the range is
-unbounded in the data) so Catalyst plans a hash or sort-merge join, and the
+equality key (the entity, plus a cell of time where the range is unbounded in
+the data) so Catalyst plans a hash or sort-merge join, and the
 range test runs as a residual filter on candidate pairs.
 """
 
@@ -11,11 +11,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlens.functions.dates import month_index
-
 # Largest side the helpers will broadcast without the caller asking.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -68,11 +66,6 @@ def validity_join(
     return joined.where(lo_ok & hi_ok)
 
 
-def month_cells(first: Column, last: Column) -> Column:
-    """Array of month indices from ``first``'s month to ``last``'s month."""
-    return F.sequence(month_index(first), month_index(last))
-
-
 def overlap_join(
     left: DataFrame,
     right: DataFrame,
@@ -80,57 +73,73 @@ def overlap_join(
     left_span: tuple[Column, Column],
     right_span: tuple[Column, Column],
     condition: Column,
+    widths: list[int] | None = None,
 ) -> DataFrame:
     """Pair rows of equal key whose date spans overlap, each pair once.
 
-    Both spans are laid on a grid of calendar months.  Overlapping spans share
-    the month holding the later of the two starts, so the join keys are
-    ``(key, month)`` with each side exploded over its own months, and a pair is
-    kept only in that one month.  Work grows with the months the spans cover,
-    never with the number of rows per key.  ``condition`` is the exact
-    matching rule, evaluated on the surviving pairs; a span may be reversed
-    (end before start), in which case its months run from end to start.
-    Spans are given as column expressions over the respective frames' columns;
-    the two sides must not share column names other than ``keys``.
+    Each left span is laid on a grid of cells at least as wide as it is long,
+    so it touches one or two of them.  Right spans are laid on every grid that
+    left spans use.  Overlapping spans share the cell that holds the later of
+    the two starts, and a pair is kept only there.  ``left`` should be the
+    side with more rows.
+
+    ``widths`` are the grids' cell widths in days, in ascending order; a span
+    longer than the last one touches more cells.  Without it, they are the
+    powers of two that the left spans' lengths need, found by one pass.
+    ``condition`` is the exact matching rule, evaluated on the pairs; a span
+    may be reversed (end before start) and then covers the days from end to
+    start.  Spans are column expressions over the respective frames; the two
+    sides must not share column names other than ``keys``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    ls, le = left_span
-    rs, re_ = right_span
-    l_first, l_last = F.least(ls, le), F.greatest(ls, le)
-    r_first, r_last = F.least(rs, re_), F.greatest(rs, re_)
-    lx = (left.withColumn("__l_first", month_index(l_first))
-          .withColumn("__cell", F.explode(month_cells(l_first, l_last))))
-    rx = (right.withColumn("__r_first", month_index(r_first))
-          .withColumn("__cell", F.explode(month_cells(r_first, r_last))))
-    pairs = lx.join(rx, on=[*keys, "__cell"], how="inner")
-    own_cell = F.col("__cell") == F.greatest(F.col("__l_first"), F.col("__r_first"))
-    return pairs.where(own_cell & condition).drop("__cell", "__l_first", "__r_first")
-
-
-def asof_candidates(
-    events: DataFrame,
-    observations: DataFrame,
-    key: str,
-    event_date: str,
-    obs_date: str,
-    months_back: int,
-    tolerance: Column,
-) -> DataFrame:
-    """Pairs of event and observation of the same key where the observation
-    date is strictly earlier and passes ``tolerance``.
-
-    Observations are keyed by their month; each event looks in its own month
-    and the ``months_back`` months before it, so the join is an equi-join on
-    ``(key, month)`` and each event meets only the observations of a few
-    months, whatever the key's history length.  ``tolerance`` must imply the
-    observation falls within those months.
+
+    def days(span: tuple[Column, Column]) -> tuple[Column, Column]:
+        return F.unix_date(F.least(*span)), F.unix_date(F.greatest(*span))
+
+    def cells(first: Column, last: Column, width: int) -> Column:
+        at = F.sequence(F.floor(first / width), F.floor(last / width))
+        return F.transform(at, lambda c: F.struct(F.lit(width).alias("width"), c.alias("cell")))
+
+    l_first, l_last = days(left_span)
+    r_first, r_last = days(right_span)
+    if widths is None:
+        power = F.ceil(F.log2((l_last - l_first + 1).cast("double"))).cast("int")
+        found = left.select(power.alias("p")).distinct().where("p IS NOT NULL").collect()  # at most one for each power
+        widths = sorted(1 << r["p"] for r in found) or [1]
+    own = cells(l_first, l_last, widths[-1])
+    for width in reversed(widths[:-1]):
+        own = F.when(l_last - l_first < width, cells(l_first, l_last, width)).otherwise(own)
+    every = F.flatten(F.array(*[cells(r_first, r_last, w) for w in widths]))
+    lx = left.withColumns({"__l_first": l_first, "__at": F.explode(own)})
+    rx = right.withColumns({"__r_first": r_first, "__at": F.explode(every)})
+    lx, rx = (x.withColumns({"__width": F.col("__at.width"), "__cell": F.col("__at.cell")}).drop("__at") for x in (lx, rx))
+    pairs = lx.join(rx, on=[*keys, "__width", "__cell"], how="inner")
+    later = F.floor(F.greatest("__l_first", "__r_first") / F.col("__width"))
+    return pairs.where((F.col("__cell") == later) & condition).drop("__width", "__cell", "__l_first", "__r_first")
+
+
+def latest_before(events: DataFrame, observations: DataFrame, key: str, event_date: str, obs_date: str,
+                  values: list[str]) -> DataFrame:
+    """For every distinct (key, event date), the latest day strictly before it
+    with observations, and what was observed then.
+
+    Returns ``key``, ``event_date``, ``obs_date`` and one row for each distinct
+    combination of ``values`` on that day.  Both sides are first reduced to
+    one row per key and day, then merged in order of time, and the last
+    observed day is carried forward: a key is read once, and its rows in one
+    task are at most two for each calendar day, however many rows it has.
+    Rows without a key or date take no part.
     """
-    offsets = F.array(*[F.lit(i) for i in range(months_back + 1)])
-    ev = events.withColumn("__cell", F.explode(F.transform(
-        offsets, lambda i: month_index(F.col(event_date)) - i)))
-    ob = observations.withColumn("__cell", month_index(F.col(obs_date)))
-    pairs = ev.join(ob, on=[key, "__cell"], how="inner").drop("__cell")
-    return pairs.where((F.col(obs_date) < F.col(event_date)) & tolerance)
+    seen = F.struct(F.col(obs_date).alias("on"), F.collect_set(F.struct(*values)).alias("rows"))
+    observed = observations.groupBy(key, obs_date).agg(seen.alias("seen")).select(
+        key, F.col(obs_date).alias("day"), F.lit(1).alias("order"), "seen")
+    asked = events.select(key, F.col(event_date).alias("day")).distinct().select(
+        key, "day", F.lit(0).alias("order"), F.lit(None).cast(observed.schema["seen"].dataType).alias("seen"))
+    timeline = Window.partitionBy(key).orderBy("day", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = asked.union(observed).where(F.col(key).isNotNull() & F.col("day").isNotNull())
+    carried = merged.withColumn("seen", F.last("seen", ignorenulls=True).over(timeline)).where(F.col("order") == 0)
+    return carried.select(key, F.col("day").alias(event_date), F.col("seen.on").alias(obs_date),
+                          F.explode("seen.rows").alias("__v")).select(key, event_date, obs_date, "__v.*")
 
 
 def period_offset_join(

@@ -11,10 +11,10 @@ the rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from firmlens.functions.util import null_if_nan
 
@@ -101,27 +101,26 @@ def approx_quantiles(df: DataFrame, group_cols, value: str, probs: list[float],
     return agg.select(*group_cols, "n", *[F.col("__q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-def attrition_report(stages: list[tuple[str, DataFrame]], with_lost: bool = True) -> DataFrame:
-    """Rows kept (and lost) at each stage of a pipeline.
+def attrition_report(first: tuple[str, DataFrame], steps: list[tuple[str, Callable[[DataFrame], DataFrame]]],
+                     with_lost: bool = True) -> DataFrame:
+    """Rows kept (and lost) at each stage of a build.
 
-    Each stage's row count is a distributed count; the report itself has one
-    row per stage.
+    ``first`` names the input; each step turns the stage before it into the
+    next one.  A stage is written once, counted from the written files and
+    read by the next step, so no stage is computed twice.  Written files give
+    the same counts when tasks are repeated after a lost executor, which
+    counters inside a running job don't.
     """
-    if not stages:
-        raise ValueError("no stages")
-    spark = stages[0][1].sparkSession
-    counts = [(i + 1, name, df.count()) for i, (name, df) in enumerate(stages)]
-    rows = []
-    prev = None
-    for no, name, n in counts:
-        lost = None if prev is None else prev - n
-        rows.append((no, name, n, lost) if with_lost else (no, name, n))
-        prev = n
-    fields = [T.StructField("stage_no", T.IntegerType()), T.StructField("stage", T.StringType()),
-              T.StructField("rows", T.LongType())]
-    if with_lost:
-        fields.append(T.StructField("lost", T.LongType()))
-    return spark.createDataFrame(rows, T.StructType(fields))
+    from firmlens.sources.catalog import stage_table
+
+    name, df = first
+    counts = [(name, df.count())]
+    for name, step in steps:
+        df = stage_table(step(df), name)
+        counts.append((name, df.count()))
+    rows = [(i, name, n, counts[i - 2][1] - n if i > 1 else None) for i, (name, n) in enumerate(counts, 1)]
+    found = df.sparkSession.createDataFrame(rows, "stage_no int, stage string, rows bigint, lost bigint")
+    return found if with_lost else found.drop("lost")
 
 
 def moments_columns(value: Column, prefix: str = "") -> list[Column]:

@@ -14,6 +14,22 @@ from firmlens.sources.tables import read_source
 QUINTILES = 5
 
 
+def annual_estimates(estimates: DataFrame) -> DataFrame:
+    """Distinct forecasts of annual earnings per share."""
+    kept = estimates.where((F.col("measure") == "EPS") & (F.col("fiscalp") == "ANN") & null_if_nan("value").isNotNull())
+    return kept.select("ticker", "fpedats", "analyst_id", "estdats", "value").distinct()
+
+
+def last_forecasts(results: DataFrame, estimates: DataFrame) -> DataFrame:
+    """What each analyst forecast on the latest day before an announcement:
+    ticker, datadate, anndats, analyst_id and one row for each distinct value."""
+    made = annual_estimates(estimates).withColumnRenamed("fpedats", "datadate")
+    event = ["ticker", "datadate", "anndats"]
+    before = results.select(*event).distinct().join(made.drop("value").distinct(), ["ticker", "datadate"]).where("estdats < anndats")
+    latest = before.groupBy(*event, "analyst_id").agg(F.max("estdats").alias("estdats"))
+    return latest.join(made, ["ticker", "datadate", "analyst_id", "estdats"]).select(*event, "analyst_id", "value")
+
+
 def disagreement_panel(annual: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each distinct announced annual result with the number of analysts who
     had forecast it, and the mean and spread of their last forecasts.
@@ -22,12 +38,8 @@ def disagreement_panel(annual: DataFrame, estimates: DataFrame) -> DataFrame:
     those of the latest day.  Results without forecasts stay.
     """
     results = annual.where(F.col("anndats").isNotNull()).select("ticker", "datadate", "anndats", "actual", "consensus").distinct()
-    made = (estimates.where((F.col("measure") == "EPS") & (F.col("fiscalp") == "ANN") & null_if_nan("value").isNotNull())
-            .select("ticker", F.col("fpedats").alias("datadate"), "analyst_id", "estdats", "value").distinct())
     event = ["ticker", "datadate", "anndats"]
-    before = results.select(*event).distinct().join(made.drop("value").distinct(), ["ticker", "datadate"]).where("estdats < anndats")
-    latest = before.groupBy(*event, "analyst_id").agg(F.max("estdats").alias("estdats"))
-    figures = latest.join(made, ["ticker", "datadate", "analyst_id", "estdats"]).groupBy(*event).agg(
+    figures = last_forecasts(results, estimates).groupBy(*event).agg(
         F.count_distinct("analyst_id").alias("n_analysts"), F.avg("value").alias("mean_est"), F.stddev_samp("value").alias("sd_est"))
     return results.join(figures, event, "left").select(
         *event, "actual", "consensus", F.coalesce("n_analysts", F.lit(0).cast("bigint")).alias("n_analysts"),

@@ -8,7 +8,7 @@ window (the twelve month-starts ending at the period-end month).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.dates import month_start
@@ -19,6 +19,7 @@ from firmlens.sources.tables import read_source
 
 ENFORCEMENT_TABLE = "enforcement_firm_years"
 RESTATEMENT_TABLE = "restatement_firm_years"
+FISCAL_WINDOW_DAYS = 366  # no fiscal window is longer
 
 
 def enforcement_firm_years(releases: DataFrame, firm_annual: DataFrame, last_year: int = 2012) -> DataFrame:
@@ -81,14 +82,11 @@ def restatement_firm_years(firm_annual: DataFrame, classes: DataFrame,
     s, e, lo, hi = F.col("start"), F.col("end"), F.col("lo"), F.col("hi")
     rule = ((s <= lo) & (lo <= e)) | ((s <= hi) & (hi <= e)) | ((s >= lo) & (e <= hi))
     rs = classes.select("cik", "start", "end", "restate", "restate_intentional", "restate_error")
-    matched = overlap_join(fy, rs, "cik", (lo, hi), (s, e), rule)
-    flags = matched.groupBy("gvkey", "datadate").agg(
-        F.max("restate_intentional").alias("restate_intentional"),
-        F.max("restate_error").alias("restate_error"),
-        F.max("restate").alias("restate"))
-    names = matched.select("gvkey", "datadate", "fyear", "conm").distinct()
-    return names.join(flags, ["gvkey", "datadate"]).select(
-        "gvkey", "conm", "datadate", "fyear", "restate_intentional", "restate_error", "restate")
+    matched = overlap_join(fy, rs, "cik", (lo, hi), (s, e), rule, widths=[FISCAL_WINDOW_DAYS])
+    flags = ["restate_intentional", "restate_error", "restate"]
+    named = matched.groupBy("gvkey", "datadate", "fyear", "conm").agg(*[F.max(f).alias(f) for f in flags])
+    firm_year = Window.partitionBy("gvkey", "datadate")  # several rows only where its name or year differs
+    return named.select("gvkey", "conm", "datadate", "fyear", *[F.max(f).over(firm_year).alias(f) for f in flags])
 
 
 def restatement_firm_years_job(spark: SparkSession, base_dir: str, table: str = RESTATEMENT_TABLE) -> DataFrame:

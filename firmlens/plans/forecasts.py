@@ -9,6 +9,8 @@ one-to-one links settled from scored candidates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,12 @@ from firmlens.functions.util import null_if_nan
 from firmlens.operators.groups import (
     duplicate_keys,
     first_per_key,
-    keep_group_max,
     keep_group_min,
     keep_singletons,
     shared_keys,
     unique_at_min,
 )
-from firmlens.operators.joins import asof_candidates, validity_join
+from firmlens.operators.joins import latest_before, validity_join
 from firmlens.operators.panel import guarded_lead
 from firmlens.operators.stats import attrition_report
 from firmlens.sources.catalog import report, save_clustered, save_table, stage_table
@@ -65,20 +66,19 @@ def one_to_one_links(scores: DataFrame, max_score: int = 1) -> DataFrame:
     return unique_at_min(per_permno, "ticker", "score").select("permno", "ticker", "score")
 
 
-def ticker_link_stages(scores: DataFrame, max_score: int = 1) -> list[tuple[str, DataFrame]]:
-    """The candidate set after each pass of the one-to-one settlement."""
-    d = best_links(scores, max_score)
-    m1 = keep_group_min(d, "permno", "score")
-    s1 = keep_singletons(m1, "permno")
-    m2 = keep_group_min(s1, "ticker", "score")
-    s2 = keep_singletons(m2, "ticker")
-    return [("distinct_best", d), ("min_per_permno", m1), ("single_per_permno", s1),
-            ("min_per_ticker", m2), ("single_per_ticker", s2)]
+def ticker_link_attrition(scores: DataFrame, max_score: int = 1) -> DataFrame:
+    """Candidate links left after each pass of the one-to-one settlement."""
+    best = ("distinct_best", stage_table(best_links(scores, max_score), "best-links"))
+    return attrition_report(best, [
+        ("min_per_permno", lambda d: keep_group_min(d, "permno", "score")),
+        ("single_per_permno", lambda d: keep_singletons(d, "permno")),
+        ("min_per_ticker", lambda d: keep_group_min(d, "ticker", "score")),
+        ("single_per_ticker", lambda d: keep_singletons(d, "ticker"))], with_lost=False)
 
 
 def ticker_link_attrition_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    att = attrition_report(ticker_link_stages(read_source(spark, base_dir, "ticker_scores")), with_lost=False)
-    return att.select(F.col("stage_no").alias("pass_no"), F.col("stage").alias("pass"), "rows")
+    found = ticker_link_attrition(read_source(spark, base_dir, "ticker_scores"))
+    return found.select(F.col("stage_no").alias("pass_no"), F.col("stage").alias("pass"), "rows")
 
 
 def one_to_one_links_job(spark: SparkSession, base_dir: str, table: str = LINK_TABLE) -> DataFrame:
@@ -109,41 +109,27 @@ def annual_eps_consensus_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return annual_eps(read_source(spark, base_dir, "eps_surprises"))
 
 
-def _latest_counts(announcements: DataFrame, counts: DataFrame, months_back: int, tolerance) -> DataFrame:
-    """(ticker, anndats, prdays) of the latest qualifying count date."""
-    events = announcements.where(F.col("anndats").isNotNull()).select("ticker", "anndats").distinct()
-    dates = counts.select("ticker", "prdays").distinct()
-    cand = asof_candidates(events, dates, "ticker", "anndats", "prdays", months_back, tolerance)
-    return cand.groupBy("ticker", "anndats").agg(F.max("prdays").alias("prdays"))
+def _counts_in_force(announcements: DataFrame, shares: DataFrame) -> DataFrame:
+    """(ticker, anndats, prdays, ibesshrout): the distinct share counts of the
+    latest count date before each announcement day."""
+    counts = shares.select("ticker", "prdays", null_if_nan("shout").alias("ibesshrout"))
+    return latest_before(announcements, counts, "ticker", "anndats", "prdays", ["ibesshrout"])
 
 
 def asof_share_counts(announcements: DataFrame, shares: DataFrame, months: int = 2) -> DataFrame:
     """Each announcement with every distinct share count on the latest count
-    date strictly before it and less than ``months`` months old.
-
-    The match runs on distinct announcement keys and distinct count dates;
-    each announcement looks only at the count dates of its own and the two
-    preceding calendar months.
-    """
-    counts = shares.select("ticker", "prdays", null_if_nan("shout").alias("shout")).distinct()
-    latest = _latest_counts(announcements, counts, months,
-                            age_within_months(F.col("anndats"), F.col("prdays"), months))
-    on_date = latest.join(counts, ["ticker", "prdays"], "inner").select(
-        "ticker", "anndats", F.col("shout").alias("ibesshrout"))
-    return announcements.join(on_date, ["ticker", "anndats"], "inner").select(
+    date strictly before it and less than ``months`` months old."""
+    found = _counts_in_force(announcements, shares).where(age_within_months("anndats", "prdays", months))
+    return announcements.join(found, ["ticker", "anndats"], "inner").select(
         "ticker", "anndats", "ibesshrout", "actual", "consensus", "datadate")
 
 
 def asof_share_counts_calendar(announcements: DataFrame, shares: DataFrame) -> DataFrame:
     """Announcement matched to counts on the latest count date strictly
     earlier in the same or previous calendar month; distinct output rows."""
-    counts = shares.select("ticker", "prdays", null_if_nan("shout").alias("shout"))
-    latest = _latest_counts(announcements, counts, 1,
-                            within_calendar_months(F.col("anndats"), F.col("prdays"), 1))
-    on_date = latest.join(counts, ["ticker", "prdays"], "inner").select(
-        "ticker", "anndats", F.col("shout").alias("ibesshrout"))
-    out = announcements.join(on_date, ["ticker", "anndats"], "inner")
-    return out.select("ticker", "anndats", "ibesshrout", "actual", "consensus", "datadate").distinct()
+    found = _counts_in_force(announcements, shares).where(within_calendar_months("anndats", "prdays", 1))
+    return announcements.join(found, ["ticker", "anndats"], "inner").select(
+        "ticker", "anndats", "ibesshrout", "actual", "consensus", "datadate").distinct()
 
 
 def asof_share_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,21 +158,21 @@ def forecast_panel(with_shares: DataFrame, bridge: DataFrame,
     return joined.select(*PANEL_COLUMNS, "namedt", "nameenddt")
 
 
-def forecast_stages(spark: SparkSession, base_dir: str) -> list[tuple[str, DataFrame]]:
-    surprises = read_source(spark, base_dir, "eps_surprises")
-    annual = annual_eps(surprises)
-    with_shares = asof_share_counts(annual, read_source(spark, base_dir, "share_counts"))
+def forecast_steps(spark: SparkSession, base_dir: str) -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
+    """The steps from announced results to the analyst panel."""
+    shares = read_source(spark, base_dir, "share_counts")
     bridge = identifier_bridge(read_source(spark, base_dir, "analyst_ids"),
                                read_source(spark, base_dir, "security_names"))
-    panel = forecast_panel(with_shares, bridge)
-    return [("input", surprises), ("annual_eps", annual), ("with_shares", with_shares),
-            ("in_years", in_years(with_shares)), ("panel", panel)]
+    return [("annual_eps", annual_eps), ("with_shares", lambda annual: asof_share_counts(annual, shares)),
+            ("in_years", in_years), ("panel", lambda rows: forecast_panel(rows, bridge))]
 
 
 def forecast_panel_frame(spark: SparkSession, base_dir: str, staged: bool = False) -> DataFrame:
     """The analyst panel; with ``staged`` written once to the shared scratch
     folder and read back."""
-    panel = forecast_stages(spark, base_dir)[-1][1]
+    panel = read_source(spark, base_dir, "eps_surprises")
+    for _, step in forecast_steps(spark, base_dir):
+        panel = step(panel)
     return stage_table(panel, "forecast_panel") if staged else panel
 
 
@@ -213,7 +199,7 @@ def forecast_panel_duplicates_job(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def forecast_panel_attrition_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return attrition_report(forecast_stages(spark, base_dir), with_lost=False)
+    return attrition_report(("input", read_source(spark, base_dir, "eps_surprises")), forecast_steps(spark, base_dir), with_lost=False)
 
 
 def forecast_panel_scored(annual: DataFrame, links: DataFrame, shares: DataFrame,
@@ -221,13 +207,9 @@ def forecast_panel_scored(annual: DataFrame, links: DataFrame, shares: DataFrame
     """Panel variant with one-to-one links and calendar-month tolerance: one
     row per (permno, datadate) at the latest qualifying count date."""
     ev = annual.join(links.select("ticker", "permno"), "ticker", "inner")
-    counts = shares.select("ticker", "prdays", null_if_nan("shout").alias("shout"))
-    pairs = asof_candidates(ev, counts, "ticker", "anndats", "prdays", 1,
-                            within_calendar_months(F.col("anndats"), F.col("prdays"), 1))
-    latest = keep_group_max(pairs, ["permno", "datadate"], "prdays")
-    one = first_per_key(latest.select("permno", "datadate", "anndats", "actual", "consensus",
-                                      F.col("shout").alias("ibesshrout")),
-                        ["permno", "datadate"])
+    found = _counts_in_force(annual, shares).where(within_calendar_months("anndats", "prdays", 1))
+    rows = ev.join(found, ["ticker", "anndats"]).select("prdays", *PANEL_COLUMNS)
+    one = first_per_key(rows, ["permno", "datadate"], order=[-F.unix_date("prdays")])
     return in_years(one, first_year, last_year).select(*PANEL_COLUMNS)
 
 

@@ -29,6 +29,7 @@ from firmlens.operators.groups import (
 )
 from firmlens.operators.joins import range_lookup_join, validity_join
 from firmlens.operators.panel import panel_neighbours
+from firmlens.operators.stats import attrition_report
 from firmlens.sources.catalog import report, save_table, stage_table
 from firmlens.sources.tables import read_source
 
@@ -135,11 +136,20 @@ def fundamentals_stages(raw: DataFrame, firm_annual: DataFrame, links: DataFrame
 def fundamentals_stages_from_latest(latest: DataFrame, firm_annual: DataFrame, links: DataFrame,
                                     ranges: DataFrame) -> PanelBuild:
     """The stages after period-end resolution, from its rows."""
-    linked = link_securities(latest, links).select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt")
+    linked = linked_firm_years(latest, links)
+    return PanelBuild(None, latest, linked, labelled_panel(linked, firm_annual, ranges))
+
+
+def linked_firm_years(latest: DataFrame, links: DataFrame) -> DataFrame:
+    """The panel's figures of each firm-year with its valid securities."""
+    return link_securities(latest, links).select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt")
+
+
+def labelled_panel(linked: DataFrame, firm_annual: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Linked firm-years without ambiguous security-years, with industries."""
     unique = drop_ambiguous(linked, ["permno", "fyear"])
     panel = add_firm_industry(unique, firm_industry_lookup(firm_annual, ranges))
-    panel = panel.select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt", "ffic12")
-    return PanelBuild(None, latest, linked, panel)
+    return panel.select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt", "ffic12")
 
 
 def _sources(spark: SparkSession, base_dir: str):
@@ -163,10 +173,8 @@ def build_fundamentals_panel(spark: SparkSession, base_dir: str, table: str = PA
     """
     raw, firm_annual, links, ranges = _sources(spark, base_dir)
     latest = stage_table(latest_period_end(screen_fundamentals(raw)), "latest_period_end")
-    linked = link_securities(latest, links).select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt")
-    unique = drop_ambiguous(linked, ["permno", "fyear"])
-    panel = add_firm_industry(unique, firm_industry_lookup(firm_annual, ranges))
-    saved = save_table(panel.select(*FUNDAMENTAL_COLUMNS, "permno", "linkdt", "linkenddt", "ffic12"), table)
+    linked = linked_firm_years(latest, links)
+    saved = save_table(labelled_panel(linked, firm_annual, ranges), table)
     if audit:
         # Four passes in all: raw and screened rows together, the staged
         # latest rows, and rows plus duplicate keys of the linked rows and of
@@ -216,16 +224,6 @@ def screen_condition(raw: DataFrame):
             & F.col("ib").isNotNull() & ~F.isnan(F.col("ib")))
 
 
-def stage_counts(raw: DataFrame, latest: DataFrame, linked: DataFrame, panel: DataFrame) -> DataFrame:
-    """Rows kept and lost per stage; input and screened rows are counted in
-    one pass over the raw table."""
-    one = _raw_counts(raw)
-    counts = [("input", one["input"]), ("screened", one["screened"]), ("latest", latest.count()),
-              ("linked", linked.count()), ("panel", panel.count())]
-    return raw.sparkSession.createDataFrame(_stage_rows(counts),
-                                            "stage_no int, stage string, rows bigint, lost bigint")
-
-
 # -- jobs over a source folder ------------------------------------------------
 
 def screen_fundamentals_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,9 +273,11 @@ def fundamentals_panel_frame(spark: SparkSession, base_dir: str, staged: bool =
 def fundamentals_attrition_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows kept and lost at each stage of the panel build."""
     raw, firm_annual, links, ranges = _sources(spark, base_dir)
-    latest = stage_table(latest_period_end(screen_fundamentals(raw)), "latest_period_end")
-    st = fundamentals_stages_from_latest(latest, firm_annual, links, ranges)
-    return stage_counts(raw, latest, st.linked, st.panel)
+    return attrition_report(("input", raw), [
+        ("screened", lambda d: screen_fundamentals(d).select(*FUNDAMENTAL_COLUMNS)),
+        ("latest", latest_period_end),
+        ("linked", lambda d: linked_firm_years(d, links)),
+        ("panel", lambda d: labelled_panel(d, firm_annual, ranges))])
 
 
 def link_coverage(latest: DataFrame, links: DataFrame, panel: DataFrame) -> DataFrame:

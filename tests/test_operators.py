@@ -23,7 +23,8 @@ from firmlens.operators.groups import (
     unique_at_min,
 )
 from firmlens.operators.columns import select_matching
-from firmlens.operators.joins import asof_candidates, overlap_join, range_lookup_join, validity_join
+from firmlens.operators.intervals import aggregate_over_intervals
+from firmlens.operators.joins import latest_before, overlap_join, range_lookup_join, validity_join
 from firmlens.operators.panel import guarded_lead, require_adjacent
 from firmlens.operators.stats import frequency_table, grouped_exact_quantiles, quantile_summary, summary_moments
 from firmlens.plans.forecasts import one_to_one_links
@@ -104,7 +105,7 @@ def test_overlap_join_matches_brute_force(spark):
     R = spark.createDataFrame(rights, "k int, j int, s date, e date")
     lo, hi, s, e = F.col("lo"), F.col("hi"), F.col("s"), F.col("e")
     rule = ((s <= lo) & (lo <= e)) | ((s <= hi) & (hi <= e)) | ((s >= lo) & (e <= hi))
-    got = rows(overlap_join(L, R, "k", (lo, hi), (s, e), rule), "i", "j")
+    found = [rows(overlap_join(L, R, "k", (lo, hi), (s, e), rule, widths), "i", "j") for widths in (None, [400], [30, 100])]
 
     def match(a, b):
         _, _, llo, lhi = a
@@ -112,7 +113,7 @@ def test_overlap_join_matches_brute_force(spark):
         return (rs <= llo <= re_) or (rs <= lhi <= re_) or (rs >= llo and re_ <= lhi)
 
     expect = sorted((a[1], b[1]) for a in lefts for b in rights if a[0] == b[0] and match(a, b))
-    assert got == expect
+    assert found == [expect] * 3
 
 
 def test_age_tolerance_edges(spark):
@@ -131,14 +132,31 @@ def test_calendar_tolerance_edges(spark):
     assert got == [p[2] for p in pairs]
 
 
-def test_asof_candidates_strictly_earlier(spark):
-    ev = spark.createDataFrame([("T", D(2020, 3, 1)), ("T", D(2020, 3, 14))], "ticker string, anndats date")
-    ob = spark.createDataFrame([("T", D(2020, 1, 31)), ("T", D(2020, 1, 15)), ("T", D(2020, 3, 1))],
-                               "ticker string, prdays date")
-    got = rows(asof_candidates(ev, ob, "ticker", "anndats", "prdays", 2,
-                               age_within_months(F.col("anndats"), F.col("prdays"), 2)), "anndats", "prdays")
-    assert got == [(D(2020, 3, 1), D(2020, 1, 15)), (D(2020, 3, 1), D(2020, 1, 31)),
-                   (D(2020, 3, 14), D(2020, 1, 31)), (D(2020, 3, 14), D(2020, 3, 1))]
+def test_latest_before_matches_brute_force(spark):
+    rnd = random.Random(8)
+    day = lambda: D(2020, 1, 1) + dt.timedelta(days=rnd.randint(0, 60))
+    events = [(rnd.choice("abc"), day()) for _ in range(80)] + [("a", None), (None, D(2020, 2, 1))]
+    seen = [(rnd.choice("ab"), day(), rnd.choice([1.0, 2.0, None])) for _ in range(60)] + [("a", None, 1.0), (None, D(2020, 1, 1), 1.0)]
+    expect = set()
+    for key, at in events:
+        before = [on for k, on, _ in seen if key and at and k == key and on and on < at]
+        expect |= {(key, at, on, v) for k, on, v in seen if before and k == key and on == max(before)}
+    got = latest_before(spark.createDataFrame(events, "k string, at date"), spark.createDataFrame(seen, "k string, on date, v double"),
+                        "k", "at", "on", ["v"]).collect()
+    assert len(got) == len(expect) and {tuple(r) for r in got} == expect
+
+
+def test_figures_over_intervals_match_brute_force(spark):
+    rnd = random.Random(9)
+    spans = [(rnd.choice("ab"), a := rnd.randint(0, 300), a + rnd.randint(0, 200), float(rnd.randint(-9, 9))) for _ in range(300)]
+    points = [(k, at, 600) for k in "abc" for at in range(0, 520, 7)]
+    got = aggregate_over_intervals(
+        spark.createDataFrame(points, "k string, at int, most int"), spark.createDataFrame(spans, "k string, a int, b int, v double"),
+        ["k"], "at", "most", "a", "b", {"n": ("sum", F.lit(1)), "total": ("sum", F.col("v")), "low": ("min", F.col("v")), "high": ("max", F.col("v"))})
+    for r in got.collect():
+        own = [v for k, a, b, v in spans if k == r["k"] and a <= r["at"] < b]
+        assert (r["n"], r["total"], r["low"], r["high"]) == ((len(own), sum(own), min(own), max(own)) if own else (None,) * 4)
+    assert got.count() == len(points)
 
 
 def test_month_start_and_parts(spark):

@@ -10,6 +10,7 @@ import pytest
 
 from firmlens.plans import daily, daily_sql, events, events_sql, forecasts, forecasts_sql
 from firmlens.plans import disagreement, disagreement_sql, returns, returns_sql
+from firmlens.plans import consensus, consensus_sql, revisions, revisions_sql
 from firmlens.plans import fundamentals, fundamentals_sql, study, study_sql
 from tests.compare import compare, duckdb_over
 from tests.conftest import source_dirs
@@ -75,6 +76,9 @@ CASES = [
     ("firm_year_neighbours", fundamentals.firm_year_neighbours_job, fundamentals_sql.FIRM_YEAR_NEIGHBOURS_SQL),
     ("fundamentals_panel_reconciliation", fundamentals.fundamentals_panel_reconciliation_job,
      fundamentals_sql.FUNDAMENTALS_PANEL_RECONCILIATION_SQL),
+    ("consensus_timeline", consensus.consensus_timeline_job, consensus_sql.CONSENSUS_TIMELINE_SQL),
+    ("analyst_accuracy_ranking", consensus.analyst_accuracy_ranking_job, consensus_sql.ANALYST_ACCURACY_RANKING_SQL),
+    ("reported_figure_revisions", revisions.reported_figure_revisions_job, revisions_sql.REPORTED_FIGURE_REVISIONS_SQL),
     ("merged_link_periods", fundamentals.merged_link_periods_job, fundamentals_sql.MERGED_LINK_PERIODS_SQL),
 ]
 
