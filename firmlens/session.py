@@ -93,6 +93,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders inside a folder, in order."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return sorted(status.getPath().getName() for status in found)
+
+
 def file_version(spark: SparkSession, path: str) -> str:
     """Full path of a file or folder; for a file also its size and time of
     change, so a rewritten file has another version."""

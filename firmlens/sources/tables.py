@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlens.session import entry_names
+
 # Tables the jobs read, by the name of their dataset in a source folder.
 SOURCE_TABLES = (
     "firm_annual_raw",
@@ -95,11 +97,8 @@ class SourceFolder:
         return read_source(self.spark, self.base_dir, name)
 
     def names(self) -> list[str]:
-        found = []
-        for entry in sorted(os.listdir(self.base_dir)):
-            if entry.endswith(".parquet"):
-                found.append(entry[: -len(".parquet")])
-        return found
+        """Tables of the folder, wherever Spark can read it."""
+        return [n.removesuffix(".parquet") for n in entry_names(self.spark, self.base_dir) if n.endswith(".parquet")]
 
     def register_views(self, names=None, prefix: str = "") -> list[str]:
         names = list(names or self.names())
