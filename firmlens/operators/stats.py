@@ -162,21 +162,42 @@ def _bracket_picks(vals: DataFrame, group_cols: list[str], brackets: DataFrame,
             .select(*group_cols, "__k", "__r", "__v"))
 
 
-def _fill_missed_ranks(vals: DataFrame, group_cols: list[str], extremes: DataFrame, targets: DataFrame,
-                       picks: DataFrame, broadcast_rows: int) -> DataFrame:
-    """``picks`` completed with every target rank it lacks, each searched
-    again between its group's minimum and maximum (``extremes`` has the
-    group columns, ``__min`` and ``__max``).  One small check runs when
-    nothing is missing; otherwise a second bracket pass covers only the
-    groups and quantiles that missed."""
-    g = group_cols
-    missing = targets.join(picks, [*g, "__k", "__r"], "left_anti")
-    if not missing.limit(1).count():
-        return picks
-    wide = (missing.select(*g, "__k").distinct().join(extremes, g)
-            .groupBy(*g).agg(F.collect_list(F.struct(F.col("__k").alias("k"), F.col("__min").alias("lo"),
-                                                     F.col("__max").alias("hi"))).alias("__br")))
-    return picks.unionByName(_bracket_picks(vals, g, wide, missing, broadcast_rows))
+def _fill_missed_ranks(vals: DataFrame, group_cols: list[str], targets: DataFrame, picks: DataFrame,
+                       broadcast_rows: int, rank_at_once: int = 100_000) -> DataFrame:
+    """``picks`` completed with every target rank it lacks.
+
+    Each missing rank has an open range of values that must hold it, at first
+    the whole group.  A sketch cuts the range at some of its values; counting
+    the values at and between the cuts tells where the rank lies, which is
+    either a cut, and then found, or a range with about a hundredth of the
+    values.  Ranges of up to ``rank_at_once`` values are ranked at once, so no
+    task ever ranks a large group.
+    """
+    from firmlens.operators.joins import broadcast_if_small
+    from firmlens.sources.catalog import stage_table
+
+    g = [*group_cols, "__k", "__r"]
+    unset = F.lit(None).cast("double")
+    left = stage_table(targets.join(picks, g, "left_anti").select(*g, unset.alias("__lo"), unset.alias("__hi"), F.lit(0).cast("bigint").alias("__before")), "missed_ranks")
+    while left.limit(1).count():
+        inside = (F.col("__lo").isNull() | (F.col("__v") > F.col("__lo"))) & (F.col("__hi").isNull() | (F.col("__v") < F.col("__hi")))
+        held = vals.join(broadcast_if_small(left, broadcast_rows), group_cols).where(inside)
+        cuts = stage_table(held.groupBy(*g).agg(
+            F.count("*").alias("__n"), F.array_distinct(F.percentile_approx("__v", [i / 128 for i in range(1, 128)], 2000)).alias("__cuts")), "rank_cuts")
+        # Even places are the ranges around the cuts, odd ones the cuts themselves.
+        smaller = F.size(F.filter("__cuts", lambda c: c < F.col("__v")))
+        place = F.when(F.col("__n") <= rank_at_once, None).otherwise(2 * smaller + F.array_contains("__cuts", F.col("__v")).cast("int"))
+        value = F.when(F.col("__n") <= rank_at_once, F.col("__v"))
+        counted = held.join(broadcast_if_small(cuts, broadcast_rows), g).groupBy(*g, "__before", "__lo", "__hi", place.alias("__place"), value.alias("__v")).agg(F.count("*").alias("__c"))
+        upto = F.sum("__c").over(Window.partitionBy(*g).orderBy("__place", "__v")) + F.col("__before")
+        hit = counted.withColumn("__upto", upto).where((F.col("__r") < F.col("__upto")) & (F.col("__r") >= F.col("__upto") - F.col("__c"))).join(cuts, g)
+        cut = F.floor(F.col("__place") / 2).cast("int")
+        found = F.coalesce("__v", F.when(F.col("__place") % 2 == 1, F.get("__cuts", cut)))
+        hit = stage_table(hit.select(*g, found.alias("__v"), F.coalesce(F.get("__cuts", cut - 1), "__lo").alias("__lo"),
+                                     F.coalesce(F.get("__cuts", cut), "__hi").alias("__hi"), (F.col("__upto") - F.col("__c")).alias("__before")), "narrowed_ranks")
+        picks = picks.unionByName(hit.where("__v IS NOT NULL").select(*g, "__v"))
+        left = hit.where("__v IS NULL").drop("__v")
+    return picks
 
 
 def _rank_plan(n: Column, p: float, rule: str) -> tuple[Column, Column, Column]:
@@ -215,9 +236,9 @@ def grouped_exact_quantiles(df: DataFrame, group_cols, value: str, probs: list[f
     group uses the narrowest width that leaves a margin of several ranks (a
     group too small for any width is bracketed by its extremes).  A second
     pass counts the values below each bracket and ranks only the values
-    inside it.  Ranks a bracket still misses are searched again between the
-    group's minimum and maximum, so the result is exact.  Null and NaN values are ignored; groups without values
-    are left out.  Result: group columns, ``n`` and one column per name.
+    inside it.  Ranks a bracket still misses are searched again in ever
+    narrower ranges, so the result is exact.  Null and NaN values are ignored;
+    groups without values are left out.  Result: group columns, ``n`` and one column per name.
     """
     from firmlens.sources.catalog import stage_table
 
@@ -249,7 +270,7 @@ def grouped_exact_quantiles(df: DataFrame, group_cols, value: str, probs: list[f
         for k in range(len(probs))]).alias("__br"))
     picks = stage_table(_bracket_picks(vals, g, brackets, targets, broadcast_rows), "quantile_picks")
 
-    picks = _fill_missed_ranks(vals, g, sketch.select(*g, "__min", "__max"), targets, picks, broadcast_rows)
+    picks = _fill_missed_ranks(vals, g, targets, picks, broadcast_rows)
 
     at = picks.join(sketch.select(*g, "n"), g)
     cols = []

@@ -279,7 +279,7 @@ def test_select_matching_case_insensitive_and_once(spark):
         select_matching(df, "roa", extra=["missing"])
 
 
-def test_missed_ranks_are_searched_between_extremes(spark):
+def test_missed_ranks_are_searched_again(spark):
     # Brackets deliberately too narrow for some ranks: the second pass must
     # find exactly the ranks the first one missed.
     from firmlens.operators.stats import _bracket_picks, _fill_missed_ranks
@@ -292,9 +292,22 @@ def test_missed_ranks_are_searched_between_extremes(spark):
         "g int, __br array<struct<k:int, lo:double, hi:double>>")
     first = _bracket_picks(vals, ["g"], brackets, targets, 100)
     assert sorted(tuple(r) for r in first.collect()) == [(1, 0, 3, 3.0), (2, 0, 1, 20.0)]
-    extremes = vals.groupBy("g").agg(F.min("__v").alias("__min"), F.max("__v").alias("__max"))
-    picks = _fill_missed_ranks(vals, ["g"], extremes, targets, first, 100)
+    picks = _fill_missed_ranks(vals, ["g"], targets, first, 100)
     got = sorted(tuple(r) for r in picks.collect())
     ordered = {g: sorted(v for k, v in rows if k == g) for g in (1, 2)}
     expect = sorted((g, k, r, ordered[g][r]) for g, k, r in [(1, 0, 0), (1, 0, 3), (1, 1, 6), (2, 0, 1)])
     assert got == expect
+
+
+def test_missed_ranks_of_a_large_group_are_narrowed_down(spark):
+    # No rank is known at first, and only 50 values may be ranked in one task.
+    from firmlens.operators.stats import _fill_missed_ranks
+
+    rnd = random.Random(10)
+    values = sorted([rnd.lognormvariate(0, 9) for _ in range(20_000)] + [7.0] * 8_000 + [-0.5] * 30)
+    vals = spark.createDataFrame([(1, v) for v in values] + [(2, 1.5)], "g int, __v double")
+    ranks = [0, 5, 29, 30, 9_000, 14_030, 20_000, len(values) - 1]
+    targets = spark.createDataFrame([(1, k, r) for k, r in enumerate(ranks)] + [(2, 0, 0)], "g int, __k int, __r long")
+    nothing = targets.withColumn("__v", F.lit(0.0)).where("false")
+    picks = _fill_missed_ranks(vals, ["g"], targets, nothing, 100, rank_at_once=50)
+    assert sorted(tuple(r) for r in picks.collect()) == [(1, k, r, values[r]) for k, r in enumerate(ranks)] + [(2, 0, 0, 1.5)]
