@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlens.session import scratch_path
+from firmlens.sources.catalog import stage_table
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -17,6 +18,4 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so that what follows doesn't repeat
     its work and a lost executor costs a read instead of a recomputation."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stage_table(df, name)
