@@ -93,6 +93,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder and what it holds, if it exists.  Only for folders that
+    the caller has made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders inside a folder, in order."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firmlens.session import remove_folder, scratch_path
+
 log = logging.getLogger("firmlens")
 
 # Metadata keys under which column labels and display formats are stored.
@@ -27,6 +33,28 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return df.sparkSession.table(name)
 
 
+# Folders of intermediate tables written inside the innermost ``staging`` block.
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged folders", default=None)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the block writes when it ends.
+
+    Jobs return lazy frames that may still read such tables, so write or
+    collect their results inside the block.  Without it, intermediate tables
+    stay in the scratch folder until whoever owns that cleans it.
+    """
+    folders: list[str] = []
+    before = _STAGED.set(folders)
+    try:
+        yield
+    finally:
+        _STAGED.reset(before)
+        for path in folders:
+            remove_folder(spark, path)
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate once to the shared scratch folder and return a
     scan of it.
@@ -34,13 +62,12 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage (a lost executor re-reads the files rather than
     recomputing the plan) and lets every later branch read the result with
     column pruning and filter pushdown instead of re-running it.  Each call
-    writes a fresh folder.
+    writes a fresh folder; :func:`staging` removes those of a block.
     """
-    import uuid
-
-    from firmlens.session import scratch_path
-
     path = scratch_path(df.sparkSession, f"stage/{name}-{uuid.uuid4().hex[:12]}")
+    folders = _STAGED.get()
+    if folders is not None:
+        folders.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

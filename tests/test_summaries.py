@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from firmlens.plans import spans
+from firmlens.plans import forecasts, spans
+from firmlens.session import entry_names, scratch_path
+from firmlens.sources.catalog import stage_table, staging
 from firmlens.sources.tables import open_library, read_source
 
 
@@ -42,3 +44,16 @@ def test_library_lists_tables_by_name(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("no table")
     library = open_library(spark, f"file://{tmp_path}")
     assert library.names() == ["a", "b"] and library["b"].count() == 3
+
+
+def test_staged_tables_go_with_their_block(spark, sf001):
+    kept = stage_table(spark.range(5), "kept")
+    before = entry_names(spark, scratch_path(spark, "stage"))
+    with staging(spark):
+        rows = forecasts.forecast_panel_attrition_job(spark, sf001).count()
+        with staging(spark):
+            inner = stage_table(spark.range(3), "inner")
+            assert inner.count() == 3
+        assert len(entry_names(spark, scratch_path(spark, "stage"))) > len(before)
+    assert rows == 5 and kept.count() == 5
+    assert entry_names(spark, scratch_path(spark, "stage")) == before
