@@ -208,13 +208,13 @@ CLUSTERED_COPY_TABLE = "daily_returns_clustered"
 def clustered_daily_copy_job(spark: SparkSession, base_dir: str, plain_table: str = PLAIN_COPY_TABLE,
                              clustered_table: str = CLUSTERED_COPY_TABLE) -> DataFrame:
     """Save the daily file with the return recomputed twice as catalog
-    tables, as read and range-clustered by (permno, date), answer the
-    standard lookup from each, and return the clustered table."""
+    tables, as read and clustered for lookups by security, by date or by
+    both, run the standard lookup on each, and return the clustered table."""
     copy = recompute_returns(read_source(spark, base_dir, "daily_returns"))
     plain = save_table(copy, plain_table)
-    clustered = save_clustered(copy, clustered_table, ["permno", "date"])
+    clustered = save_clustered(copy, clustered_table, ["permno", "date"], interleaved=True)
     for table in (plain, clustered):
-        security_date_slice(table).collect()
+        security_date_slice(table).write.format("noop").mode("overwrite").save()
     return clustered.select(*DAILY_COLUMNS)
 
 

@@ -73,17 +73,21 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def save_clustered(df: DataFrame, name: str, keys: list[str], buckets: int | None = None,
-                   mode: str = "overwrite") -> DataFrame:
+                   mode: str = "overwrite", interleaved: bool = False) -> DataFrame:
     """Save a table laid out for lookups and joins on ``keys``.
 
     Rows are range-partitioned and sorted on the keys, so each file covers a
     narrow key range and Parquet min/max statistics let a lookup skip most
-    row groups.  With ``buckets`` the table is also bucketed and sorted by the
-    first key, so joins on it need no shuffle.
+    row groups.  With ``interleaved`` they follow a space-filling curve over
+    the keys (numbers or dates) instead, and lookups by any one of them skip
+    most row groups, not only those that name the first.  With ``buckets`` the
+    table is also bucketed and sorted by the first key, so joins on it need no
+    shuffle.
     """
     spark = df.sparkSession
     n_parts = buckets or layout_partitions(df)
-    laid = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    order = [*([curve_place(df, keys)] if interleaved else []), *keys]
+    laid = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     writer = laid.write.mode(mode).format("parquet")
     if buckets:
         writer = writer.bucketBy(buckets, keys[0]).sortBy(*keys)
@@ -91,6 +95,31 @@ def save_clustered(df: DataFrame, name: str, keys: list[str], buckets: int | Non
     return spark.table(name)
 
 
+def curve_place(df: DataFrame, keys: list[str], bits: int = 6) -> Column:
+    """Place of a row on a curve that keeps rows close in every key together.
+
+    Each key's values are dealt into ``2**bits`` cells of about as many rows,
+    by one sketch of ``df``; the bits of the cells' numbers are then taken in
+    turn, the highest first.  Nulls come before all values.
+    """
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = df.agg(*[F.percentile_approx(k, shares, 2000).alias(k) for k in keys]).first()
+
+    def cell(key: str, bounds: list, first: int) -> Column:
+        """Number of the bounds, in ascending order, that a value reaches."""
+        if not bounds:
+            return F.lit(first)
+        half = len(bounds) // 2
+        return F.when(F.col(key) >= F.lit(bounds[half]), cell(key, bounds[half + 1 :], first + half + 1)).otherwise(cell(key, bounds[:half], first))
+
+    place = F.lit(0).cast("bigint")
+    for i, key in enumerate(keys):
+        own = cell(key, cuts[key] or [], 0)
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(own, bit).bitwiseAND(1).cast("bigint"), bit * len(keys) + len(keys) - 1 - i)
+    return place
+
+
 def layout_partitions(df: DataFrame) -> int:
     """Output partitions for rewriting ``df``: at least the session's shuffle
     partitions, and at least as many as its input has splits

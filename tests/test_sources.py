@@ -196,3 +196,23 @@ def test_checkpoint_dir_on_a_cluster_needs_the_setting():
     session = SimpleNamespace(sparkContext=sc, conf=conf)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_dir(session)
+
+
+def test_interleaved_layout_serves_lookups_by_either_key(spark, tmp_path):
+    """Files whose statistics rule a lookup out, by security and by day."""
+    import pyarrow.parquet as pq
+
+    days = spark.range(300).select(F.expr("date_add(date'2000-01-01', cast(id as int))").alias("date"))
+    df = spark.range(200).select(F.col("id").alias("permno")).crossJoin(days)
+    df = df.union(df.where("permno = 7")).union(df.where("permno = 3").withColumn("permno", F.lit(None).cast("bigint")))
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        saved = save_clustered(df, "interleaved_copy", ["permno", "date"], interleaved=True)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert saved.count() == df.count() and saved.exceptAll(df).count() == 0
+    files = [f.removeprefix("file:") for f in saved.inputFiles()]
+    for column, value in ((0, 100), (1, dt.date(2000, 6, 1))):
+        stats = [pq.ParquetFile("/" + f.lstrip("/")).metadata.row_group(0).column(column).statistics for f in files]
+        met = sum(s.has_min_max and s.min <= value <= s.max for s in stats)
+        assert len(files) >= 32 and 1 <= met <= len(files) / 3
