@@ -11,6 +11,7 @@ import pytest
 from firmlens.plans import daily, daily_sql, events, events_sql, forecasts, forecasts_sql
 from firmlens.plans import disagreement, disagreement_sql, returns, returns_sql
 from firmlens.plans import consensus, consensus_sql, links_audit, links_audit_sql, revisions, revisions_sql
+from firmlens.plans import market, market_sql
 from firmlens.plans import fundamentals, fundamentals_sql, study, study_sql
 from tests.compare import compare, duckdb_over
 from tests.conftest import source_dirs
@@ -80,6 +81,8 @@ CASES = [
     ("analyst_accuracy_ranking", consensus.analyst_accuracy_ranking_job, consensus_sql.ANALYST_ACCURACY_RANKING_SQL),
     ("reported_figure_revisions", revisions.reported_figure_revisions_job, revisions_sql.REPORTED_FIGURE_REVISIONS_SQL),
     ("source_link_audit", links_audit.source_link_audit_job, links_audit_sql.SOURCE_LINK_AUDIT_SQL),
+    ("security_year_betas", market.security_year_betas_job, market_sql.SECURITY_YEAR_BETAS_SQL),
+    ("industry_monthly_returns", market.industry_monthly_returns_job, market_sql.INDUSTRY_MONTHLY_RETURNS_SQL),
     ("merged_link_periods", fundamentals.merged_link_periods_job, fundamentals_sql.MERGED_LINK_PERIODS_SQL),
 ]
 
