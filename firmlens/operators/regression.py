@@ -1,10 +1,11 @@
 """Ordinary least squares on Spark.
 
-Every pass over rows is a distributed aggregation: one for means, one for
-centred cross-products.  Only the ``(k+1) x (k+1)`` moment matrix reaches the
-driver, where NumPy solves it.  Terms that are exact linear combinations of
-earlier ones are detected on the centred covariance matrix and reported with
-null statistics, as statistical packages mark redundant terms.
+Models of a whole table come from triangular factors: each task reduces its
+rows to one, and factors merge into that of all rows, which NumPy solves.
+Models of many groups come from two aggregations, for means and for centred
+cross-products, and are solved on the executors.  Terms that are linear
+combinations of earlier ones are reported with null statistics, as statistical
+packages mark redundant terms.
 
 Student t and F tail probabilities use the regularized incomplete beta
 function, evaluated by its continued fraction.
@@ -26,6 +27,10 @@ from firmlens.functions.util import null_if_nan
 
 # Relative residual variance below which a predictor counts as redundant.
 REDUNDANCY_TOLERANCE = 1e-10
+# The same as a length, where orthogonal factors allow a closer look.
+COLLINEAR_TOLERANCE = 1e-11
+# Factors of tasks are merged in so many groups before they reach the driver.
+MERGED_AT_ONCE = 64
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -155,62 +160,134 @@ def _complete(cols: list[str]) -> Column:
     return cond
 
 
+@dataclass
+class Factor:
+    """Rows reduced to their number, column means, and a triangular factor
+    whose cross-product is that of the centred columns."""
+
+    n: int
+    means: np.ndarray
+    r: np.ndarray
+
+
+def row_factor(x: np.ndarray) -> Factor:
+    """Factor of some rows."""
+    means = x.mean(0) if len(x) else np.zeros(x.shape[1])
+    return Factor(len(x), means, np.linalg.qr(x - means, mode="r"))
+
+
+def merged_factor(parts: list[Factor]) -> Factor:
+    """Factor of all the parts' rows together.  Factors are stacked and made
+    triangular again by orthogonal steps, so no precision is lost to squares."""
+    parts = [p for p in parts if p.n] or parts[:1]
+    n = sum(p.n for p in parts)
+    means = sum(p.n * p.means for p in parts) / max(1, n)
+    shifts = [np.sqrt(p.n) * (p.means - means) for p in parts]
+    return Factor(n, means, np.linalg.qr(np.vstack([*[p.r for p in parts], *shifts]), mode="r"))
+
+
 def ols_fit_many(df: DataFrame, specs: list[tuple[str, list[str]]],
                  where: Column | None = None) -> list[OlsModel]:
     """Least squares of each ``(target, predictors)`` in ``specs`` with an
     intercept, every model on its own complete rows of ``df`` (optionally
     restricted by ``where``).
 
-    All models share two aggregations over the data: per-model counts and
-    means, then per-model centred sums of squares and cross-products, each
-    masked to the model's complete rows.  So fitting many models on a large
-    sample costs two scans, not two per model, and only the small moment
-    matrices reach the driver.
+    One pass serves all models: each task reduces its rows to a small
+    triangular factor per model, and factors are merged, first in groups on
+    the executors and then on the driver.  Predictors that are nearly combinations of
+    others keep the precision that squared sums would lose.
     """
     data = df if where is None else df.where(where)
     used = sorted({c for t, xs in specs for c in [t, *xs]})
     data = data.select(*[null_if_nan(F.col(c).cast("double")).alias(c) for c in used])
-    conds = [_complete([t, *xs]) for t, xs in specs]
-
-    first_exprs = []
-    for m, (t, xs) in enumerate(specs):
-        first_exprs.append(F.count_if(conds[m]).alias(f"n_{m}"))
-        first_exprs += [F.avg(F.when(conds[m], F.col(c))).alias(f"m_{m}_{i}") for i, c in enumerate([t, *xs])]
-    first = data.agg(*first_exprs).collect()[0]
-
-    means, second_exprs = {}, []
-    for m, (t, xs) in enumerate(specs):
-        names = [t, *xs]
-        if not first[f"n_{m}"]:
-            continue
-        means[m] = np.array([first[f"m_{m}_{i}"] for i in range(len(names))], dtype=float)
-        centred = [F.col(c) - F.lit(float(means[m][i])) for i, c in enumerate(names)]
-        for i in range(len(names)):
-            for j in range(i, len(names)):
-                second_exprs.append(F.sum(F.when(conds[m], centred[i] * centred[j])).alias(f"s_{m}_{i}_{j}"))
-    second = data.agg(*second_exprs).collect()[0] if second_exprs else None
+    columns = [[used.index(c) for c in [*xs, t]] for t, xs in specs]
+    schema = "part int, model int, factor binary"
+
+    def as_table(part: int, factors: dict[int, Factor]):
+        import pyarrow as pa
+
+        packed = [np.concatenate([[f.n], f.means, f.r.ravel()]).tobytes() for f in factors.values()]
+        return pa.record_batch({"part": pa.array([part] * len(factors), pa.int32()), "model": pa.array(list(factors), pa.int32()),
+                                "factor": pa.array(packed, pa.binary())})
+
+    def unpacked(model: int, packed: bytes) -> Factor:
+        values, p = np.frombuffer(packed), len(columns[model])
+        return Factor(int(values[0]), values[1 : p + 1], values[p + 1 :].reshape(-1, p))
+
+    def reduced(batches):
+        from pyspark import TaskContext
+
+        held: dict[int, Factor] = {}
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            for m, own in enumerate(columns):
+                rows = x[:, own]
+                new = row_factor(rows[~np.isnan(rows).any(1)])
+                held[m] = merged_factor([held[m], new]) if m in held else new
+        if held:
+            yield as_table(TaskContext.get().partitionId() % MERGED_AT_ONCE, held)
+
+    def merged(table):
+        import pyarrow as pa
+
+        parts = [unpacked(m, f) for m, f in zip(table["model"].to_pylist(), table["factor"].to_pylist())]
+        first = table.slice(0, 1)
+        return pa.Table.from_batches([as_table(first["part"][0].as_py(), {first["model"][0].as_py(): merged_factor(parts)})])
+
+    # The functions are sent with this module's code, so workers need only NumPy and PyArrow.
+    module = sys.modules[__name__]
+    cloudpickle.register_pickle_by_value(module)
+    try:
+        found = data.mapInArrow(reduced, schema).groupBy("part", "model").applyInArrow(merged, schema).collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(module)
 
     models = []
-    for m, (t, xs) in enumerate(specs):
-        n = int(first[f"n_{m}"])
-        if n == 0:
-            terms = ["intercept", *xs]
-            models.append(OlsModel(t, xs, 0, {x: None for x in terms}, {x: None for x in terms}, [],
-                                   0.0, 0.0, 0.0, float("nan")))
-            continue
-        p = len(xs) + 1
-        S = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                S[i, j] = S[j, i] = second[f"s_{m}_{i}_{j}"]
-        models.append(_solve(t, xs, n, means[m], S))
+    for m, (target, xs) in enumerate(specs):
+        parts = [unpacked(m, r["factor"]) for r in found if r["model"] == m]
+        whole = merged_factor(parts) if parts else Factor(0, np.zeros(0), np.zeros((0, 0)))
+        models.append(_solve_factor(target, xs, whole))
     return models
 
 
+def _solve_factor(target: str, predictors: list[str], whole: Factor) -> OlsModel:
+    """The model behind the factor of its predictors and target, in this order."""
+    terms = ["intercept", *predictors]
+    if not whole.n:
+        return OlsModel(target, predictors, 0, dict.fromkeys(terms), dict.fromkeys(terms), [], 0.0, 0.0, 0.0, float("nan"))
+    x, y = whole.r[:, :-1], whole.r[:, -1]
+    kept: list[int] = []
+    basis = np.zeros((len(x), 0))
+    for j in range(len(predictors)):
+        left = x[:, j] - basis @ (basis.T @ x[:, j])
+        left = left - basis @ (basis.T @ left)
+        size = np.linalg.norm(left)
+        if size > COLLINEAR_TOLERANCE * np.linalg.norm(x[:, j]) and size > 0:
+            basis = np.column_stack([basis, left / size])
+            kept.append(j)
+    k, dfe = len(kept), whole.n - len(kept) - 1
+    triangle = basis.T @ x[:, kept]
+    inverse = np.linalg.inv(np.triu(triangle)) if k else np.zeros((0, 0))
+    along = basis.T @ y
+    b = inverse @ along
+    off = y - basis @ along
+    ss_model, ss_error, ss_total = float(along @ along), float(off @ off), float(y @ y)
+    means = whole.means[:-1][kept]
+    sigma = math.sqrt(ss_error / dfe) if dfe > 0 else None
+    estimates, errors = dict.fromkeys(predictors), dict.fromkeys(predictors)
+    for place, j in enumerate(kept):
+        estimates[predictors[j]] = float(b[place])
+        errors[predictors[j]] = None if sigma is None else float(sigma * np.linalg.norm(inverse[place]))
+    estimates["intercept"] = float(whole.means[-1] - b @ means)
+    errors["intercept"] = None if sigma is None else float(sigma * math.sqrt(1 / whole.n + np.linalg.norm(means @ inverse) ** 2))
+    return OlsModel(target, predictors, whole.n, estimates, errors, [predictors[j] for j in kept],
+                    ss_model, ss_error, ss_total, float(whole.means[-1]))
+
+
 def ols_fit(df: DataFrame, target: str, predictors: list[str], where: Column | None = None) -> OlsModel:
     """Least squares of ``target`` on ``predictors`` with an intercept, on
-    the complete rows of ``df`` (optionally restricted by ``where``): two
-    aggregations, means then centred cross-products."""
+    the complete rows of ``df`` (optionally restricted by ``where``), in one
+    pass."""
     return ols_fit_many(df, [(target, predictors)], where)[0]
 
 

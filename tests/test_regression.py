@@ -161,3 +161,17 @@ def test_persistence_by_industry_matches_numpy_per_group(spark, sf001):
         for t, b, s in zip(["intercept", "cfo", "accruals"], beta, se):
             assert got[(industry, t)]["estimate"] == pytest.approx(b, rel=1e-7, abs=1e-10)
             assert got[(industry, t)]["std_error"] == pytest.approx(s, rel=1e-6)
+
+
+def test_nearly_collinear_predictors_match_numpy(spark):
+    # The third predictor differs from the sum of the others by a ten-millionth.
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(500, 3))
+    X[:, 2] = X[:, 0] + X[:, 1] + 1e-7 * X[:, 2]
+    y = 50 + X @ np.array([1.0, 2.0, 3.0]) + 1e-6 * rng.normal(size=500)
+    df = spark.createDataFrame([(float(v), *map(float, x)) for v, x in zip(y, X)], "y double, a double, b double, c double").repartition(7)
+    m = ols_fit(df, "y", ["a", "b", "c"])
+    beta = np.linalg.lstsq(np.column_stack([np.ones(500), X]), y, rcond=None)[0]
+    assert np.allclose([m.estimates[t] for t in ["intercept", "a", "b", "c"]], beta, rtol=1e-6)
+    exact = ols_fit(df.withColumn("d", F.col("a") - 2 * F.col("b")), "y", ["a", "b", "d"])
+    assert exact.estimates["d"] is None and exact.kept == ["a", "b"]
