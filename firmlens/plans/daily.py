@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.functions.dates import stat_day_number
+from firmlens.functions.dates import date_literal, stat_day_number
 from firmlens.functions.util import null_if_nan
 from firmlens.operators.columns import select_matching
 from firmlens.operators.joins import broadcast_if_small
@@ -27,12 +27,15 @@ DAILY_COLUMNS = ["cusip", "permno", "permco", "issuno", "hexcd", "hsiccd", "date
 
 # The lookup a table's layout is judged by: one security over three days.
 DEFAULT_PERMNO = 77
-DEFAULT_FIRST = dt.date(2018, 1, 3)
-DEFAULT_LAST = dt.date(2018, 1, 5)
+DEFAULT_FIRST = "03jan2018"
+DEFAULT_LAST = "05jan2018"
 
 
-def _as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+def _day(value: dt.date | str) -> Column:
+    """A day given as a date, or as text like 2018-01-03 or 03jan2018."""
+    if isinstance(value, str) and not value[:4].isdigit():
+        return date_literal(value)
+    return F.lit(value).cast("date")
 
 
 def security_date_slice(daily: DataFrame, permno: int = DEFAULT_PERMNO, first=DEFAULT_FIRST,
@@ -42,9 +45,8 @@ def security_date_slice(daily: DataFrame, permno: int = DEFAULT_PERMNO, first=DE
     Both predicates are plain comparisons on stored columns, so they are
     pushed to the Parquet reader and skip row groups of a sorted copy.
     """
-    lo, hi = _as_date(first), _as_date(last)
-    rows = daily.where((F.col("permno") == F.lit(permno)) & (F.col("date") >= F.lit(lo))
-                       & (F.col("date") <= F.lit(hi)))
+    rows = daily.where((F.col("permno") == F.lit(permno)) & (F.col("date") >= _day(first))
+                       & (F.col("date") <= _day(last)))
     return rows.select("permno", "date", null_if_nan("ret").alias("ret"))
 
 

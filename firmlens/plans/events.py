@@ -140,6 +140,7 @@ def enforcement_release_firms(releases: DataFrame, firm_annual: DataFrame) -> Da
     ``gvkey`` is null unless there is exactly one candidate.  Firms are
     reduced to one row per id and per name before they meet the releases.
     """
+    firm_annual = firm_annual.where("gvkey IS NOT NULL")
     found = [F.count_distinct("gvkey").alias("n"), F.min("gvkey").alias("g")]
     by_id = firm_annual.where("cik IS NOT NULL").groupBy(F.col("cik").alias("id")).agg(F.struct(*found).alias("by_id"))
     named = firm_annual.select("gvkey", _plain_name("conm").alias("name")).distinct()

@@ -8,8 +8,8 @@ import numpy as np
 
 from firmlens.operators.panel import panel_neighbours
 from firmlens.operators.ranks import quantile_groups
-from firmlens.plans.daily import column_profile
-from firmlens.plans.events import restatement_risk_scores
+from firmlens.plans.daily import column_profile, security_date_slice
+from firmlens.plans.events import enforcement_release_firms, restatement_risk_scores
 from firmlens.plans.fundamentals import merged_link_periods
 from firmlens.sources.catalog import recent_reports
 
@@ -66,3 +66,16 @@ def test_risk_scores_satisfy_the_likelihood_equations(spark):
         assert abs((left * x).mean()) < 1e-5
     assert recent_reports("restatement risk, holdout year")[-1][1]["auc"] > 0.6
     assert restatement_risk_scores(panel, restated.where("false")).where("probability IS NOT NULL").count() == 0
+
+
+def test_days_can_be_written_in_several_ways(spark, sf001):
+    daily = spark.read.parquet(f"{sf001}/daily_returns.parquet")
+    slices = [security_date_slice(daily, 77, *days) for days in (("03jan2018", "05jan2018"), ("2018-01-03", "2018-01-05"), (dt.date(2018, 1, 3), dt.date(2018, 1, 5)))]
+    plans = [s._jdf.queryExecution().optimizedPlan().toString() for s in slices]
+    assert all(">= 2018-01-03" in p and "<= 2018-01-05" in p for p in plans)  # constants, which the scan can use
+
+
+def test_a_firm_row_without_a_firm_id_hides_no_candidate(spark):
+    releases = spark.createDataFrame([(1, 5, "Some Firm", 2000)], "p_aaer long, cik long, coname string, yeara int")
+    firms = spark.createDataFrame([(None, "0000000005", "x"), ("g", None, "SOME  firm ")], "gvkey string, cik string, conm string")
+    assert [tuple(r)[4:] for r in enforcement_release_firms(releases, firms).collect()] == [("name", 1, "g")]
