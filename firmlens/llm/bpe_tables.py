@@ -26,6 +26,9 @@ from firmlens.llm.chunks import PieceTable, distinct_chunks, distinct_values, te
 RANK_FILE = "byte_bpe_50k.tiktoken"
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BLOCK_BYTES = 192  # whole characters of 2, 3 and 4 bytes in a run of the same one
+SEAM_TOKENS = 8
+
 # State: one row per token, with the place and id of its successor and the
 # rank at which both merge.  Each step replaces the first token of the word's
 # best pair, drops the second and looks up the ranks of the new neighbours.
@@ -81,6 +84,7 @@ class BpeTables:
         self._create("merges", pair=pair, rank=rank.astype(np.int32))
         self._create("vocabulary", token=np.array(list(ranks.values()), np.int32), piece=pa.array([t.hex() for t in ranks]))
         self.words = regex.compile(WORD_PATTERN)
+        self.pieces = {rank: token for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         # Where runs of ids are cut for decoding: before a leading space, and around ids without a letter.
         self.leads, self.marks = np.zeros((2, max(ranks.values()) + 2), bool)
@@ -102,8 +106,46 @@ class BpeTables:
         return [ids[one[0]] if len(one) == 1 else np.concatenate([ids[w] for w in one]) for one in words]
 
     def _merge(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words by the recursive query, some 200,000 bytes at a time."""
+        """Ids of words.
+
+        A long word is cut into blocks, and the ids around each cut are made
+        anew.  A row of ids is that of its bytes if every two neighbours in it
+        are those of their own bytes, so only the seams need a look; where one
+        fails, the word is tried again in larger blocks.
+        """
         raw = [w.encode() for w in words]
+        found: list = [None] * len(raw)
+        todo, size = list(range(len(raw))), BLOCK_BYTES
+        while todo:
+            blocks = [[raw[i][a : a + size if a + 2 * size <= len(raw[i]) else None] for a in range(0, max(1, len(raw[i]) - size + 1), size)] for i in todo]
+            ids = iter(self._contracted(list(chain.from_iterable(blocks))))
+            for i, joined in zip(todo, self._joined([[next(ids) for _ in own] for own in blocks])):
+                found[i] = joined
+            todo, size = [i for i in todo if found[i] is None], 4 * size
+        return found
+
+    def _joined(self, words: list[list[np.ndarray]]) -> list[np.ndarray | None]:
+        """Ids of words from those of their blocks; None where that fails."""
+        text = lambda ids: b"".join(self.pieces[i] for i in ids.tolist())
+        reach = [min(SEAM_TOKENS, (min(map(len, own)) - 1) // 2) for own in words]
+        cut = [len(own) > 1 and k > 0 for own, k in zip(words, reach)]
+        made = iter(self._contracted([text(a[-k:]) + text(b[:k]) for own, k, c in zip(words, reach, cut) if c for a, b in zip(own, own[1:])]))
+        found: list = []
+        edges: list[list[tuple[int, int]]] = []
+        for own, k, c in zip(words, reach, cut):
+            edges.append([])
+            found.append(own[0] if len(own) == 1 else None)
+            if c:
+                seams = [next(made) for _ in own[1:]]
+                edges[-1] = [pair for a, s, b in zip(own, seams, own[1:]) for pair in ((int(a[-k - 1]), int(s[0])), (int(s[-1]), int(b[k])))]
+                inner = [own[0][:-k], *[x for s, b in zip(seams, own[1:]) for x in (s, b[k:-k])]]
+                found[-1] = np.concatenate([*inner, own[-1][-k:]])
+        pairs = list(dict.fromkeys(chain.from_iterable(edges)))
+        whole = {p for p, ids in zip(pairs, self._contracted([self.pieces[a] + self.pieces[b] for a, b in pairs])) if tuple(ids.tolist()) == p}
+        return [ids if whole.issuperset(own) else None for ids, own in zip(found, edges)]
+
+    def _contracted(self, raw: list[bytes]) -> list[np.ndarray]:
+        """Ids of byte strings by the recursive query, some 200,000 bytes at a time."""
         order = sorted(range(len(raw)), key=lambda i: len(raw[i]))
         found: list = [None] * len(raw)
         first = 0

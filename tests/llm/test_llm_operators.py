@@ -42,6 +42,22 @@ def test_table_driven_bpe_round_trip(docs):
     assert bpe_tables.encode_and_decode(docs.where("false"), path).count() == 0
 
 
+def test_long_words_have_the_ids_of_the_tokenizer_library():
+    import tiktoken
+    from tiktoken.load import load_tiktoken_bpe
+
+    path = tokenizer_path(bpe_tables.RANK_FILE)
+    library = tiktoken.Encoding("test", pat_str=bpe_tables.WORD_PATTERN, mergeable_ranks=load_tiktoken_bpe(path), special_tokens={})
+    r = np.random.default_rng(4)
+    letters = lambda alphabet, n: "".join(r.choice(list(alphabet), n))
+    texts = [letters("abcdefghijklmnopqrstuvwxyz", n) for n in (383, 384, 385, 1000, 5000)] + [letters("etaoinß漢é", 4000), letters("ab", 3000), letters("=-", 3000)]
+    texts += [c * n for c in ("a", "=", "漢", "é", "A", "7") for n in (577, 4001)] + ["the" * 2000, "abcdefg" * 900, letters("0123456789", 900)]
+    texts = [t[:1500] if t[0].isdigit() else t for t in texts] + [letters("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", 100_000)]
+    got = bpe_tables.bpe_tables(path).encode(pa.array(texts)).to_pylist()
+    for text, ids in zip(texts, got):
+        assert ids == library.encode_ordinary(text)
+
+
 def test_simple8b_round_trip():
     r = np.random.default_rng(1)
     for v in ([], [0], [2**64 - 1, 15 << 60, 2**60, 5], r.integers(0, 50_000, 9000), r.integers(0, 2, 9000), [2**64 - 1] * 5000):
