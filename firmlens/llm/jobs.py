@@ -85,7 +85,11 @@ def license_notices_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_verdicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL; where no rule fits, URLs
-    are judged by what the texts of pages with similar URLs are like."""
+    are judged by what the texts of pages with similar URLs are like.
+
+    No table labels URLs, and where a page's text has little to do with its
+    URL, as in generated pages, such verdicts say next to nothing: pass real
+    labels to ``filter_urls`` to filter by them."""
     pages = read_table(spark, source_dir, "pages")
     return url_filter.filter_urls(pages, URL_RULES, url_filter.page_verdicts(pages))
 

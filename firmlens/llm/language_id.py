@@ -49,6 +49,13 @@ def gram_counts(texts: pa.Array) -> np.ndarray:
     return np.bincount(row * GRAMS + keys, counts, len(texts) * GRAMS).astype(np.float32).reshape(len(texts), GRAMS)
 
 
+def counted_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that both the texts and their counts, 16 KB each, stay small."""
+    for part in text_slices(batch, column, SLICE_BYTES):
+        for i in range(0, len(part), 1000):
+            yield part.slice(i, 1000)
+
+
 def has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
@@ -103,7 +110,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = np.zeros(GRAMS, np.int64), 0
         for batch in batches:
-            for part in text_slices(batch, 0, SLICE_BYTES):
+            for part in counted_slices(batch, 0):
                 found += (gram_counts(part.column(0)) > 0).sum(0)
                 n += len(part)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, GRAMS)), pa.array(np.append(n, found))], names=["gram", "n"])
@@ -119,7 +126,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 1, SLICE_BYTES):
+            for part in counted_slices(batch, 1):
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([c.tobytes() for c in gram_counts(part.column(1))], pa.binary())], names=["lang", "counts"])
 
     sample = rows.where(place < picked[F.col("lang")]).select("lang", "text").mapInArrow(sampled, "lang string, counts binary").limit(2 * max_documents).toPandas() if sizes else None
@@ -152,9 +159,7 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, len(others), SLICE_BYTES):
-                for i in range(0, len(rows), 1000):  # a row takes 16 KB of counts
-                    part = rows.slice(i, 1000)
-                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, model.predict(part.column(len(others))))], names=names)
+            for part in counted_slices(batch, len(others)):
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, model.predict(part.column(len(others))))], names=names)
 
     return df.mapInArrow(run, schema)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firmlens.llm.expressions import let, without
 from firmlens.llm.storage import staged
+from firmlens.operators.joins import broadcast_if_small
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -117,21 +118,25 @@ def _squared_distance(names: list[str]) -> Column:
     return total
 
 
-def _estimates(rows: DataFrame, keys: list[str], names: list[str], scale: float) -> DataFrame:
-    """Centre and Cholesky factor of the covariance of each group's rows."""
+def _factored(found: DataFrame, names: list[str]) -> DataFrame:
+    """Replace covariances c_i_j by their Cholesky factor l_i_j."""
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    sums = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)] + [F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs]
-    found = rows.groupBy(*keys).agg(*sums)
     for i, j in pairs:
-        value = F.col(f"c_{i}_{j}") * scale
-        if i == j:
-            value = value + FEATURES[names[i]] ** 2
+        value = F.col(f"c_{i}_{j}")
         for k in range(j):
             value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
         found = found.withColumn(f"l_{i}_{j}", F.sqrt(value) if i == j else value / F.col(f"l_{j}_{j}"))
     return found.drop(*[f"c_{i}_{j}" for i, j in pairs])
 
 
+def _estimates(rows: DataFrame, keys: list[str], names: list[str], scale: float) -> DataFrame:
+    """Centre and Cholesky factor of the covariance of each group's rows."""
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    sums = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)]
+    sums += [(F.covar_pop(names[i], names[j]) * scale + (FEATURES[names[i]] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, j in pairs]
+    return _factored(rows.groupBy(*keys).agg(*sums), names)
+
+
 def robust_estimates(rows: DataFrame, names: list[str], steps: int = 4, share: float = 0.75) -> DataFrame:
     """Minimum-covariance-determinant estimate of each ``grp``.
 
@@ -152,9 +157,9 @@ def robust_estimates(rows: DataFrame, names: list[str], steps: int = 4, share: f
     columns = ["grp", "start", *centres, *[f"l_{i}_{j}" for i in range(len(names)) for j in range(i + 1)]]
     found = staged(robust.select(columns).union(plain.select(columns)), "estimates")
     for _ in range(steps):
-        measured = rows.join(found, "grp").select("grp", "start", *names, _squared_distance(names).alias("d"))
+        measured = rows.join(broadcast_if_small(found), "grp").select("grp", "start", *names, _squared_distance(names).alias("d"))
         near = staged(measured.groupBy("grp", "start").agg(F.percentile_approx("d", share, 1000).alias("limit")), "estimates")
-        subset = measured.join(near, ["grp", "start"]).where("d <= limit")
+        subset = measured.join(broadcast_if_small(near), ["grp", "start"]).where("d <= limit")
         found = staged(_estimates(subset, ["grp", "start"], names, scale).select(columns), "estimates")
     size = F.lit(1.0)
     for i in range(len(names)):
@@ -163,39 +168,56 @@ def robust_estimates(rows: DataFrame, names: list[str], steps: int = 4, share: f
     return found.join(best, ["grp", "start"]).drop("start")
 
 
-def judge(stats: DataFrame, lang: str = "lang", source: str = "source", probability: float = 0.99999, least: int = 200) -> DataFrame:
+def _blended(own: DataFrame, wider: DataFrame, key: str, n: str, names: list[str], equal_size: int) -> DataFrame:
+    """Estimates of groups, each drawn towards that of the wider group named
+    by ``key`` as if this had ``equal_size`` documents, the group's own ``n``."""
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    figures = [f"m_{i}" for i in range(len(names))] + [f"l_{i}_{j}" for i, j in pairs]
+    wide = wider.select(F.col("grp").alias(key), F.struct(*figures).alias("wide"))
+    weight = F.col(n) / (F.col(n) + equal_size)
+    mix = lambda a, b: weight * a + (1 - weight) * b
+
+    def covariance(i: int, j: int, of: str) -> Column:
+        total = F.lit(0.0)
+        for k in range(j + 1):
+            total = total + F.col(f"{of}l_{i}_{k}") * F.col(f"{of}l_{j}_{k}")
+        return total
+
+    apart = lambda i: F.col(f"m_{i}") - F.col(f"wide.m_{i}")
+    joined = own.join(wide, key).select(
+        *[c for c in own.columns if c not in figures],
+        *[mix(F.col(f"m_{i}"), F.col(f"wide.m_{i}")).alias(f"m_{i}") for i in range(len(names))],
+        *[(mix(covariance(i, j, ""), covariance(i, j, "wide.")) + weight * (1 - weight) * apart(i) * apart(j)).alias(f"c_{i}_{j}") for i, j in pairs])
+    return _factored(joined, names)
+
+
+def judge(stats: DataFrame, lang: str = "lang", source: str = "source", probability: float = 0.99999, equal_size: int = 200) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows with the columns
     of ``with_statistics``, which are read several times.
 
     A text fails the base rules with fewer than 10 words or with over a fifth
     of its words in repeated windows.  Of the others, one is rejected if its
     squared distance exceeds the chi-square quantile of ``probability``.  A
-    null language or source is a value like any other.  Sources with fewer
-    than ``least`` judged documents in a language are estimated together, and
-    languages for which even that leaves fewer, too.  Outliers stay only if they
-    are cleaner than usual: words of usual length, and no rate of symbols or
-    repeats above its centre.
+    null language or source is a value like any other.  The estimate of each
+    language and source is drawn towards that of the language, and this one
+    towards that of all documents, with the weight of ``equal_size``
+    documents: the fewer a group has, the more it is judged by the others.
     """
-    others = [c for c in stats.columns if c not in ("base_failed", "distance", "kept", "grp", *FEATURES)]
+    others = [c for c in stats.columns if c not in ("base_failed", "distance", "kept", "own", *FEATURES)]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = stats.select(*[F.col(f"`{c}`") for c in others], failed.alias("base_failed")).withColumns(_features())
-    own, shared, rest = (F.to_json(F.struct(*x)) for x in ((F.col(f"`{lang}`").alias("l"), F.col(f"`{source}`").alias("s")), (F.col(f"`{lang}`").alias("l"), F.lit(True).alias("rest")), (F.lit(True).alias("rest"),)))
-    rows = rows.withColumns({"own": own, "shared": shared})
-
-    sizes = rows.where("NOT base_failed").groupBy("own", "shared").agg(F.count("*").alias("n"))
-    small = sizes.where(F.col("n") < least).groupBy("shared").agg(F.sum("n").alias("together"))
-    target = F.when(F.col("n") >= least, F.col("own")).when(F.col("together") >= least, F.col("shared")).otherwise(rest)
-    groups = staged(sizes.join(small, "shared", "left").select("own", target.alias("grp")), "quality-groups")
+    by_source, by_lang = F.to_json(F.struct(F.col(f"`{lang}`").alias("l"), F.col(f"`{source}`").alias("s"))), F.to_json(F.struct(F.col(f"`{lang}`").alias("l"), F.lit(True).alias("all")))
+    rows = rows.withColumn("own", by_source)
 
     names = list(FEATURES)
-    judged = rows.where("NOT base_failed").join(groups, "own").select("grp", *names)
-    found = robust_estimates(staged(judged, "quality-features"), names)
-    where = groups.join(found, "grp").drop("grp")
+    groups = F.array(F.col("own"), by_lang, F.lit("all"))
+    judged = staged(rows.where("NOT base_failed").select(groups.alias("groups"), *names), "quality-features")
+    found = staged(robust_estimates(judged.select(F.explode("groups").alias("grp"), *names), names), "estimates")
+    sizes = judged.groupBy("groups").agg(F.count("*").alias("n")).select(F.get("groups", 0).alias("own"), F.get("groups", 1).alias("lang"), "n")
+    langs = sizes.groupBy("lang").agg(F.sum("n").alias("n")).withColumn("every", F.lit("all"))
+    by_lang = _blended(langs.join(found, langs["lang"] == found["grp"]).drop("lang"), found, "every", "n", names, equal_size)
+    blended = _blended(sizes.join(found, sizes["own"] == found["grp"]).drop("grp"), by_lang, "lang", "n", names, equal_size).drop("lang", "n")
     limit = _chi2_quantile(probability, len(names) // 2)
-    worse = F.lit(False)
-    for i, name in enumerate(names):
-        off = F.col(name) - F.col(f"m_{i}")
-        worse = worse | ((F.abs(off) if name == "x0" else off) > 3 * FEATURES[name])
-    rows = rows.join(where, "own", "left").withColumn("distance", F.when(~F.col("base_failed"), _squared_distance(names)))
-    kept = ~F.col("base_failed") & ~(F.coalesce(F.col("distance") > limit, F.lit(False)) & F.coalesce(worse, F.lit(False)))
+    rows = rows.join(broadcast_if_small(staged(blended, "estimates")), "own", "left").withColumn("distance", F.when(~F.col("base_failed"), _squared_distance(names)))
+    kept = ~F.col("base_failed") & ~F.coalesce(F.col("distance") > limit, F.lit(False))
     return rows.select(*[F.col(f"`{c}`") for c in others], "base_failed", "distance", kept.alias("kept"))

@@ -129,6 +129,7 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, rounds: int = 8, steps: int
             sizes = ends[used] - starts[used]
             own = np.concatenate([grams[a:b] for a, b in zip(starts[used], ends[used])])
             network.fit_batch(own, np.cumsum(sizes) - sizes, at, labels[owner[chosen[j : j + batch]]].astype(np.float32))
+    network.moments.clear()  # only fitting needs them; the model goes to every task
     return ToxicityModel(network, float(np.mean(labels)) / 2 if len(labels) else 0.0)
 
 

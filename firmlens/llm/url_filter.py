@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlens.llm.quality_outliers import with_statistics
 from firmlens.llm.storage import staged
+from firmlens.operators.joins import broadcast_if_small
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FEATURES = ["length", "host_length", "labels", "depth", "digits", "hyphens", "entropy", "parameters", "fragment", "secure", "suffix_rate", "suffix_count"]
@@ -120,6 +121,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: D
     known = known.where("url IS NOT NULL AND verdict IN ('allow', 'block')").distinct()
     known = staged(with_host_and_path(known).withColumn("label", (F.col("verdict") == "block").cast("double")), "labelled-urls")
     suffixes = known.groupBy(suffix(F.col("host")).alias("s_name")).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("s_rate"), F.log1p(F.count("*")).alias("s_count"))
+    suffixes = broadcast_if_small(staged(suffixes, "suffixes"))  # most pages share a few suffixes
     kinds = [r["verdict"] for r in known.select("verdict").distinct().collect()]
     if len(kinds) == 2:
         sample = staged(known.orderBy(F.xxhash64("url"), "url", "verdict").limit(max_labelled), "sampled-urls")

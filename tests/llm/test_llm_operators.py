@@ -164,6 +164,56 @@ def test_quality_statistics_and_outliers(spark, docs):
     assert {r["doc_id"] for r in quality_outliers.judge(stats.union(letters)).where("NOT kept").collect()} == {0, 1000}
 
 
+def test_outlier_estimates_equal_a_plain_version(spark):
+    """The same steps in NumPy: two starts, then the nearest three quarters again and again."""
+    names, r = list(quality_outliers.FEATURES), np.random.default_rng(8)
+    x = r.normal(size=(900, 4)) * [0.2, 0.3, 0.1, 0.2] + [1.6, 0.4, 0.2, 0.1]
+    x[:120] += [0, 2, 1, 0]
+    floor, share = np.diag([quality_outliers.FEATURES[n] ** 2 for n in names]), 0.75
+    bound = quality_outliers._chi2_quantile(share, 2)
+    scale = share / quality_outliers._chi2(bound, 3)
+    rank = lambda v, p: np.sort(v)[int(np.ceil(p * len(v))) - 1]
+    low, middle, high = ([rank(c, p) for c in x.T] for p in (0.25, 0.5, 0.75))
+    spread = np.maximum((np.array(high) - low) / 1.349, np.sqrt(np.diag(floor)))
+    found = []
+    for centre, covariance in ((np.array(middle), np.diag(spread**2)), (x.mean(0), np.cov(x.T, bias=True) + floor)):
+        for _ in range(4):
+            off = x - centre
+            d = np.einsum("ij,jk,ik->i", off, np.linalg.inv(covariance), off)
+            own = x[d <= rank(d, share)]
+            centre, covariance = own.mean(0), np.cov(own.T, bias=True) * scale + floor
+        found.append((np.linalg.det(covariance), centre, covariance))
+    _, centre, covariance = min(found, key=lambda f: f[0])
+    rows = spark.createDataFrame([("g", *map(float, v)) for v in x], f"grp string, {', '.join(f'{n} double' for n in names)}").repartition(5)
+    got = quality_outliers.robust_estimates(rows, names).first()
+    factor = np.array([[got[f"l_{i}_{j}"] if j <= i else 0.0 for j in range(4)] for i in range(4)])
+    assert np.allclose([got[f"m_{i}"] for i in range(4)], centre, atol=2e-3)
+    assert np.allclose(factor @ factor.T, covariance, atol=2e-3)
+
+
+def test_verdicts_dont_jump_with_the_size_of_a_source(spark):
+    stats = lambda n: spark.createDataFrame(
+        [(i, "en", "a" if i < n else "b", 300, 1500 + i % 50 + 40 * (i < n), i % 9, 0, 0) for i in range(900)],
+        "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    first, second = ({r["doc_id"]: r["distance"] for r in quality_outliers.judge(stats(n)).where("doc_id < 150").collect()} for n in (199, 200))
+    assert all(abs(first[i] - second[i]) < 0.05 * (1 + first[i]) for i in first)
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    prose = lambda i: " ".join(f"word{(i * 31 + j * (i + 7)) % 997}" for j in range(60))
+    own = ["row_key", "score", "own", "shared", "counts", "grp", "x0", "x3", "n_words", "kept", "distance", "base_failed", "fingerprint", "component_id", "given_1", "id", "toxic", "a.b"]
+    rows = [(i, prose(i % 30), "en", f"s{i % 2}", *[f"{c}{i}" for c in own]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"`{c}` string" for c in own))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 0, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == rows[:30]  # the last ten repeat the first texts
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(30))
+
+
 def test_licence_inside_a_document(spark):
     rows = [(1, "Some prose.\nReleased under the MIT  License!\nMore."), (2, "The licence of this work is open."), (3, None), (4, "")]
     got = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
