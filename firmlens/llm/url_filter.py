@@ -95,7 +95,7 @@ def page_verdicts(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
     words.  Markup, scripts, styles, comments and navigation don't count.
     Pages without html have no label.
     """
-    hidden = r"(?is)<!--.*?-->|<(script|style|nav|footer|head)\b.*?</\1\s*>|<[^>]*>"
+    hidden = r"(?is)<(?:!--.*?-->|(script|style|nav|footer|head)\b.*?</\1\s*>|[^>]*>)"
     text = F.regexp_replace(F.regexp_replace(F.col(f"`{html}`"), hidden, " "), "&(amp|lt|gt);", "&")
     rows = pages.where(F.col(f"`{html}`").isNotNull()).select(F.col(f"`{url}`").alias("url"), text.alias("text"))
     poor = (F.col("n_words") < 10) | (5 * F.col("n_repeat_words") > F.col("n_words")) | (10 * F.col("n_symbols") > F.col("n_words"))
