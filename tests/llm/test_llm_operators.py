@@ -319,3 +319,23 @@ def test_toxicity_and_language_on_held_out_texts(spark):
     assert all(found[i] == lang for i, _, lang, _ in rows[300:400])
     assert [found[i] for i in (1000, 1001, 1002)] == ["und"] * 3
     assert toxicity.fit_windows(pa.array([], pa.string()), np.zeros(0)).scores(pa.array(["a", None])).max() < 1e-6
+
+
+def test_scorers_of_empty_tables_and_very_long_texts(spark):
+    words = np.random.default_rng(9).choice(["alpha", "beta", "gamma", "delta", "epsilon"], 300_000)
+    rows = [(1, " ".join(words), "en"), (2, "x" * 1_000_000, "en"), (3, None, None), (4, "eine kleine Notiz", "de"), (None, "alpha beta", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(4, 1), (1, 0)], "doc_id long, toxic int")
+    nothing = docs.where("false")
+    for learned in (docs, nothing):
+        languages, toxic = language_id.fit_languages(learned), toxicity.fit_toxicity(learned, labels)
+        for given, n in ((docs, 5), (nothing, 0)):
+            named = language_id.with_language(given, languages).collect()
+            scored = toxicity.with_toxicity(given, toxic).collect()
+            assert len(named) == len(scored) == n
+            assert all(0 <= r["score"] <= 1 for r in [*named, *scored])
+            assert {r["lang_pred"] for r in named if r["doc_id"] == 3} <= {language_id.UNKNOWN}
+    assert license_scan.license_notices(nothing).count() == 0
+    assert {r["doc_id"] for r in license_scan.license_notices(docs).collect()} == set()
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert url_filter.filter_urls(pages, jobs.URL_RULES, url_filter.page_verdicts(pages)).count() == 0
