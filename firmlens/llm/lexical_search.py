@@ -21,6 +21,7 @@ from firmlens.llm.storage import staged
 from firmlens.llm.words import LETTERS_AND_DIGITS, word_codes
 
 QUERIES_AT_ONCE = 2_000
+TERMS_AT_ONCE = 4_096
 SCORES_AT_ONCE = 1 << 22
 
 
@@ -126,26 +127,32 @@ def _rank_block(docs: DataFrame, asked: list, k: int, doc_id: str, text: str) ->
     n, total = bags.agg(F.count("*"), F.sum("length")).first()
     weights = np.array([math.floor(1000 * math.log((2 * n + 2) / (2 * int(df) + 1))) for df in term_documents(bags, len(terms))], np.int64)
     kind = np.float64 if weights.sum() * 10**6 < 2**53 else np.int64  # doubles are exact there, and fast
-    held = np.zeros((len(terms), len(ids)), kind)
-    for i, own in enumerate(of_query):
-        held[own, i] = 1
-    shared = docs.sparkSession.sparkContext.broadcast((ids, weights, held))
+    holds = np.array(sorted((t, i) for i, own in enumerate(of_query) for t in own.tolist()), np.int64).reshape(-1, 2).T
+    shared = docs.sparkSession.sparkContext.broadcast((ids, weights, holds))
     classes = bag_classes(bags.withColumn("m", F.expr(f"50 + (50 * length * {n}) div {max(1, total or 0)}")), k)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, weights, held = shared.value
+        ids, weights, (held_term, held_by) = shared.value
         bar = np.ones(len(ids), np.int64)
         query = score = first = np.zeros(0, np.int64)
         members: list[np.ndarray] = []
-        size = max(1, SCORES_AT_ONCE // max(1, *held.shape))
+        width = min(TERMS_AT_ONCE, len(weights))
+        size = max(1, SCORES_AT_ONCE // max(1, width, len(ids)))
         for batch in batches:
             for i in range(0, len(batch), size):
                 part = batch.slice(i, size)
                 row, term, tf = _entries(part.column(1))
                 m = part.column(0).to_numpy()
-                matrix = np.zeros((len(part), len(weights)), held.dtype)
-                matrix[row, term] = weights[term] * (10**9 * tf // (1000 * tf + 20 * m[row]))
-                scores = (matrix @ held).astype(np.int64)
+                value = weights[term] * (10**9 * tf // (1000 * tf + 20 * m[row]))
+                scores = np.zeros((len(part), len(ids)), kind)
+                for low in range(0, len(weights), width or 1):
+                    a, b = np.searchsorted(held_term, (low, low + width))
+                    own = (term >= low) & (term < low + width)
+                    worth, held = np.zeros((len(part), width), kind), np.zeros((width, len(ids)), kind)
+                    worth[row[own], term[own] - low] = value[own]
+                    held[held_term[a:b] - low, held_by[a:b]] = 1
+                    scores += worth @ held
+                scores = scores.astype(np.int64)
                 at, q = np.nonzero(scores >= bar)
                 bounds, values = value_offsets(part.column(2)), part.column(2).values.to_numpy()
                 query, score = np.append(query, q), np.append(score, scores[at, q])
