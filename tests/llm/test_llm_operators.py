@@ -221,7 +221,7 @@ def test_licence_inside_a_document(spark):
 
 
 def test_usual_licence_wordings_inside_prose(spark):
-    mpl = license_scan.LICENSE_TEXTS["MPL-2.0 header"]
+    mpl = license_scan.LICENSE_TEXTS["MPL-2.0"]
     texts = {
         "Licensed under the MIT License.": {"MIT"},
         "Licensed under CC BY 4.0.": {"CC-BY-4.0"},
@@ -229,8 +229,8 @@ def test_usual_licence_wordings_inside_prose(spark):
         "The text is under the Creative Commons Attribution-ShareAlike 3.0 licence, the code under the GNU\nLGPL v2.1 or later.": {"CC-BY-SA-3.0", "LGPL-2.1"},
         "Use it under the terms of the GNU General Public License, version 2.": {"GPL-2.0"},
         "SPDX-License-Identifier: MIT": {"MIT"},
-        f"{'We wrote this long ago. ' * 9}{mpl.replace('Form', 'File')} {'More prose follows here. ' * 9}": {"MPL-2.0", "MPL-2.0 header"},
-        license_scan.LICENSE_TEXTS["LGPL-3.0 header"]: {"LGPL-3.0 header", "LGPL"},
+        f"{'We wrote this long ago. ' * 9}{mpl.replace('Form', 'File')} {'More prose follows here. ' * 9}": {"MPL-2.0"},
+        license_scan.LICENSE_TEXTS["LGPL-3.0"]: {"LGPL-3.0"},
         "He works under the MIT roof and has a driving license mit Foto.": set(),
     }
     got = license_scan.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
@@ -238,6 +238,24 @@ def test_usual_licence_wordings_inside_prose(spark):
     assert found == list(texts.values())
 
 
+def test_every_licence_wording_is_found_under_one_name(spark):
+    known = [(name, text) for name, texts in license_scan.license_templates().items() for text in texts]
+    rows = [(i, f"We wrote this long ago. Our work is shared {text} and everybody may read on here.") for i, (_, text) in enumerate(known)]
+    got = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, name) for i, (name, _) in enumerate(known)]
+    pairs = lambda text: set(zip(text.split(), text.split()[1:]))
+    for r in got:
+        a, b = pairs(r["passage"]), pairs(r["template"])
+        assert r["dice"] == pytest.approx(2 * len(a & b) / (len(a) + len(b)))
+
+
+def test_licences_anywhere_in_very_long_texts(spark):
+    notices = {0: "under the MIT license", 1_999: "under the ISC license", 3_997: "under the zlib license", 30_000: "under CC BY-NC 4.0"}
+    text = " ".join(notices.get(i, "word") for i in range(30_001))
+    got = license_scan.license_notices(spark.createDataFrame([(1, text), (1, text), (None, "x" * 300_000)], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == sorted([(1, n) for n in ("MIT", "ISC", "Zlib", "CC-BY-NC-4.0")] * 2)
+
+
 def test_repeated_words_do_not_rule_out_a_licence(spark):
     df = spark.createDataFrame([(1, "one two three four one two three four four five six")], "doc_id long, text string")
     got = license_scan.license_notices(df, {"counted": "one two three four five six"}).collect()
