@@ -4,8 +4,9 @@ A token folder holds Parquet files whose rows are *segments*: runs of whole
 documents in ascending order of their id, packed by Simple-8b.  A segment
 names its documents, how many ids each has, and the word at which each block
 of numbers begins, so it can be read by itself.  ``shard`` numbers the
-segments' tasks in order; ids before a document are those of earlier shards
-and segments and of earlier documents in its own.
+segments' tasks in order, and ``before`` counts the ids of a shard's earlier
+segments; ids before a document are those of earlier shards, these, and those
+of earlier documents in its own segment.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from firmlens.llm.chunks import text_slices
 from firmlens.llm.tokenization import encode_array
 
 SEGMENT_SCHEMA = (
-    "shard int, segment int, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, block_words array<int>, words binary"
+    "shard int, segment int, before long, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>, block_words array<int>, words binary"
 )
 
 
@@ -40,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, doc_id: s
     rows = rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, segment = TaskContext.get().partitionId(), 0
+        shard, segment, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for part in text_slices(batch, 1):
                 ids, offsets = encode_array(part.column(1), tokenizer_file, end_id)
@@ -49,29 +50,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, doc_id: s
                     [
                         pa.array([shard], pa.int32()),
                         pa.array([segment], pa.int32()),
+                        pa.array([before], pa.int64()),
                         pa.array([len(ids)], pa.int64()),
                         pa.ListArray.from_arrays([0, len(part)], part.column(0)),
                         pa.ListArray.from_arrays([0, len(part)], pa.array(np.diff(offsets), pa.int64())),
                         pa.ListArray.from_arrays([0, len(begins)], pa.array(begins, pa.int32())),
                         pa.array([words.astype("<u8").tobytes()], pa.binary()),
                     ],
-                    names=["shard", "segment", "n_tokens", "doc_ids", "doc_tokens", "block_words", "words"],
+                    names=["shard", "segment", "before", "n_tokens", "doc_ids", "doc_tokens", "block_words", "words"],
                 )
-                segment += 1
+                segment, before = segment + 1, before + len(ids)
 
     rows.mapInArrow(run, SEGMENT_SCHEMA).write.parquet(path)
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
-    """Segments with ``start``, the number of ids before each."""
+    """Segments with ``start``, the number of ids before each.  Only the
+    shards' totals are exchanged, one row for each task that wrote."""
     files = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     shards = files.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    shards = shards.select("shard", before.alias("shard_start"))
-    within = Window.partitionBy("shard").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("shard", "segment", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("before"))
-    starts = starts.join(shards, "shard").select("shard", "segment", (F.col("shard_start") + F.col("before")).alias("start"))
-    return files.join(starts, ["shard", "segment"])
+    earlier = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    shards = shards.select("shard", F.coalesce(earlier, F.lit(0)).alias("shard_start"))
+    return files.join(F.broadcast(shards), "shard").withColumn("start", F.col("shard_start") + F.col("before"))
 
 
 def _read(spark: SparkSession, path: str, last: str, make) -> DataFrame:
