@@ -24,6 +24,7 @@ WINDOW = 48
 STRIDE = 40
 LONGEST = 30  # characters of a word; longer runs are cut into overlapping pieces
 PIECE = 8
+SLICE_BYTES = 2 << 20  # text scored at once in a task
 
 
 def _words(chunk: str) -> list[str]:
@@ -164,7 +165,7 @@ def with_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", keep_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, len(others)):
+            for part in text_slices(batch, len(others), SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(names) - 1], pa.array(model.scores(part.column(len(others))))], names=names)
 
     return df.mapInArrow(run, schema)
