@@ -43,12 +43,13 @@ def aggregate_over_intervals(points: DataFrame, intervals: DataFrame, keys: list
     ``intervals`` run from ``first`` to before ``after``.  ``figures`` maps
     each new column to how it is combined (``sum``, ``min`` or ``max``) and
     the interval's own value.  Points in no interval get nulls.  A key with
-    many intervals is summed up in parts before any of it is shuffled.
+    many intervals is summed up in parts before any of it is shuffled.  Cells
+    are never broadcast, as there are several for each point and interval.
     """
     cells = intervals.select(*keys, F.explode(interval_cells(F.col(first), F.col(after))).alias("__cell"),
                              *[value.alias(name) for name, (_, value) in figures.items()])
     combined = [F.expr(f"{how}(`{name}`)").alias(name) for name, (how, _) in figures.items()]
     cells = cells.groupBy(*keys, "__cell").agg(*combined)
     asked = points.select(*keys, at, F.explode(point_cells(F.col(at), F.col(largest))).alias("__cell")).distinct()
-    found = asked.join(cells, [*keys, "__cell"]).groupBy(*keys, at).agg(*combined)
-    return points.join(found, [*keys, at], "left")
+    found = asked.join(cells.hint("merge"), [*keys, "__cell"]).groupBy(*keys, at).agg(*combined)
+    return points.join(found.hint("merge"), [*keys, at], "left")

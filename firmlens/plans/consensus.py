@@ -22,7 +22,9 @@ def consensus_timeline(estimates: DataFrame) -> DataFrame:
     An analyst's latest forecasts stay in force until they forecast again;
     different values of one day all count.  Days are numbered within a
     result, and each forecast becomes an interval of these numbers, so a day's
-    figures don't need all forecasts of the result in one place.
+    figures don't need all forecasts of the result in one place.  Both tables
+    grow with the forecasts, so they are joined by shuffle: their files are so
+    small for their rows that Spark would broadcast them.
     """
     made = annual_estimates(estimates)
     stated = made.groupBy(*RESULT, "analyst_id", "estdats").agg(
@@ -35,7 +37,8 @@ def consensus_timeline(estimates: DataFrame) -> DataFrame:
     days = stage_table(days.withColumns({
         "day": F.row_number().over(result.orderBy("estdats")) - 1, "days": F.count("*").over(result).cast("int")}), "forecast-days")
     ends = days.select(*RESULT, F.col("estdats").alias("replaced"), F.col("day").alias("after"))
-    held = stated.join(days.select(*RESULT, "estdats", "day", "days"), [*RESULT, "estdats"]).join(ends, [*RESULT, "replaced"], "left")
+    numbered = days.select(*RESULT, "estdats", "day", "days")
+    held = stated.join(numbered.hint("merge"), [*RESULT, "estdats"]).join(ends.hint("merge"), [*RESULT, "replaced"], "left")
     held = held.withColumn("after", F.coalesce("after", "days"))
     found = aggregate_over_intervals(days, held, RESULT, "day", "days", "day", "after", {
         "n_analysts": ("sum", F.lit(1)), "n_values": ("sum", F.col("values")), "total": ("sum", F.col("total")),

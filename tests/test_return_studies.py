@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from firmlens.plans.consensus import consensus_timeline
 from firmlens.plans.disagreement import disagreement_panel, disagreement_study
 from firmlens.plans.fundamentals import reconcile_panels
 from firmlens.plans.returns import accrual_portfolio_returns, announcement_returns
@@ -80,3 +81,16 @@ def test_panels_are_compared_by_security_and_year(spark):
     swapped = {(r["permno"], r["fyear"]): r["status"] for r in reconcile_panels(b, a).collect()}
     names = {"only_a": "only_b", "only_b": "only_a"}
     assert swapped == {k: names.get(s, s) for k, s in status.items()}
+
+
+def test_consensus_day_by_day_without_broadcasts(spark):
+    day = lambda d: dt.date(2000, 2, d)
+    made = [(1, day(1), 1.0), (2, day(2), 4.0), (2, day(2), 6.0), (2, day(2), 6.0), (1, day(4), 3.0), (3, day(4), None)]
+    estimates = spark.createDataFrame([("A", a, "EPS", "ANN", END, on, v) for a, on, v in made],
+                                      "ticker string, analyst_id long, measure string, fiscalp string, fpedats date, estdats date, value double")
+    got = consensus_timeline(estimates)
+    rows = sorted(tuple(r)[2:] for r in got.collect())
+    assert rows == [(day(1), 1, 1, 1.0, 1.0, 1.0), (day(2), 1, 2, pytest.approx(11 / 3), 1.0, 6.0), (day(4), 1, 2, pytest.approx(13 / 3), 3.0, 6.0)]
+    # Every table grows with the forecasts, however small its files are.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
