@@ -5,18 +5,17 @@ one more for each doubling of its count: an n-gram of level L is entered L
 times, with the numbers 1 to L.  Its level is read back by probing for 1, 2, 3
 and so on until a probe misses.  A level is never too low, and rarely too high.
 
-What the filter holds is bounded whatever the corpus: n-grams count from a
-frequency of one in ``1 / LEAST_SHARE`` tokens on, and because an n-gram's level never
-exceeds its count in units of that least count, all n-grams of one length
-together make at most ``1 / LEAST_SHARE`` entries.  So it can be broadcast.
-Smaller corpora than that keep every n-gram.
+The filter holds every n-gram of the corpus, in segments of about equal size.
+A small filter is broadcast.  A larger one stays a table: texts send the
+n-grams they hold to its segments, and get their levels back.  Both ways find
+the same levels, so scores don't depend on which one is taken.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +27,14 @@ from firmlens.llm.chunks import text_slices
 from firmlens.llm.storage import staged
 from firmlens.llm.words import word_codes, word_hashes
 
-LEAST_SHARE = 2.0**-27
+BROADCAST_BYTES = 2**28  # filters up to this size are broadcast
 FREQUENT_SHARE = 2.0**-21  # words from this frequency on: their exact counts are broadcast, at most 2**21 of them
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and before its first word
 PROBES = 4
 BITS_PER_ENTRY = 10
 TOKENS_PER_SEGMENT = 2**20
 GRAMS_AT_ONCE = 4_000_000
+TEXT_BYTES_PER_PART = 2**24  # texts whose n-grams are looked up together in a filter that isn't broadcast
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -105,8 +105,23 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Middle of the counts that a key's level stands for."""
-        levels = self.levels(keys)
-        return np.where(levels > 0, (3 * self.least * 2.0 ** (levels - 1) - 1) / 2, 0)
+        return _middle(self.levels(keys), self.least)
+
+
+@dataclass
+class FoundLevels:
+    """Levels that a filter has given for ``keys``, which ascend."""
+
+    keys: np.ndarray
+    found: np.ndarray
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        return _middle(self.found[np.searchsorted(self.keys, keys)], 1)
+
+
+def _middle(levels: np.ndarray, least: int) -> np.ndarray:
+    """Middle of the counts that a level stands for."""
+    return np.where(levels > 0, (3 * least * 2.0 ** (levels - 1) - 1) / 2, 0)
 
 
 def _grams(words: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]:
@@ -125,7 +140,8 @@ def _grams(words: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]
 class NgramModel:
     """What scoring needs of a corpus: its tokens and distinct tokens, counts
     of all words as a table (word, n) and of the frequent ones as arrays, and
-    the filter of n-gram counts up to ``order``."""
+    the filter of n-gram counts up to ``order``: the table of its ``segments``
+    and, if it is small, the whole."""
 
     order: int
     tokens: int
@@ -134,7 +150,9 @@ class NgramModel:
     word_counts: DataFrame | None
     frequent: np.ndarray
     frequent_counts: np.ndarray
-    filter: CountFilter
+    segments: DataFrame | None
+    n_segments: int
+    filter: CountFilter | FoundLevels | None
     prior: float
 
     def log_probabilities(self, words: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -212,16 +230,22 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
 
 
-def count_filter(docs: DataFrame, text: str, order: int, tokens: int) -> CountFilter:
-    """The filter of all n-grams of up to ``order`` tokens.
+def _by_segment(keys: np.ndarray, segments: int, *values: np.ndarray) -> list[pa.Array]:
+    """Segments that hold some of the ascending keys, and for each, as bytes,
+    its keys and what belongs to them."""
+    own, starts = np.unique(_segment(keys, segments), return_index=True)
+    ends = np.append(starts, len(keys))
+    lists = [pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(own), [None, pa.py_buffer(ends * x.itemsize), pa.py_buffer(x)]).cast(pa.binary()) for x in (keys, *values)]
+    return [pa.array(own.view(np.int64)), *lists]
+
+
+def filter_segments(docs: DataFrame, text: str, order: int, segments: int) -> DataFrame:
+    """The filter of all n-grams of up to ``order`` tokens: a row (segment,
+    words) for each segment that holds any.
 
     Tasks count the n-grams of their texts and send each segment its own,
-    packed.  Segments are as many as keep each to about a million tokens'
-    n-grams; a task adds one up and makes its bits, and only those, whose
-    number is bounded, come to the driver.
+    packed; a task adds one segment up and makes its bits.
     """
-    segments = 1 << max(0, math.ceil(math.log2(max(1, tokens) * order / TOKENS_PER_SEGMENT)))
-    least = max(1, math.ceil(tokens * LEAST_SHARE))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -229,10 +253,7 @@ def count_filter(docs: DataFrame, text: str, order: int, tokens: int) -> CountFi
         def packed() -> pa.RecordBatch:
             keys, counts = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            own, starts = np.unique(_segment(keys, segments), return_index=True)
-            ends = np.append(starts, len(keys))
-            lists = [pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(own), [None, pa.py_buffer(ends * x.itemsize), pa.py_buffer(x)]).cast(pa.binary()) for x in (keys, counts.astype(np.uint32))]
-            return pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), *lists], names=["segment", "keys", "counts"])
+            return pa.RecordBatch.from_arrays(_by_segment(keys, segments, counts.astype(np.uint32)), names=["segment", "keys", "counts"])
 
         for batch in batches:
             for part in text_slices(batch, 0):
@@ -246,15 +267,26 @@ def count_filter(docs: DataFrame, text: str, order: int, tokens: int) -> CountFi
     def built(group: pa.Table) -> pa.Table:
         keys, counts = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in (("keys", np.uint64), ("counts", np.uint32)))
         keys, counts = _summed(keys, counts.astype(np.int64))
-        keys, counts = keys[counts >= least], counts[counts >= least]
-        return pa.table({"segment": group["segment"][:1], "words": pa.array([CountFilter.built(keys, _levels(counts // least)).tobytes()], pa.binary())})
+        return pa.table({"segment": group["segment"][:1], "words": pa.array([CountFilter.built(keys, _levels(counts)).tobytes()], pa.binary())})
 
     rows = docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(dealt, "segment bigint, keys binary, counts binary")
-    found = rows.groupBy("segment").applyInArrow(built, "segment bigint, words binary")
-    parts = {r["segment"]: r["words"] for r in found.collect()}
-    sizes = np.array([len(parts.get(s, bytes(8))) // 8 for s in range(segments)], np.uint64)
-    words = np.frombuffer(b"".join(parts.pop(s, bytes(8)) for s in range(segments)), np.uint64)
-    return CountFilter(words, np.cumsum(sizes) - sizes, sizes, least)
+    return staged(rows.groupBy("segment").applyInArrow(built, "segment bigint, words binary"), "ngram-filter")
+
+
+def count_filter(table: DataFrame, segments: int) -> CountFilter | None:
+    """The whole filter from the table of its segments; None if it is too
+    large to be broadcast."""
+    if (table.agg(F.sum(F.length("words"))).first()[0] or 0) > BROADCAST_BYTES:
+        return None
+    sizes = np.ones(segments, np.uint64)
+    for r in table.select("segment", (F.length("words") / 8).cast("bigint").alias("size")).collect():
+        sizes[r["segment"]] = r["size"]
+    starts = np.cumsum(sizes) - sizes
+    words = np.zeros(int(sizes.sum()), np.uint64)
+    for r in table.toLocalIterator():  # a few segments at once, so that the driver holds the filter only once
+        own = np.frombuffer(r["words"], np.uint64)
+        words[int(starts[r["segment"]]) :][: len(own)] = own
+    return CountFilter(words, starts, sizes, 1)
 
 
 def fit_ngrams(docs: DataFrame, text: str = "text", order: int = 2, prior: float = 300.0) -> NgramModel:
@@ -267,8 +299,63 @@ def fit_ngrams(docs: DataFrame, text: str = "text", order: int = 2, prior: float
     sums = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("key") == int(END.view(np.int64)), F.col("n")))).first()
     tokens, distinct, texts = (int(x or 0) for x in sums)
     frequent = counts.where(F.col("n") >= max(1, math.ceil(tokens * FREQUENT_SHARE))).toPandas().sort_values("key")
-    found = count_filter(docs, text, order, tokens)
-    return NgramModel(order, tokens, distinct, texts, counts, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), found, prior)
+    # As many segments as keep each to about a million tokens' n-grams.
+    segments = 1 << max(0, math.ceil(math.log2(max(1, tokens) * order / TOKENS_PER_SEGMENT)))
+    table = filter_segments(docs, text, order, segments)
+    return NgramModel(order, tokens, distinct, texts, counts, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
+                      table, segments, count_filter(table, segments), prior)
+
+
+def _held_grams(texts: pa.RecordBatch, column: int, order: int) -> np.ndarray:
+    """Distinct keys, in ascending order, of the n-grams of all texts."""
+    found = [np.zeros(0, np.uint64)]
+    for part in text_slices(texts, column):
+        hashes, codes, bounds = _hashed(part.column(column))
+        found.append(np.unique(np.concatenate([hashes, *_grams(hashes[codes], _begins(bounds), order)[1:]])))
+    return np.unique(np.concatenate(found))
+
+
+def _whole(group: pa.Table) -> pa.RecordBatch:
+    """A group's rows in one batch."""
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(c.chunks) for c in group.columns], names=group.column_names)
+
+
+def _scored_in_parts(rows: DataFrame, model: NgramModel, scored: Callable[[pa.RecordBatch, FoundLevels], Iterator[pa.RecordBatch]], schema: T.StructType) -> DataFrame:
+    """Score ``rows`` (row, text) by a filter that stays a table.
+
+    Rows are dealt into parts by what they hold, so a part has the same
+    n-grams however often it is made.  Levels come back in the order of a
+    part's distinct n-grams, which is also that of their segments.
+    """
+    order, segments = model.order, model.n_segments
+    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_PART
+    plain = [f"row.`{f.name}`" for f in rows.schema["row"].dataType if "map<" not in f.dataType.simpleString()]
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("text", *plain), F.lit(parts)))
+
+    def asked(group: pa.Table) -> pa.Table:
+        own, keys = _by_segment(_held_grams(_whole(group.select(["text"])), 0, order), segments)
+        return pa.table({"part": pa.array([group["part"][0].as_py()] * len(own), pa.int64()), "segment": own, "keys": keys})
+
+    def answered(questions: pa.Table, held: pa.Table) -> pa.Table:
+        if not len(questions):
+            return pa.table({"part": pa.array([], pa.int64()), "segment": pa.array([], pa.int64()), "levels": pa.array([], pa.binary())})
+        words = np.frombuffer(held["words"][0].as_py(), np.uint64) if len(held) else np.zeros(1, np.uint64)
+        segment = CountFilter(words, np.zeros(1, np.uint64), np.array([len(words)], np.uint64), 1)
+        keys = questions["keys"].to_pylist()
+        levels = segment.levels(np.frombuffer(b"".join(keys), np.uint64)).astype(np.int8)
+        ends = np.cumsum([0, *map(len, keys)]) // 8
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(keys), [None, pa.py_buffer(ends), pa.py_buffer(levels)]).cast(pa.binary())
+        return pa.table({"part": questions["part"], "segment": questions["segment"], "levels": found})
+
+    def joined(group: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _whole(group.select(["row", "text"]))
+        levels = b"".join(answers.sort_by("segment")["levels"].to_pylist())
+        found = FoundLevels(_held_grams(texts, 1, order), np.frombuffer(levels, np.int8).astype(np.int64))
+        return pa.Table.from_batches(scored(texts, found))
+
+    questions = rows.groupBy("part").applyInArrow(asked, "part bigint, segment bigint, keys binary")
+    answers = questions.groupBy("segment").cogroup(model.segments.groupBy("segment")).applyInArrow(answered, "part bigint, segment bigint, levels binary")
+    return rows.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(joined, schema)
 
 
 def with_log_probability(df: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
@@ -287,10 +374,10 @@ def with_log_probability(df: DataFrame, model: NgramModel, text: str = "text") -
     kept = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.struct(F.lit(0).alias("none"))
     rows = df.select(kept.alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
     schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL("n_tokens bigint, n_known bigint, known double, score double, rare array<bigint>, times array<bigint>").fields])
-    shared = spark.sparkContext.broadcast(NgramModel(**vars(model) | {"word_counts": None}))
+    shared = spark.sparkContext.broadcast(NgramModel(**vars(model) | {"word_counts": None, "segments": None}))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+    def run(batches: Iterator[pa.RecordBatch], found: FoundLevels | None = None) -> Iterator[pa.RecordBatch]:
+        m = replace(shared.value, filter=found or shared.value.filter)
         for batch in batches:
             for part in text_slices(batch, 1):
                 hashes, codes, bounds = _hashed(part.column(1))
@@ -309,7 +396,11 @@ def with_log_probability(df: DataFrame, model: NgramModel, text: str = "text") -
                 columns = [part.column(0), pa.array(np.diff(bounds)), pa.array(total(frequent[codes].astype(np.int64))), pa.array(total(logs[codes])), pa.array(scores), *lists]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    scored = staged(rows.mapInArrow(run, schema).withColumn("id", F.monotonically_increasing_id()), "scored-texts")
+    if model.filter:
+        scored = rows.mapInArrow(run, schema)
+    else:
+        scored = _scored_in_parts(rows, model, lambda texts, found: run(iter([texts]), found), schema)
+    scored = staged(scored.withColumn("id", F.monotonically_increasing_id()), "scored-texts")
     rare = scored.select("id", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("id", F.col("w.rare").alias("key"), "w.times")
     found = rare.join(model.word_counts, "key").groupBy("id").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("added"))
     base = F.col("known") + F.coalesce("added", F.lit(0.0)) - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,31 @@ def test_known_sequences_score_higher(docs):
     assert score[0] > score[1] + 1
 
 
+def test_scores_are_the_same_by_a_filter_too_large_to_broadcast(docs, monkeypatch):
+    def scores():
+        model = ngram_model.fit_ngrams(docs.where("doc_id < 7"), order=3)
+        found = ngram_model.with_log_probability(docs, model).collect()
+        return model, sorted((r["doc_id"] or -1, r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in found)
+
+    monkeypatch.setattr(ngram_model, "TOKENS_PER_SEGMENT", 500)
+    small, want = scores()
+    monkeypatch.setattr(ngram_model, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(ngram_model, "TEXT_BYTES_PER_PART", 5000)
+    large, got = scores()
+    assert small.filter and not large.filter and large.n_segments > 8
+    assert len(got) == 12 and [r[:3] for r in got] == [r[:3] for r in want]
+    assert np.allclose([r[3:] for r in got], [r[3:] for r in want], rtol=1e-12)
+
+
+def test_sequences_that_occur_once_count_in_a_corpus_of_any_size(docs, monkeypatch):
+    counts = ngram_model.word_counts
+    monkeypatch.setattr(ngram_model, "word_counts", lambda *a: counts(*a).withColumn("n", F.col("n") * 2**27))  # as if of a large corpus
+    held = ngram_model.fit_ngrams(docs.where("doc_id = 6")).filter
+    hashes, codes, bounds = ngram_model._hashed(pa.array([TEXTS[6]]))
+    for keys in ngram_model._grams(hashes[codes], ngram_model._begins(bounds), 2):
+        assert (held.levels(keys) >= 1).all()
+
+
 def test_scores_without_texts(docs):
     nothing = ngram_model.fit_ngrams(docs.where("false"))
     assert {(r["base_score"], r["score"], r["n_known"]) for r in ngram_model.with_log_probability(docs, nothing).collect()} == {(0.0, 0.0, 0)}
