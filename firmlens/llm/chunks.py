@@ -121,9 +121,10 @@ class PieceTable:
 
     def __init__(self, resolve: Callable[[list], Sequence], dtype: type = np.int32, limit: int = 600_000):
         self.resolve, self.dtype, self.limit = resolve, dtype, limit
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all keys."""
         self.codes: dict = {}
         self.values = np.zeros(0, self.dtype)
         self.starts = np.zeros(1, np.int64)
@@ -131,7 +132,7 @@ class PieceTable:
     def find(self, keys: list) -> np.ndarray:
         """The place of each key in the table, after adding the new ones."""
         if len(self.codes) > self.limit:
-            self._clear()
+            self.clear()
         codes = self.codes
         new = [k for k in keys if k not in codes]
         if new:

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from firmlens.llm.chunks import text_slices
 from firmlens.llm.storage import staged
-from firmlens.llm.tokenization import encode_array
+from firmlens.llm.tokenization import encode_array, piece_table
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+SLICE_BYTES = 2 << 20  # text encoded at once in a task
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, doc_id: str = "doc_id", text: str = "text", end_id: int = 0) -> DataFrame:
@@ -38,24 +39,30 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, doc_id
     """
     rows = docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"), F.col(f"`{text}`").alias("text"))
 
+    def cut(part: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = encode_array(part.column(1), tokenizer_file, end_id)
+        sizes = np.diff(offsets)
+        pieces = -(-sizes // capacity)
+        row = np.repeat(np.arange(len(sizes)), pieces)
+        number = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        first = sizes - (pieces - 1) * capacity
+        begin = np.where(number == 0, 0, first[row] + (number - 1) * capacity)
+        length = np.where(number == 0, first[row], capacity)
+        raw = memoryview(ids.astype("<u4")).cast("B")
+        at = (offsets[row] + begin) * 4
+        crc = [zlib.crc32(raw[a:b]) for a, b in zip(at.tolist(), (at + length * 4).tolist())]
+        return pa.RecordBatch.from_arrays(
+            [part.column(0).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(begin, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
+            names=["doc_id", "piece", "start", "length", "ids_crc32"],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = None
         for batch in batches:
-            for part in text_slices(batch, 1):
-                ids, offsets = encode_array(part.column(1), tokenizer_file, end_id)
-                sizes = np.diff(offsets)
-                pieces = -(-sizes // capacity)
-                row = np.repeat(np.arange(len(sizes)), pieces)
-                number = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                first = sizes - (pieces - 1) * capacity
-                begin = np.where(number == 0, 0, first[row] + (number - 1) * capacity)
-                length = np.where(number == 0, first[row], capacity)
-                raw = memoryview(ids.astype("<u4")).cast("B")
-                at = (offsets[row] + begin) * 4
-                crc = [zlib.crc32(raw[a:b]) for a, b in zip(at.tolist(), (at + length * 4).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(begin, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+            table = piece_table(tokenizer_file)
+            yield from map(cut, text_slices(batch, 1, SLICE_BYTES))
+        if table:
+            table.clear()  # the worker stays for other work, which needs the memory
 
     return rows.mapInArrow(run, PIECE_SCHEMA)
 

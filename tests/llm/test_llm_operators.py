@@ -4,6 +4,7 @@ versions; nulls, empty texts, repeated rows, empty tables and clashing names inc
 from __future__ import annotations
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -88,6 +89,26 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert sequence_packing.pack_documents(docs.where("false"), tokenizer_path(TOKENIZER_FILE)).count() == 0
 
 
+def test_packing_bounds_the_memory_of_a_task(spark, monkeypatch):
+    words = np.array([f"w{n:x}" for n in range(10**6, 10**6 + 20_000)])
+    texts = [" ".join(row) for row in np.random.default_rng(5).choice(words, (5000, 200)).tolist()]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)  # the work of one task, done here
+    run = sequence_packing.tokenized_pieces(docs, tokenizer_path(TOKENIZER_FILE), 512)
+    assert len(list(run(iter([batch.slice(0, 1)])))) == 1  # loads the tokenizer
+    tracemalloc.start()
+    try:
+        before = tracemalloc.get_traced_memory()[0]
+        found = pa.Table.from_batches(run(iter([batch])))
+        after, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["doc_id"].unique().to_pylist() == list(range(len(texts)))
+    assert peak - before < 6 * batch.nbytes
+    assert after - before < batch.nbytes / 10  # the worker keeps no chunks
+
+
 def test_packing_plan_is_near_the_bound():
     r = np.random.default_rng(2)
     sizes, counts = np.unique(r.integers(1, 101, 5000), return_counts=True)
